@@ -45,6 +45,11 @@ class Detector:
 DEFAULT = Detector()
 
 
+def slot_columns_of(col: str = "date") -> list[Column]:
+    """week_day (1 Monday to 7 Sunday), hour and minute of a bucket start."""
+    return [iso_weekday(col).alias("week_day"), F.hour(col).alias("hour"), F.minute(col).alias("minute")]
+
+
 def _with_slot(df: DataFrame) -> DataFrame:
     return df.select(
         iso_weekday("date").alias("week_day"),
