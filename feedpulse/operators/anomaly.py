@@ -95,31 +95,81 @@ def bucket_messages(messages: DataFrame, as_of: dt.datetime | None = None) -> Da
     return _with_slot(out)
 
 
-def long_metrics(active: DataFrame, feed_metrics: DataFrame, message_counts: DataFrame) -> DataFrame:
-    """The three bucket tables as one long (name, week_day, hour, minute, date, metric) table."""
-    cols = ["name", *SLOT, "date", "metric"]
-    dau = active.select(F.lit("dau").alias("name"), *SLOT, "date", "metric")
-    feed_long = feed_metrics.select(
-        *SLOT,
-        "date",
-        F.col("likes").cast("double").alias("likes count"),
-        F.col("views").cast("double").alias("views count"),
-        F.col("ctr"),
-    ).unpivot([*SLOT, "date"], ["likes count", "views count", "ctr"], "name", "metric")
-    msgs = message_counts.select(
-        F.lit("messages count").alias("name"), *SLOT, "date", F.col("messages").cast("double").alias("metric")
+def bucket_user_counters(feed: DataFrame, messages: DataFrame) -> DataFrame:
+    """Per (bucket, user): feed rows, likes, views and messages sent.
+
+    One aggregate over both logs serves all five metrics: distinct users of a
+    bucket are its (bucket, user) rows, the counts are sums over them. Each log
+    is scanned once and heavy users collapse in the map-side partial aggregate.
+    """
+    feed_rows = feed.select(
+        bucket_start("time").alias("bucket"),
+        "user_id",
+        F.lit(1).alias("feed_row"),
+        F.coalesce((F.col("action") == "like").cast("int"), F.lit(0)).alias("like"),
+        F.coalesce((F.col("action") == "view").cast("int"), F.lit(0)).alias("view"),
+        F.lit(0).alias("message"),
+    )
+    message_rows = messages.select(
+        bucket_start("time").alias("bucket"),
+        "user_id",
+        F.lit(0).alias("feed_row"),
+        F.lit(0).alias("like"),
+        F.lit(0).alias("view"),
+        F.lit(1).alias("message"),
+    )
+    return (
+        feed_rows.unionByName(message_rows)
+        .groupBy("bucket", "user_id")
+        .agg(
+            F.sum("feed_row").cast("bigint").alias("feed_rows"),
+            F.sum("like").cast("bigint").alias("likes"),
+            F.sum("view").cast("bigint").alias("views"),
+            F.sum("message").cast("bigint").alias("messages"),
+        )
     )
-    return dau.select(cols).unionByName(feed_long.select(cols)).unionByName(msgs.select(cols))
 
 
-def bucket_metrics_all(feed: DataFrame, messages: DataFrame, as_of: dt.datetime | None = None) -> DataFrame:
-    return long_metrics(
-        bucket_active_users(feed, messages, as_of),
-        bucket_feed_metrics(feed, as_of),
-        bucket_messages(messages, as_of),
+def bucket_counters(pairs: DataFrame) -> DataFrame:
+    """Per bucket: distinct users, feed rows, likes, views and messages."""
+    return pairs.groupBy("bucket").agg(
+        F.count(F.lit(1)).alias("users"),
+        F.sum("feed_rows").alias("feed_rows"),
+        F.sum("likes").alias("likes"),
+        F.sum("views").alias("views"),
+        F.sum("messages").alias("messages"),
     )
 
 
+def counters_long(counters: DataFrame) -> DataFrame:
+    """Bucket counters as (name, week_day, hour, minute, date, metric) rows.
+
+    The feed metrics exist only for buckets with feed rows, the message count
+    only for buckets with messages; ctr is null without views.
+    """
+    ctr = F.try_divide(F.col("likes").cast("double"), F.col("views").cast("double"))
+    has_feed = F.col("feed_rows") > 0
+    def metric(name: str, value: Column, keep: Column) -> Column:
+        return F.struct(F.lit(name).alias("name"), value.cast("double").alias("metric"), keep.alias("_keep"))
+
+    metrics = F.array(
+        metric("dau", F.col("users"), F.lit(True)),
+        metric("likes count", F.col("likes"), has_feed),
+        metric("views count", F.col("views"), has_feed),
+        metric("ctr", ctr, has_feed),
+        metric("messages count", F.col("messages"), F.col("messages") > 0),
+    )
+    return (
+        counters.select(F.col("bucket").alias("date"), F.inline(metrics))
+        .where(F.col("_keep"))
+        .select("name", *slot_columns_of("date"), "date", "metric")
+    )
+
+
+def bucket_metrics_all(feed: DataFrame, messages: DataFrame, as_of: dt.datetime | None = None) -> DataFrame:
+    return counters_long(bucket_counters(bucket_user_counters(_until(feed, as_of), _until(messages, as_of))))
+
+
 def slot_of(as_of: dt.datetime) -> dict[str, int]:
     b = bucket_of(as_of)
     return {"week_day": b.isoweekday(), "hour": b.hour, "minute": b.minute}

@@ -144,7 +144,12 @@ def feature_share(feed: DataFrame, messages: DataFrame, as_of: dt.datetime) -> D
 
 
 def sticky_factor(feed: DataFrame, as_of: dt.datetime) -> DataFrame:
-    """Daily feed users over the feed users of [as_of - 30 days, D 00:00), rounded half to even."""
+    """Daily feed users over the feed users of [as_of - 30 days, D 00:00), rounded half to even.
+
+    One scan: the distinct (day, user) pairs give each day's users and, through
+    each user's first day in the window, the window's distinct users, which a
+    sum over the (at most 31-row) daily series spreads to every day.
+    """
     end = day_start(as_of.date())
     start = as_of - STICKY_WINDOW
     pairs = (
@@ -152,12 +157,23 @@ def sticky_factor(feed: DataFrame, as_of: dt.datetime) -> DataFrame:
         .select(F.to_date("time").alias("date"), "user_id")
         .distinct()
     )
-    window_users = pairs.select(F.count_distinct("user_id")).scalar()
+    daily = pairs.groupBy("date").agg(F.count(F.lit(1)).alias("dau"))
+    newcomers = (
+        pairs.groupBy("user_id")
+        .agg(F.min("date").alias("date"))
+        .groupBy("date")
+        .agg(F.count(F.lit(1)).alias("_new"))
+    )
+    whole_window = Window.partitionBy()
     return (
-        pairs.groupBy("date")
-        .agg(F.count(F.lit(1)).alias("dau"))
-        .withColumn("window_users", window_users)
-        .withColumn("sticky_factor", round_half_even(ratio(F.col("dau"), F.col("window_users")), 2))
+        daily.join(newcomers, "date", "left")
+        .withColumn("window_users", F.sum(F.coalesce(F.col("_new"), F.lit(0))).over(whole_window).cast("bigint"))
+        .select(
+            "date",
+            "dau",
+            "window_users",
+            round_half_even(ratio(F.col("dau"), F.col("window_users")), 2).alias("sticky_factor"),
+        )
     )
 
 
@@ -239,6 +255,60 @@ def sticky_factor_history(feed: DataFrame, run_time: dt.time = dt.time(11, 0)) -
     )
 
 
+def activity_days(feed: DataFrame, messages: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """Distinct (user_id, source, date) over both logs before as_of, with in_feed / in_messages flags.
+
+    The app report derives MAU, WAU, DAU, first-seen days and feature shares
+    from this one aggregate, so each log is scanned once for all of them.
+    """
+    return (
+        until(app_activity(feed, messages), as_of)
+        .groupBy("user_id", "source", F.to_date("time").alias("date"))
+        .agg(F.max("in_feed").alias("in_feed"), F.max("in_messages").alias("in_messages"))
+    )
+
+
+def mau_of(days: DataFrame) -> DataFrame:
+    return (
+        days.where(F.col("in_feed") == 1)
+        .groupBy(F.trunc("date", "month").alias("month"))
+        .agg(F.count_distinct("user_id").alias("mau"))
+    )
+
+
+def wau_of(days: DataFrame, as_of: dt.datetime) -> DataFrame:
+    return (
+        days.where((F.col("in_feed") == 1) & (F.col("date") >= F.lit(report_week_start(as_of))))
+        .groupBy(F.trunc("date", "week").alias("week"))
+        .agg(F.count_distinct("user_id").alias("wau"))
+    )
+
+
+def dau_of(days: DataFrame, as_of: dt.datetime) -> DataFrame:
+    return (
+        days.where(F.col("date") >= F.lit(report_week_start(as_of)))
+        .groupBy("date")
+        .agg(F.count_distinct("user_id").alias("dau"))
+        .select(F.weekofyear("date").alias("iso_week"), iso_weekday("date").alias("day_of_week"), "date", "dau")
+    )
+
+
+def first_seen_of(days: DataFrame) -> DataFrame:
+    return days.groupBy("user_id", "source").agg(F.min("date").alias("reg_day"))
+
+
+def shares_of(days: DataFrame, as_of: dt.datetime) -> DataFrame:
+    per_user = (
+        days.where(F.col("date") >= F.lit(report_week_start(as_of)))
+        .groupBy(F.col("date").alias("dt"), "user_id")
+        .agg(F.max("in_feed").alias("in_feed"), F.max("in_messages").alias("in_messages"))
+    )
+    return per_user.groupBy("dt").agg(
+        ratio(F.sum("in_feed"), F.count(F.lit(1))).alias("feed_share"),
+        ratio(F.sum("in_messages"), F.count(F.lit(1))).alias("message_share"),
+    )
+
+
 def period_change_of(series: DataFrame) -> DataFrame:
     """Latest and previous value per metric of a (metric, period, value) series.
 

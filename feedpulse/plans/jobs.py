@@ -12,7 +12,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedpulse.functions.time import report_week_start
 from feedpulse.operators import anomaly, audience, metric_store, reports
+from feedpulse.session import shared_dir
 from feedpulse.sources import tables
 
 
@@ -37,27 +39,25 @@ def feed_report_job(
 def app_report_job(
     spark: SparkSession, feed: DataFrame, messages: DataFrame, as_of: dt.datetime, outbox: str, charts: str
 ) -> DataFrame:
-    dau = audience.daily_active_users(feed, messages, as_of).cache()
-    new_users = audience.new_users_by_source(feed, messages, as_of).cache()
-    shares = audience.feature_share(feed, messages, as_of).cache()
-    try:
-        changes = audience.period_change_of(
-            audience.change_series(
-                audience.monthly_active_users(feed, as_of),
-                audience.weekly_active_users(feed, as_of),
-                dau,
-                new_users,
-            )
-        )
-        sticky = audience.sticky_factor(feed, as_of)
-        row = reports.app_report_of(dau, changes, sticky, shares, as_of)
-        folder = tables.write_outbox(row, outbox, "app_report", as_of)
-        reports.app_chart_data_of(dau, new_users, shares).coalesce(1).write.mode("overwrite").parquet(
-            _charts_folder(charts, "app_report", as_of)
-        )
-    finally:
-        for df in (dau, new_users, shares):
-            df.unpersist()
+    """The app report from one shared activity base.
+
+    The distinct (user, source, day) base is checkpointed to the shared folder,
+    so the message and the chart rows read it instead of scanning the logs
+    again, and a lost executor does not force a recomputation from the logs.
+    """
+    shared_dir(spark)
+    days = audience.activity_days(feed, messages, as_of).checkpoint()
+    dau = audience.dau_of(days, as_of)
+    new_users = audience.new_users_from(audience.first_seen_of(days), report_week_start(as_of))
+    shares = audience.shares_of(days, as_of)
+    changes = audience.period_change_of(
+        audience.change_series(audience.mau_of(days), audience.wau_of(days, as_of), dau, new_users)
+    )
+    sticky = audience.sticky_factor(feed, as_of)
+    folder = tables.write_outbox(reports.app_report_of(dau, changes, sticky, shares, as_of), outbox, "app_report", as_of)
+    reports.app_chart_data_of(dau, new_users, shares).coalesce(1).write.mode("overwrite").parquet(
+        _charts_folder(charts, "app_report", as_of)
+    )
     return spark.read.parquet(folder)
 
 

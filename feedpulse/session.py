@@ -46,6 +46,8 @@ def shared_dir(spark: SparkSession) -> str:
         CHECKPOINT_DIR_KEY, None
     )
     if configured:
+        if spark.sparkContext.getCheckpointDir() is None:
+            spark.sparkContext.setCheckpointDir(configured)
         return configured.rstrip("/")
     master = spark.sparkContext.master
     if not master.startswith("local"):

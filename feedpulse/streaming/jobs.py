@@ -22,7 +22,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedpulse.functions.time import bucket_start
 from feedpulse.operators import anomaly, engagement, quality
 from feedpulse.operators.metric_store import POINT
 from feedpulse.plans.etl import to_table_schema
@@ -72,62 +71,9 @@ BUCKET_METRICS = T.StructType(
 )
 
 
-def bucket_user_counts(feed: DataFrame, messages: DataFrame) -> DataFrame:
-    """Cumulative counters per (bucket, user): one exact stateful aggregate serves all five metrics.
-
-    Distinct users per bucket are the number of (bucket, user) rows; likes,
-    views, feed rows and messages are sums over them.
-    """
-    feed_rows = feed.select(
-        bucket_start("time").alias("bucket"),
-        "user_id",
-        F.lit(1).alias("feed_row"),
-        (F.col("action") == "like").cast("int").alias("like"),
-        (F.col("action") == "view").cast("int").alias("view"),
-        F.lit(0).alias("message"),
-    )
-    message_rows = messages.select(
-        bucket_start("time").alias("bucket"),
-        "user_id",
-        F.lit(0).alias("feed_row"),
-        F.lit(0).alias("like"),
-        F.lit(0).alias("view"),
-        F.lit(1).alias("message"),
-    )
-    return (
-        feed_rows.unionByName(message_rows)
-        .groupBy("bucket", "user_id")
-        .agg(
-            F.sum("feed_row").cast("bigint").alias("feed_rows"),
-            F.sum(F.coalesce(F.col("like"), F.lit(0))).cast("bigint").alias("likes"),
-            F.sum(F.coalesce(F.col("view"), F.lit(0))).cast("bigint").alias("views"),
-            F.sum("message").cast("bigint").alias("messages"),
-        )
-    )
-
-
-def metrics_of_pairs(pairs: DataFrame) -> DataFrame:
-    return pairs.groupBy("day", "bucket").agg(
-        F.count(F.lit(1)).alias("users"),
-        F.sum("feed_rows").alias("feed_rows"),
-        F.sum("likes").alias("likes"),
-        F.sum("views").alias("views"),
-        F.sum("messages").alias("messages"),
-    )
-
-
 def metrics_long(metrics: DataFrame) -> DataFrame:
     """The stored bucket counters as (name, week_day, hour, minute, date, metric) rows."""
-    with_date = metrics.withColumnRenamed("bucket", "date")
-    active = with_date.select("date", F.col("users").cast("double").alias("metric"))
-    feed = with_date.where(F.col("feed_rows") > 0).select("date", "likes", "views", F.lit(None).alias("ctr"))
-    feed = feed.withColumn("ctr", F.try_divide(F.col("likes").cast("double"), F.col("views").cast("double")))
-    msgs = with_date.where(F.col("messages") > 0).select("date", "messages")
-    return anomaly.long_metrics(
-        active.select(*anomaly.slot_columns_of("date"), "date", "metric"),
-        feed.select(*anomaly.slot_columns_of("date"), "date", "likes", "views", "ctr"),
-        msgs.select(*anomaly.slot_columns_of("date"), "date", "messages"),
-    )
+    return anomaly.counters_long(metrics.drop("day"))
 
 
 def _bucket_batch(spark: SparkSession, store: str, after, updates: DataFrame, batch_id: int) -> None:
@@ -140,7 +86,7 @@ def _bucket_batch(spark: SparkSession, store: str, after, updates: DataFrame, ba
             return
         upsert_days(spark, updates, pairs_table, ["bucket", "user_id"], "day", f"{store}/_staging/pairs_{batch_id}")
         pairs = spark.read.option("basePath", pairs_table).parquet(pairs_table).where(F.col("day").isin(days))
-        metrics = metrics_of_pairs(pairs).select(*BUCKET_METRICS.fieldNames())
+        metrics = anomaly.bucket_counters(pairs).withColumn("day", F.to_date("bucket")).select(*BUCKET_METRICS.fieldNames())
         staging = f"{store}/_staging/metrics_{batch_id}"
         metrics.write.mode("overwrite").partitionBy("day").parquet(staging)
         tables.replace_days(spark.read.parquet(staging).select(*BUCKET_METRICS.fieldNames()), metrics_table, "day")
@@ -163,7 +109,7 @@ def run_bucket_metrics(
     feed = log_stream(spark, feed_files, schemas.FEED_ACTIONS, max_files_per_trigger)
     messages = log_stream(spark, message_files, schemas.MESSAGE_ACTIONS, max_files_per_trigger)
     handler = functools.partial(_bucket_batch, spark, store, after)
-    query = _start(bucket_user_counts(feed, messages), handler, f"{store}/_checkpoints/bucket_users")
+    query = _start(anomaly.bucket_user_counters(feed, messages), handler, f"{store}/_checkpoints/bucket_users")
     run_until_caught_up(query)
     return metrics_long(read_table(spark, f"{store}/bucket_metrics", BUCKET_METRICS))
 
