@@ -90,13 +90,26 @@ def metric_points_alerts(points: DataFrame, as_of: dt.datetime, detector: Detect
 
 
 def metric_points_gaps(points: DataFrame, minutes: int = BUCKET_MINUTES) -> DataFrame:
-    """Maximal runs of absent quarter-hours strictly inside each series."""
+    """Maximal runs of absent quarter-hours strictly inside each series.
+
+    The previous present bucket is found within (series, day) groups, which
+    hold at most a day of points however long a series is; the first point of
+    a day takes its predecessor from the latest point of the series' previous
+    active day, found on a per-day summary.
+    """
     width = minutes * 60
-    present = points.select(*SERIES, "bucket_start").distinct()
-    in_order = Window.partitionBy(*SERIES).orderBy("bucket_start")
+    present = points.select(*SERIES, "bucket_start").distinct().withColumn("_day", F.to_date("bucket_start"))
+    within_day = Window.partitionBy(*SERIES, "_day").orderBy("bucket_start")
+    day_last = present.groupBy(*SERIES, "_day").agg(F.max("bucket_start").alias("_day_last"))
+    by_day = Window.partitionBy(*SERIES).orderBy("_day")
+    previous_day_last = day_last.select(
+        *SERIES, "_day", F.lag("_day_last").over(by_day).alias("_carried")
+    )
     step = F.col("bucket_start").cast("long") - F.col("_previous").cast("long")
     return (
-        present.withColumn("_previous", F.lag("bucket_start").over(in_order))
+        present.withColumn("_previous", F.lag("bucket_start").over(within_day))
+        .join(previous_day_last, [*SERIES, "_day"])
+        .withColumn("_previous", F.coalesce(F.col("_previous"), F.col("_carried")))
         .where(F.col("_previous").isNotNull() & (step > F.lit(width)))
         .select(
             *SERIES,

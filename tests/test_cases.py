@@ -256,3 +256,27 @@ def test_backfill_resumes_without_redoing_finished_chunks(spark, one_day, tmp_pa
         spark, feed, messages, target, dt.date(2024, 1, 22), dt.date(2024, 2, 4), days_per_job=7
     ).collect()
     assert sorted(first) == sorted(again) and {r.event_date for r in again} == {dt.date(2024, 1, 29)}
+
+
+def test_gaps_cross_midnight_and_ignore_the_edges(spark):
+    from feedpulse.operators import metric_store
+
+    def point(shard, text):
+        return (shard, "dau", at(text), 1.0, at(text))
+
+    rows = [
+        point("a", "2024-01-01T23:15"),
+        point("a", "2024-01-01T23:30"),
+        point("a", "2024-01-02T00:30"),
+        point("a", "2024-01-04T00:00"),
+        point("b", "2024-01-01T10:00"),
+    ]
+    gaps = metric_store.metric_points_gaps(spark.createDataFrame(rows, schemas.METRIC_POINTS)).collect()
+    got = sorted((g.shard, g.gap_start, g.gap_end, g.missing) for g in gaps)
+    def naive(t):
+        return at(t).replace(tzinfo=None)
+
+    assert got == [
+        ("a", naive("2024-01-01T23:45"), naive("2024-01-02T00:15"), 3),
+        ("a", naive("2024-01-02T00:45"), naive("2024-01-03T23:45"), 189),
+    ]
