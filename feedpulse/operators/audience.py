@@ -357,3 +357,36 @@ def period_change(feed: DataFrame, messages: DataFrame, as_of: dt.datetime) -> D
             new_users_by_source(feed, messages, as_of),
         )
     )
+
+
+def feed_metrics_by_exp_group(feed: DataFrame) -> DataFrame:
+    """DAU, likes, views and CTR per day and A/B group, for comparing experiment groups."""
+    return (
+        feed.groupBy(F.to_date("time").alias("date"), "exp_group")
+        .agg(
+            F.count_distinct("user_id").alias("dau"),
+            F.count_if(F.col("action") == "like").alias("likes"),
+            F.count_if(F.col("action") == "view").alias("views"),
+        )
+        .withColumn("ctr", ratio(F.col("likes"), F.col("views")))
+    )
+
+
+def top_posts_daily(feed: DataFrame, top: int = 10) -> DataFrame:
+    """The ``top`` most viewed posts of each day with their views, likes, CTR and viewers.
+
+    Post popularity is heavily skewed; the (day, post) aggregate is combined
+    map-side, so a viral post reaches the shuffle as one partial row per task.
+    Ties in views are broken by likes, then by the smaller post id.
+    """
+    per_post = feed.groupBy(F.to_date("time").alias("date"), "post_id").agg(
+        F.count_if(F.col("action") == "view").alias("views"),
+        F.count_if(F.col("action") == "like").alias("likes"),
+        F.count_distinct(F.when(F.col("action") == "view", F.col("user_id"))).alias("viewers"),
+    )
+    ranking = Window.partitionBy("date").orderBy(F.desc("views"), F.desc("likes"), F.asc("post_id"))
+    return (
+        per_post.withColumn("rank", F.row_number().over(ranking))
+        .where(F.col("rank") <= F.lit(top))
+        .select("date", "rank", "post_id", "views", "likes", ratio(F.col("likes"), F.col("views")).alias("ctr"), "viewers")
+    )

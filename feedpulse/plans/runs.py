@@ -328,3 +328,11 @@ def engagement_table_audit(spark, tables_dir):
 
 def as_of_instant(value) -> dt.datetime:
     return as_instant(value)
+
+
+def feed_metrics_by_exp_group(spark, tables_dir):
+    return audience.feed_metrics_by_exp_group(_feed(spark, tables_dir))
+
+
+def top_posts_daily(spark, tables_dir, top=10):
+    return audience.top_posts_daily(_feed(spark, tables_dir), top)
