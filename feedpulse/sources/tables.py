@@ -70,10 +70,20 @@ def replace_day(df: DataFrame, table: str, day: dt.date, column: str = "event_da
     rows.write.mode("overwrite").parquet(day_folder(table, day, column))
 
 
+def by_partition(df: DataFrame, *columns: str) -> DataFrame:
+    """Group rows by their output partition before a partitioned write.
+
+    ``rebalance`` lets adaptive execution split a partition value that is too
+    large for one task, so a hot day never lands in a single task, while the
+    write still produces few files per partition.
+    """
+    return df.hint("rebalance", *columns)
+
+
 def replace_days(df: DataFrame, table: str, column: str = "event_date") -> None:
     """Replace every day present in ``df``, leaving the other days as they are."""
     (
-        df.write.mode("overwrite")
+        by_partition(df, column).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(column)
         .parquet(table)
@@ -86,7 +96,7 @@ def clear_day(spark: SparkSession, table: str, schema: T.StructType, day: dt.dat
 
 def copy_as_day_table(df: DataFrame, table: str, column: str = "event_date") -> None:
     """Write ``df`` as a new day-partitioned table, rows kept as they are (copies included)."""
-    df.repartition(column).write.mode("errorifexists").partitionBy(column).parquet(table)
+    by_partition(df, column).write.mode("errorifexists").partitionBy(column).parquet(table)
 
 
 # Outbox ---------------------------------------------------------------------------------

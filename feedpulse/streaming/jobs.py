@@ -88,7 +88,7 @@ def _bucket_batch(spark: SparkSession, store: str, after, updates: DataFrame, ba
         pairs = spark.read.option("basePath", pairs_table).parquet(pairs_table).where(F.col("day").isin(days))
         metrics = anomaly.bucket_counters(pairs).withColumn("day", F.to_date("bucket")).select(*BUCKET_METRICS.fieldNames())
         staging = f"{store}/_staging/metrics_{batch_id}"
-        metrics.write.mode("overwrite").partitionBy("day").parquet(staging)
+        tables.by_partition(metrics, "day").write.mode("overwrite").partitionBy("day").parquet(staging)
         tables.replace_days(spark.read.parquet(staging).select(*BUCKET_METRICS.fieldNames()), metrics_table, "day")
         remove_own(spark, staging)
     finally:
@@ -229,7 +229,9 @@ def _engagement_batch(spark: SparkSession, store: str, rows: DataFrame, batch_id
         days = batch_values(landed, "event_date")
         if not days:
             return
-        landed.write.mode("overwrite").partitionBy("log", "event_date").parquet(f"{raw}/batch={batch_id}")
+        tables.by_partition(landed, "log", "event_date").write.mode("overwrite").partitionBy("log", "event_date").parquet(
+            f"{raw}/batch={batch_id}"
+        )
     finally:
         landed.unpersist()
     stored = spark.read.schema(RAW_LOGS).option("basePath", raw).parquet(raw).where(F.col("event_date").isin(days))
@@ -320,7 +322,7 @@ def _clean_batch(spark: SparkSession, store: str, rows: DataFrame, batch_id: int
             )
             same = functools.reduce(lambda a, b: a & b, [valid[c].eqNullSafe(seen[c]) for c in columns])
             valid = valid.join(seen, same, "left_anti")
-        valid.withColumn("batch", F.lit(batch_id).cast("long")).write.mode("overwrite").option(
+        tables.by_partition(valid.withColumn("batch", F.lit(batch_id).cast("long")), "event_date").write.mode("overwrite").option(
             "partitionOverwriteMode", "dynamic"
         ).partitionBy("event_date", "batch").parquet(clean_table)
     finally:

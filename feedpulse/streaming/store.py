@@ -57,19 +57,18 @@ def upsert_days(
     days = batch_values(updates, day_col)
     if not days:
         return
-    merged = updates
-    if tables.exists(spark, table):
-        current = (
-            spark.read.schema(updates.schema)
-            .option("basePath", table)
-            .parquet(table)
-            .where(F.col(day_col).isin(days))
-        )
-        merged = current.join(updates.select(*keys), keys, "left_anti").unionByName(updates)
-    merged.write.mode("overwrite").partitionBy(day_col).parquet(staging)
-    spark.read.schema(updates.schema).parquet(staging).select(*updates.columns).write.mode("overwrite").option(
-        "partitionOverwriteMode", "dynamic"
-    ).partitionBy(day_col).parquet(table)
+    if not tables.exists(spark, table):
+        tables.replace_days(updates, table, day_col)
+        return
+    current = (
+        spark.read.schema(updates.schema)
+        .option("basePath", table)
+        .parquet(table)
+        .where(F.col(day_col).isin(days))
+    )
+    merged = current.join(updates.select(*keys), keys, "left_anti").unionByName(updates)
+    tables.by_partition(merged, day_col).write.mode("overwrite").partitionBy(day_col).parquet(staging)
+    tables.replace_days(spark.read.schema(updates.schema).parquet(staging).select(*updates.columns), table, day_col)
     remove_own(spark, staging)
 
 
