@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedpulse.functions.numeric import ratio
-from feedpulse.functions.time import SLOT, bucket_of, bucket_start, iso_weekday
+from feedpulse.functions.time import SLOT, bucket_of, bucket_start, iso_weekday, slot_columns
 
 METRIC_NAMES = ("dau", "likes count", "views count", "ctr", "messages count")
 SERIES = ["name", *SLOT]
@@ -45,18 +45,8 @@ class Detector:
 DEFAULT = Detector()
 
 
-def slot_columns_of(col: str = "date") -> list[Column]:
-    """week_day (1 Monday to 7 Sunday), hour and minute of a bucket start."""
-    return [iso_weekday(col).alias("week_day"), F.hour(col).alias("hour"), F.minute(col).alias("minute")]
-
-
 def _with_slot(df: DataFrame) -> DataFrame:
-    return df.select(
-        iso_weekday("date").alias("week_day"),
-        F.hour("date").alias("hour"),
-        F.minute("date").alias("minute"),
-        "*",
-    )
+    return df.select(*slot_columns("date"), "*")
 
 
 def _until(log: DataFrame, as_of: dt.datetime | None) -> DataFrame:
@@ -162,7 +152,7 @@ def counters_long(counters: DataFrame) -> DataFrame:
     return (
         counters.select(F.col("bucket").alias("date"), F.inline(metrics))
         .where(F.col("_keep"))
-        .select("name", *slot_columns_of("date"), "date", "metric")
+        .select("name", *slot_columns("date"), "date", "metric")
     )
 
 

@@ -280,3 +280,26 @@ def test_gaps_cross_midnight_and_ignore_the_edges(spark):
         ("a", naive("2024-01-01T23:45"), naive("2024-01-02T00:15"), 3),
         ("a", naive("2024-01-02T00:45"), naive("2024-01-03T23:45"), 189),
     ]
+
+
+def test_reading_a_log_with_another_type_fails(spark, tmp_path):
+    from feedpulse.sources import logs
+
+    bad = spark.createDataFrame([(1, "1", "view")], "user_id int, post_id string, action string")
+    bad.write.parquet(str(tmp_path / "feed_actions.parquet"))
+    with pytest.raises(logs.SchemaMismatch, match="user_id: int instead of bigint"):
+        logs.feed_actions(spark, str(tmp_path))
+
+
+def test_first_seen_merge_ignores_day_order_and_repeats(spark, sf01, tmp_path):
+    from feedpulse.plans import first_seen, runs
+    from feedpulse.sources import logs
+
+    feed, messages = logs.feed_actions(spark, sf01), logs.message_actions(spark, sf01)
+    days = [dt.date(2026, 3, 2) + dt.timedelta(days=i) for i in range(91)]
+    shuffled = list(reversed(days[40:])) + days[:45]
+    table = str(tmp_path / "first_seen")
+    first_seen.merge_days(spark, table, feed, messages, shuffled[:60], days_per_merge=15)
+    merged = first_seen.merge_days(spark, table, feed, messages, shuffled[50:], days_per_merge=30)
+    expected = runs.user_first_seen(spark, sf01, as_of="2026-06-01T00:00:00+00:00")
+    assert merged.exceptAll(expected).count() == 0 and expected.exceptAll(merged).count() == 0
