@@ -144,7 +144,9 @@ def user_first_seen_merge(spark, tables_dir, days=None, days_per_merge=7, table=
         )
         days = [bounds["a"] + dt.timedelta(days=i) for i in range((bounds["b"] - bounds["a"]).days + 1)]
     table = table or f"{run_dir(spark, 'user_first_seen_merge')}/first_seen"
-    return first_seen.merge_days(spark, table, feed, messages, [as_day(d) for d in days], days_per_merge)
+    if isinstance(days, str):
+        days = days.split(",")
+    return first_seen.merge_days(spark, table, feed, messages, [as_day(d) for d in days], int(days_per_merge))
 
 
 def new_users_by_source(spark, tables_dir, as_of=REPORT_AS_OF):
@@ -335,4 +337,4 @@ def feed_metrics_by_exp_group(spark, tables_dir):
 
 
 def top_posts_daily(spark, tables_dir, top=10):
-    return audience.top_posts_daily(_feed(spark, tables_dir), top)
+    return audience.top_posts_daily(_feed(spark, tables_dir), int(top))

@@ -24,16 +24,16 @@ def use_utc(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def build_session(master: str = "local[*]", app_name: str = "feedpulse", **conf: str) -> SparkSession:
+def build_session(master: str | None = "local[*]", app_name: str = "feedpulse", **conf: str) -> SparkSession:
     """A session with the settings the jobs assume.
 
     UTC calendar fields, adaptive execution (partition coalescing, skew joins),
     no web UI, and the RocksDB state store so that streaming state lives off
     the JVM heap and spills to local disk as it grows.
     """
+    builder = SparkSession.builder if master is None else SparkSession.builder.master(master)
     builder = (
-        SparkSession.builder.master(master)
-        .appName(app_name)
+        builder.appName(app_name)
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
