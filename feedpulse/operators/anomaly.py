@@ -85,15 +85,10 @@ def bucket_messages(messages: DataFrame, as_of: dt.datetime | None = None) -> Da
     return _with_slot(out)
 
 
-def bucket_user_counters(feed: DataFrame, messages: DataFrame) -> DataFrame:
-    """Per (bucket, user): feed rows, likes, views and messages sent.
-
-    One aggregate over both logs serves all five metrics: distinct users of a
-    bucket are its (bucket, user) rows, the counts are sums over them. Each log
-    is scanned once and heavy users collapse in the map-side partial aggregate.
-    """
+def activity_flags(feed: DataFrame, messages: DataFrame, bucket: Column) -> DataFrame:
+    """Both logs as (bucket, user_id, feed_row, like, view, message) flag rows; ``bucket`` is built from ``time``."""
     feed_rows = feed.select(
-        bucket_start("time").alias("bucket"),
+        bucket.alias("bucket"),
         "user_id",
         F.lit(1).alias("feed_row"),
         F.coalesce((F.col("action") == "like").cast("int"), F.lit(0)).alias("like"),
@@ -101,25 +96,35 @@ def bucket_user_counters(feed: DataFrame, messages: DataFrame) -> DataFrame:
         F.lit(0).alias("message"),
     )
     message_rows = messages.select(
-        bucket_start("time").alias("bucket"),
+        bucket.alias("bucket"),
         "user_id",
         F.lit(0).alias("feed_row"),
         F.lit(0).alias("like"),
         F.lit(0).alias("view"),
         F.lit(1).alias("message"),
     )
-    return (
-        feed_rows.unionByName(message_rows)
-        .groupBy("bucket", "user_id")
-        .agg(
-            F.sum("feed_row").cast("bigint").alias("feed_rows"),
-            F.sum("like").cast("bigint").alias("likes"),
-            F.sum("view").cast("bigint").alias("views"),
-            F.sum("message").cast("bigint").alias("messages"),
-        )
+    return feed_rows.unionByName(message_rows)
+
+
+def sum_flags(flags: DataFrame) -> DataFrame:
+    return flags.groupBy("bucket", "user_id").agg(
+        F.sum("feed_row").cast("bigint").alias("feed_rows"),
+        F.sum("like").cast("bigint").alias("likes"),
+        F.sum("view").cast("bigint").alias("views"),
+        F.sum("message").cast("bigint").alias("messages"),
     )
 
 
+def bucket_user_counters(feed: DataFrame, messages: DataFrame) -> DataFrame:
+    """Per (bucket, user): feed rows, likes, views and messages sent.
+
+    One aggregate over both logs serves all five metrics: distinct users of a
+    bucket are its (bucket, user) rows, the counts are sums over them. Each log
+    is scanned once and heavy users collapse in the map-side partial aggregate.
+    """
+    return sum_flags(activity_flags(feed, messages, bucket_start("time")))
+
+
 def bucket_counters(pairs: DataFrame) -> DataFrame:
     """Per bucket: distinct users, feed rows, likes, views and messages."""
     return pairs.groupBy("bucket").agg(

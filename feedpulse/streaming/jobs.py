@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from feedpulse.functions.time import BUCKET_MINUTES
 from feedpulse.operators import anomaly, engagement, quality
 from feedpulse.operators.metric_store import POINT
 from feedpulse.plans.etl import to_table_schema
@@ -97,6 +98,24 @@ def _bucket_batch(spark: SparkSession, store: str, after, updates: DataFrame, ba
         after(batch_id)
 
 
+def bucket_user_stream(feed: DataFrame, messages: DataFrame, late_tolerance: str | None = None) -> DataFrame:
+    """Cumulative (bucket, user) counters of the event streams.
+
+    Without ``late_tolerance`` every bucket stays in the state, so any late row
+    counts. With it (e.g. ``"3 days"``) the counters are keyed by an event-time
+    window under a watermark: Spark evicts buckets older than the tolerance and
+    drops rows that arrive later than that, which bounds the state.
+    """
+    if late_tolerance is None:
+        return anomaly.bucket_user_counters(feed, messages)
+    feed = feed.withWatermark("time", late_tolerance)
+    messages = messages.withWatermark("time", late_tolerance)
+    window = F.window("time", f"{BUCKET_MINUTES} minutes")
+    return anomaly.sum_flags(anomaly.activity_flags(feed, messages, window)).withColumn(
+        "bucket", F.col("bucket.start")
+    )
+
+
 def run_bucket_metrics(
     spark: SparkSession,
     feed_files: str,
@@ -104,17 +123,19 @@ def run_bucket_metrics(
     store: str,
     after=None,
     max_files_per_trigger: int | None = None,
+    late_tolerance: str | None = None,
 ) -> DataFrame:
     """Catch the bucket counters up with the landed events; returns the five metrics in long form."""
     feed = log_stream(spark, feed_files, schemas.FEED_ACTIONS, max_files_per_trigger)
     messages = log_stream(spark, message_files, schemas.MESSAGE_ACTIONS, max_files_per_trigger)
     handler = functools.partial(_bucket_batch, spark, store, after)
-    query = _start(anomaly.bucket_user_counters(feed, messages), handler, f"{store}/_checkpoints/bucket_users")
+    counters = bucket_user_stream(feed, messages, late_tolerance)
+    query = _start(counters, handler, f"{store}/_checkpoints/bucket_users")
     run_until_caught_up(query)
     return metrics_long(read_table(spark, f"{store}/bucket_metrics", BUCKET_METRICS))
 
 
-def streaming_bucket_metrics(spark, tables_dir, store=None, max_files_per_trigger=None):
+def streaming_bucket_metrics(spark, tables_dir, store=None, max_files_per_trigger=None, late_tolerance=None):
     store = _store(spark, store, "streaming_bucket_metrics")
     return run_bucket_metrics(
         spark,
@@ -122,6 +143,7 @@ def streaming_bucket_metrics(spark, tables_dir, store=None, max_files_per_trigge
         _files(tables_dir, "message_actions"),
         store,
         max_files_per_trigger=max_files_per_trigger,
+        late_tolerance=late_tolerance,
     )
 
 

@@ -86,3 +86,19 @@ def test_alert_stream_sends_each_flag_once(spark, odd, tmp_path):
     assert keys.where("count > 1").count() == 0
     flagged = spark.read.parquet(f"{store}/verdicts").where("severity IS NOT NULL")
     assert flagged.join(outbox, ["name", "date", "severity"], "left_anti").count() == 0
+
+
+def test_bounded_lateness_keeps_on_time_rows_exact(spark, odd, tmp_path):
+    """With a tolerance longer than any lateness in the logs, the bounded state gives the exact result."""
+    result = jobs.streaming_bucket_metrics(spark, odd, store=str(tmp_path / "store"), late_tolerance="400 days")
+    assert_same(result, sql.render("bucket_metrics_all", **WHOLE), odd)
+
+
+def test_bounded_lateness_drops_rows_behind_the_watermark(spark, odd, tmp_path):
+    landing = str(tmp_path / "landing")
+    land(odd, landing, parts=4, upto=4)
+    result = jobs.streaming_bucket_metrics(
+        spark, landing, store=str(tmp_path / "store"), max_files_per_trigger=1, late_tolerance="1 minute"
+    )
+    counted = sum(r[0] for r in result.where("name = 'messages count'").select("metric").collect())
+    assert 0 < counted < spark.read.parquet(f"{odd}/message_actions.parquet").count()
