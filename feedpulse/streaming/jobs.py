@@ -246,16 +246,13 @@ RAW_LOGS = T.StructType(
 def _engagement_batch(spark: SparkSession, store: str, rows: DataFrame, batch_id: int) -> None:
     """Land the micro-batch by day, then recompute and replace every day it touched."""
     raw = f"{store}/raw_logs"
-    landed = rows.withColumn("event_date", F.to_date("time")).cache()
-    try:
-        days = batch_values(landed, "event_date")
-        if not days:
-            return
-        tables.by_partition(landed, "log", "event_date").write.mode("overwrite").partitionBy("log", "event_date").parquet(
-            f"{raw}/batch={batch_id}"
-        )
-    finally:
-        landed.unpersist()
+    landed = rows.withColumn("event_date", F.to_date("time"))
+    days = batch_values(landed, "event_date")
+    if not days:
+        return
+    tables.by_partition(landed, "log", "event_date").write.mode("overwrite").partitionBy("log", "event_date").parquet(
+        f"{raw}/batch={batch_id}"
+    )
     stored = spark.read.schema(RAW_LOGS).option("basePath", raw).parquet(raw).where(F.col("event_date").isin(days))
     feed = stored.where(F.col("log") == "feed").select(*schemas.FEED_ACTIONS.fieldNames())
     messages = stored.where(F.col("log") == "messages").select(*schemas.MESSAGE_ACTIONS.fieldNames())
@@ -321,34 +318,34 @@ def _clean_batch(spark: SparkSession, store: str, rows: DataFrame, batch_id: int
 
     The stored clean table is the memory of rows already seen: copies share
     their time, so only the touched days are read for the anti-join. Outputs
-    are written per batch, so a replayed batch replaces its own rows.
+    are written per batch, so a replayed batch replaces its own rows. The
+    micro-batch is read again rather than cached: re-reading the landed files
+    costs less than materialising the rows.
     """
     clean_table = f"{store}/clean_feed_actions"
     quarantine = f"{store}/quarantine"
     columns = schemas.FEED_ACTIONS.fieldNames()
-    batch = rows.cache()
-    try:
-        batch.where(~quality.feed_row_valid()).withColumn("reason", F.lit("bad_action")).withColumn(
-            "batch", F.lit(batch_id).cast("long")
-        ).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(quarantine)
-        valid = batch.where(quality.feed_row_valid()).select(*columns).distinct().withColumn("event_date", F.to_date("time"))
-        days = batch_values(valid, "event_date")
-        if not days:
-            return
-        if tables.exists(spark, clean_table):
-            seen = (
-                spark.read.option("basePath", clean_table)
-                .parquet(clean_table)
-                .where(F.col("event_date").isin(days) & (F.col("batch") != F.lit(batch_id)))
-                .select(*columns)
-            )
-            same = functools.reduce(lambda a, b: a & b, [valid[c].eqNullSafe(seen[c]) for c in columns])
-            valid = valid.join(seen, same, "left_anti")
-        tables.by_partition(valid.withColumn("batch", F.lit(batch_id).cast("long")), "event_date").write.mode("overwrite").option(
-            "partitionOverwriteMode", "dynamic"
-        ).partitionBy("event_date", "batch").parquet(clean_table)
-    finally:
-        batch.unpersist()
+    batch = rows
+    batch.where(~quality.feed_row_valid()).withColumn("reason", F.lit("bad_action")).withColumn(
+        "batch", F.lit(batch_id).cast("long")
+    ).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(quarantine)
+    valid_rows = batch.where(quality.feed_row_valid())
+    days = batch_values(valid_rows.select(F.to_date("time").alias("event_date")), "event_date")
+    if not days:
+        return
+    valid = valid_rows.select(*columns).distinct().withColumn("event_date", F.to_date("time"))
+    if tables.exists(spark, clean_table):
+        seen = (
+            spark.read.option("basePath", clean_table)
+            .parquet(clean_table)
+            .where(F.col("event_date").isin(days) & (F.col("batch") != F.lit(batch_id)))
+            .select(*columns)
+        )
+        same = functools.reduce(lambda a, b: a & b, [valid[c].eqNullSafe(seen[c]) for c in columns])
+        valid = valid.join(seen, same, "left_anti")
+    tables.by_partition(valid.withColumn("batch", F.lit(batch_id).cast("long")), "event_date").write.mode(
+        "overwrite"
+    ).option("partitionOverwriteMode", "dynamic").partitionBy("event_date", "batch").parquet(clean_table)
 
 
 def streaming_clean_feed_actions(spark, tables_dir, store=None, max_files_per_trigger=None):
