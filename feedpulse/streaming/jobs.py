@@ -217,14 +217,38 @@ def _daily_users_batch(spark: SparkSession, store: str, updates: DataFrame, batc
     upsert_days(spark, rows, f"{store}/daily_active_users", ["date"], "month", f"{store}/_staging/dau_{batch_id}")
 
 
-def streaming_daily_active_users(spark, tables_dir, store=None, max_files_per_trigger=None):
+def daily_user_stream(feed: DataFrame, messages: DataFrame, late_tolerance: str | None = None) -> DataFrame:
+    """Cumulative distinct active users per UTC day of the event streams.
+
+    Without ``late_tolerance`` every (day, user) pair stays in the state, so any
+    late row counts. With it, pairs are keyed by a one-day event-time window
+    under a watermark: days older than the tolerance leave the state and rows
+    arriving later than that are dropped.
+    """
+    if late_tolerance is None:
+        users = feed.select(F.to_date("time").alias("date"), "user_id").unionByName(
+            messages.select(F.to_date("time").alias("date"), "user_id")
+        )
+        return users.dropDuplicates(["date", "user_id"]).groupBy("date").count()
+    day = F.window("time", "1 day")
+    users = (
+        feed.withWatermark("time", late_tolerance)
+        .select(day.alias("day"), "user_id")
+        .unionByName(messages.withWatermark("time", late_tolerance).select(day.alias("day"), "user_id"))
+    )
+    return (
+        users.dropDuplicates(["day", "user_id"])
+        .groupBy("day")
+        .count()
+        .select(F.to_date(F.col("day.start")).alias("date"), "count")
+    )
+
+
+def streaming_daily_active_users(spark, tables_dir, store=None, max_files_per_trigger=None, late_tolerance=None):
     store = _store(spark, store, "streaming_daily_active_users")
     feed = log_stream(spark, _files(tables_dir, "feed_actions"), schemas.FEED_ACTIONS, max_files_per_trigger)
     messages = log_stream(spark, _files(tables_dir, "message_actions"), schemas.MESSAGE_ACTIONS, max_files_per_trigger)
-    users = feed.select(F.to_date("time").alias("date"), "user_id").unionByName(
-        messages.select(F.to_date("time").alias("date"), "user_id")
-    )
-    daily = users.dropDuplicates(["date", "user_id"]).groupBy("date").count()
+    daily = daily_user_stream(feed, messages, late_tolerance)
     handler = functools.partial(_daily_users_batch, spark, store)
     run_until_caught_up(_start(daily, handler, f"{store}/_checkpoints/daily_active_users"))
     return read_table(spark, f"{store}/daily_active_users", DAILY_USERS).select("date", "dau")

@@ -102,3 +102,9 @@ def test_bounded_lateness_drops_rows_behind_the_watermark(spark, odd, tmp_path):
     )
     counted = sum(r[0] for r in result.where("name = 'messages count'").select("metric").collect())
     assert 0 < counted < spark.read.parquet(f"{odd}/message_actions.parquet").count()
+
+
+def test_daily_users_with_bounded_lateness_keeps_on_time_rows_exact(spark, odd, tmp_path):
+    """A tolerance longer than the logs' span keeps every row, so the result is exact."""
+    result = jobs.streaming_daily_active_users(spark, odd, store=str(tmp_path / "store"), late_tolerance="400 days")
+    assert_same(result, sql.render("daily_active_users_all_days", **WHOLE), odd)
