@@ -49,41 +49,50 @@ def _points(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def user_feed_activity(spark, tables_dir, as_of=LOAD_AS_OF):
+    """Likes and views of day d = date(as_of) - 1 per user and profile (gender, age, os)."""
     return engagement.user_feed_activity(_feed(spark, tables_dir), as_of_instant(as_of))
 
 
 def user_messages_sent(spark, tables_dir, as_of=LOAD_AS_OF):
+    """Messages sent and distinct receivers per sender on day d."""
     _, messages = _logs(spark, tables_dir)
     return engagement.user_messages_sent(messages, as_of_instant(as_of))
 
 
 def user_messages_received(spark, tables_dir, as_of=LOAD_AS_OF):
+    """Messages received and distinct senders per receiver on day d."""
     _, messages = _logs(spark, tables_dir)
     return engagement.user_messages_received(messages, as_of_instant(as_of))
 
 
 def user_message_activity(spark, tables_dir, as_of=LOAD_AS_OF):
+    """Senders of day d with their sent counters and received counters (0 when none)."""
     _, messages = _logs(spark, tables_dir)
     return engagement.user_message_activity(messages, as_of_instant(as_of))
 
 
 def user_day_activity(spark, tables_dir, as_of=LOAD_AS_OF):
+    """Feed users of day d per profile with likes, views and their message counters."""
     return engagement.user_day_activity(*_logs(spark, tables_dir), as_of_instant(as_of))
 
 
 def engagement_by_os(spark, tables_dir, as_of=LOAD_AS_OF):
+    """Day d's six engagement counters summed per os."""
     return engagement.engagement_by_os(*_logs(spark, tables_dir), as_of_instant(as_of))
 
 
 def engagement_by_gender(spark, tables_dir, as_of=LOAD_AS_OF):
+    """Day d's six engagement counters summed per gender."""
     return engagement.engagement_by_gender(*_logs(spark, tables_dir), as_of_instant(as_of))
 
 
 def engagement_by_age(spark, tables_dir, as_of=LOAD_AS_OF):
+    """Day d's six engagement counters summed per age."""
     return engagement.engagement_by_age(*_logs(spark, tables_dir), as_of_instant(as_of))
 
 
 def dimension_summary(spark, tables_dir, as_of=LOAD_AS_OF):
+    """Day d's engagement by os, gender and age as (dimension, dimension_value) rows."""
     return engagement.dimension_summary(*_logs(spark, tables_dir), as_of_instant(as_of))
 
 
@@ -95,12 +104,14 @@ def _engagement_copy(spark: SparkSession, tables_dir: str, job: str) -> str:
 
 
 def load_dimension_summary(spark, tables_dir, as_of=LOAD_AS_OF, target=None):
+    """The daily load: replace day d in the engagement table (a fresh copy by default); returns the table."""
     feed, messages = _logs(spark, tables_dir)
     target = target or _engagement_copy(spark, tables_dir, "load_dimension_summary")
     return etl.load_dimension_summary(spark, feed, messages, target, as_of_instant(as_of))
 
 
 def engagement_backfill(spark, tables_dir, first_day=BACKFILL_DAYS[0], last_day=BACKFILL_DAYS[1], target=None):
+    """Load every day of [first_day, last_day] into the engagement table, resumably; returns the table."""
     feed, messages = _logs(spark, tables_dir)
     target = target or _engagement_copy(spark, tables_dir, "engagement_backfill")
     return etl.engagement_backfill(spark, feed, messages, target, as_day(first_day), as_day(last_day))
@@ -110,26 +121,32 @@ def engagement_backfill(spark, tables_dir, first_day=BACKFILL_DAYS[0], last_day=
 
 
 def feed_daily_metrics(spark, tables_dir, as_of=REPORT_AS_OF):
+    """Feed DAU, likes, views and CTR for the eight full days before as_of."""
     return audience.feed_daily_metrics(_feed(spark, tables_dir), as_of_instant(as_of))
 
 
 def feed_daily_metrics_history(spark, tables_dir):
+    """Feed DAU, likes, views and CTR for every day of the log."""
     return audience.feed_daily_metrics_history(_feed(spark, tables_dir))
 
 
 def monthly_active_users(spark, tables_dir, as_of=REPORT_AS_OF):
+    """Distinct feed users per calendar month before as_of."""
     return audience.monthly_active_users(_feed(spark, tables_dir), as_of_instant(as_of))
 
 
 def weekly_active_users(spark, tables_dir, as_of=REPORT_AS_OF):
+    """Distinct feed users per Monday week since the Monday of eight days ago."""
     return audience.weekly_active_users(_feed(spark, tables_dir), as_of_instant(as_of))
 
 
 def daily_active_users(spark, tables_dir, as_of=REPORT_AS_OF):
+    """Distinct app users (feed or sent messages) per day since the Monday of eight days ago."""
     return audience.daily_active_users(*_logs(spark, tables_dir), as_of_instant(as_of))
 
 
 def user_first_seen(spark, tables_dir, as_of=REPORT_AS_OF):
+    """First active day per (user, source) over both logs before as_of."""
     return audience.user_first_seen(*_logs(spark, tables_dir), as_of_instant(as_of))
 
 
@@ -150,38 +167,47 @@ def user_first_seen_merge(spark, tables_dir, days=None, days_per_merge=7, table=
 
 
 def new_users_by_source(spark, tables_dir, as_of=REPORT_AS_OF):
+    """New users per first-seen day and source since the Monday of eight days ago."""
     return audience.new_users_by_source(*_logs(spark, tables_dir), as_of_instant(as_of))
 
 
 def feature_share(spark, tables_dir, as_of=REPORT_AS_OF):
+    """Per day, the shares of active users who used the feed and who sent messages."""
     return audience.feature_share(*_logs(spark, tables_dir), as_of_instant(as_of))
 
 
 def sticky_factor(spark, tables_dir, as_of=REPORT_AS_OF):
+    """Daily feed users over the feed users of the trailing 30 days, per day."""
     return audience.sticky_factor(_feed(spark, tables_dir), as_of_instant(as_of))
 
 
 def sticky_factor_history(spark, tables_dir, run_time="11:00"):
+    """The stickiness every daily report run at ``run_time`` would have shown."""
     return audience.sticky_factor_history(_feed(spark, tables_dir), dt.time.fromisoformat(run_time))
 
 
 def period_change(spark, tables_dir, as_of=REPORT_AS_OF):
+    """Latest, previous and relative change of MAU, WAU, app DAU and new users by source."""
     return audience.period_change(*_logs(spark, tables_dir), as_of_instant(as_of))
 
 
 def approx_daily_active_users(spark, tables_dir):
+    """HyperLogLog estimate of daily app users over the whole logs."""
     return estimates.approx_daily_active_users(*_logs(spark, tables_dir))
 
 
 def approx_weekly_active_users(spark, tables_dir):
+    """HyperLogLog estimate of weekly feed users, merged from daily sketches."""
     return estimates.approx_weekly_active_users(_feed(spark, tables_dir))
 
 
 def approx_monthly_active_users(spark, tables_dir):
+    """HyperLogLog estimate of monthly feed users, merged from daily sketches."""
     return estimates.approx_monthly_active_users(_feed(spark, tables_dir))
 
 
 def approx_bucket_active_users(spark, tables_dir):
+    """HyperLogLog estimate of app users per quarter-hour."""
     return estimates.approx_bucket_active_users(*_logs(spark, tables_dir))
 
 
@@ -189,6 +215,7 @@ def approx_bucket_active_users(spark, tables_dir):
 
 
 def feed_report(spark, tables_dir, as_of=REPORT_AS_OF, outbox=None, charts=None):
+    """The daily feed report: message to the outbox and chart rows; returns the stored message."""
     folder = run_dir(spark, "feed_report")
     return jobs.feed_report_job(
         spark, _feed(spark, tables_dir), as_of_instant(as_of), outbox or f"{folder}/outbox", charts or f"{folder}/charts"
@@ -196,10 +223,12 @@ def feed_report(spark, tables_dir, as_of=REPORT_AS_OF, outbox=None, charts=None)
 
 
 def feed_chart_data(spark, tables_dir, as_of=REPORT_AS_OF):
+    """The feed report's chart rows: DAU, views, CTR and likes per day."""
     return reports.feed_chart_data(_feed(spark, tables_dir), as_of_instant(as_of))
 
 
 def app_report(spark, tables_dir, as_of=REPORT_AS_OF, outbox=None, charts=None):
+    """The daily app report: message to the outbox and chart rows; returns the stored message."""
     folder = run_dir(spark, "app_report")
     feed, messages = _logs(spark, tables_dir)
     return jobs.app_report_job(
@@ -208,6 +237,7 @@ def app_report(spark, tables_dir, as_of=REPORT_AS_OF, outbox=None, charts=None):
 
 
 def app_chart_data(spark, tables_dir, as_of=REPORT_AS_OF):
+    """The app report's chart rows: DAU and new users by week and day, recent shares."""
     return reports.app_chart_data(*_logs(spark, tables_dir), as_of_instant(as_of))
 
 
@@ -215,49 +245,60 @@ def app_chart_data(spark, tables_dir, as_of=REPORT_AS_OF):
 
 
 def bucket_active_users(spark, tables_dir, as_of=ALERT_AS_OF):
+    """Distinct app users per quarter-hour before as_of."""
     return anomaly.bucket_active_users(*_logs(spark, tables_dir), as_of_instant(as_of))
 
 
 def bucket_feed_metrics(spark, tables_dir, as_of=ALERT_AS_OF):
+    """Likes, views and CTR per quarter-hour before as_of."""
     return anomaly.bucket_feed_metrics(_feed(spark, tables_dir), as_of_instant(as_of))
 
 
 def bucket_messages(spark, tables_dir, as_of=ALERT_AS_OF):
+    """Messages sent per quarter-hour before as_of."""
     _, messages = _logs(spark, tables_dir)
     return anomaly.bucket_messages(messages, as_of_instant(as_of))
 
 
 def bucket_metrics_all(spark, tables_dir, as_of=ALERT_AS_OF):
+    """The five alerting metrics per quarter-hour in one long table."""
     return anomaly.bucket_metrics_all(*_logs(spark, tables_dir), as_of_instant(as_of))
 
 
 def seasonal_series(spark, tables_dir, as_of=ALERT_AS_OF):
+    """The five metrics' points in as_of's weekday and quarter-hour."""
     return anomaly.seasonal_series(*_logs(spark, tables_dir), as_of_instant(as_of))
 
 
 def iqr_fences(spark, tables_dir, as_of=ALERT_AS_OF):
+    """Quartiles and fences per metric, weekday and quarter-hour."""
     return anomaly.iqr_fences(*_logs(spark, tables_dir), as_of_instant(as_of))
 
 
 def median_deviation(spark, tables_dir, as_of=ALERT_AS_OF):
+    """Each metric point's rolling median of seven weekly points and its deviation."""
     return anomaly.median_deviation(*_logs(spark, tables_dir), as_of_instant(as_of))
 
 
 def classify_outliers(spark, tables_dir, as_of=ALERT_AS_OF):
+    """The verdict on each metric's point in as_of's quarter-hour."""
     return anomaly.classify_outliers(*_logs(spark, tables_dir), as_of_instant(as_of))
 
 
 def alert_messages(spark, tables_dir, as_of=ALERT_AS_OF, link=DASHBOARD_LINK, outbox=None):
+    """The 15-minute alert run: one outbox message per flagged metric; returns the stored messages."""
     feed, messages = _logs(spark, tables_dir)
     outbox = outbox or f"{run_dir(spark, 'alerts')}/outbox"
     return jobs.alert_job(spark, feed, messages, as_of_instant(as_of), outbox, link)
 
 
 def alert_backtest(spark, tables_dir):
+    """Every metric point judged as when its bucket had just closed."""
     return anomaly.alert_backtest(*_logs(spark, tables_dir))
 
 
 def alert_parameter_sweep(spark, tables_dir, grid=None):
+    """Alert counts per detector parameter set and metric over the backtest."""
     return anomaly.alert_parameter_sweep(*_logs(spark, tables_dir), grid)
 
 
@@ -276,14 +317,17 @@ def metric_points_latest(spark, tables_dir, known_at=None, table=None):
 
 
 def metric_points_fences(spark, tables_dir):
+    """Quartiles and fences per metric series, weekday and quarter-hour of the metric store."""
     return metric_store.metric_points_fences(_points(spark, tables_dir))
 
 
 def metric_points_backtest(spark, tables_dir):
+    """Every metric-store point judged against its series' weekly history."""
     return metric_store.metric_points_backtest(_points(spark, tables_dir))
 
 
 def metric_points_alerts(spark, tables_dir, as_of=METRIC_ALERT_AS_OF, link=DASHBOARD_LINK):
+    """Alert run over the metric store at as_of's last closed quarter-hour; returns the verdicts."""
     folder = run_dir(spark, "metric_points_alerts")
     return jobs.metric_points_alert_job(
         spark, _points(spark, tables_dir), as_of_instant(as_of), f"{folder}/outbox", f"{folder}/verdicts", link
@@ -291,10 +335,12 @@ def metric_points_alerts(spark, tables_dir, as_of=METRIC_ALERT_AS_OF, link=DASHB
 
 
 def metric_points_gaps(spark, tables_dir):
+    """Runs of missing quarter-hours inside each metric series."""
     return metric_store.metric_points_gaps(_points(spark, tables_dir))
 
 
 def metric_points_restated(spark, tables_dir):
+    """Metric points whose value a later report changed."""
     return metric_store.metric_points_restated(_points(spark, tables_dir))
 
 
@@ -302,6 +348,7 @@ def metric_points_restated(spark, tables_dir):
 
 
 def clean_feed_actions(spark, tables_dir, quarantine=None):
+    """Distinct valid feed rows; rejected rows go to a quarantine table."""
     feed = _feed(spark, tables_dir)
     quarantine = quarantine or f"{run_dir(spark, 'clean_feed_actions')}/quarantine"
     quality.feed_rejects(feed).write.mode("overwrite").parquet(quarantine)
@@ -309,6 +356,7 @@ def clean_feed_actions(spark, tables_dir, quarantine=None):
 
 
 def clean_message_actions(spark, tables_dir, quarantine=None):
+    """Distinct message rows with a receiver; rejected rows go to a quarantine table."""
     _, messages = _logs(spark, tables_dir)
     quarantine = quarantine or f"{run_dir(spark, 'clean_message_actions')}/quarantine"
     quality.message_rejects(messages).write.mode("overwrite").parquet(quarantine)
@@ -316,14 +364,17 @@ def clean_message_actions(spark, tables_dir, quarantine=None):
 
 
 def log_quality_report(spark, tables_dir):
+    """Daily rows, repeats, invalid rows and rows missing profile values of both logs."""
     return quality.log_quality_report(*_logs(spark, tables_dir))
 
 
 def multi_profile_users(spark, tables_dir):
+    """Users logged with more than one os or source on the same day."""
     return quality.multi_profile_users(*_logs(spark, tables_dir))
 
 
 def engagement_table_audit(spark, tables_dir):
+    """Per day of the engagement table: double loads, null values and dimension spreads."""
     use_utc(spark)
     return quality.engagement_table_audit(logs.engagement_daily(spark, tables_dir))
 
@@ -333,8 +384,10 @@ def as_of_instant(value) -> dt.datetime:
 
 
 def feed_metrics_by_exp_group(spark, tables_dir):
+    """Feed DAU, likes, views and CTR per day and A/B group."""
     return audience.feed_metrics_by_exp_group(_feed(spark, tables_dir))
 
 
 def top_posts_daily(spark, tables_dir, top=10):
+    """The ``top`` most viewed posts of each day."""
     return audience.top_posts_daily(_feed(spark, tables_dir), int(top))

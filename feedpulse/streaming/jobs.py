@@ -136,6 +136,7 @@ def run_bucket_metrics(
 
 
 def streaming_bucket_metrics(spark, tables_dir, store=None, max_files_per_trigger=None, late_tolerance=None):
+    """Keep the five quarter-hour metrics current from the event streams; returns them in long form."""
     store = _store(spark, store, "streaming_bucket_metrics")
     return run_bucket_metrics(
         spark,
@@ -187,6 +188,7 @@ def _rescore(spark: SparkSession, store: str, detector: anomaly.Detector, batch_
 
 
 def streaming_alerts(spark, tables_dir, store=None, max_files_per_trigger=None, detector=anomaly.DEFAULT):
+    """Keep the metrics and every point's verdict current; first-time flags go to the outbox once."""
     store = _store(spark, store, "streaming_alerts")
     run_bucket_metrics(
         spark,
@@ -245,6 +247,7 @@ def daily_user_stream(feed: DataFrame, messages: DataFrame, late_tolerance: str
 
 
 def streaming_daily_active_users(spark, tables_dir, store=None, max_files_per_trigger=None, late_tolerance=None):
+    """Keep daily distinct app users current from the event streams."""
     store = _store(spark, store, "streaming_daily_active_users")
     feed = log_stream(spark, _files(tables_dir, "feed_actions"), schemas.FEED_ACTIONS, max_files_per_trigger)
     messages = log_stream(spark, _files(tables_dir, "message_actions"), schemas.MESSAGE_ACTIONS, max_files_per_trigger)
@@ -285,6 +288,7 @@ def _engagement_batch(spark: SparkSession, store: str, rows: DataFrame, batch_id
 
 
 def streaming_engagement_summary(spark, tables_dir, store=None, max_files_per_trigger=None):
+    """Keep the engagement table by os, gender and age current, replacing each day that changes."""
     store = _store(spark, store, "streaming_engagement_summary")
     feed = log_stream(spark, _files(tables_dir, "feed_actions"), schemas.FEED_ACTIONS, max_files_per_trigger)
     messages = log_stream(spark, _files(tables_dir, "message_actions"), schemas.MESSAGE_ACTIONS, max_files_per_trigger)
@@ -373,6 +377,7 @@ def _clean_batch(spark: SparkSession, store: str, rows: DataFrame, batch_id: int
 
 
 def streaming_clean_feed_actions(spark, tables_dir, store=None, max_files_per_trigger=None):
+    """Keep a deduplicated table of valid feed rows; rejected rows go to a quarantine table."""
     store = _store(spark, store, "streaming_clean_feed_actions")
     feed = log_stream(spark, _files(tables_dir, "feed_actions"), schemas.FEED_ACTIONS, max_files_per_trigger)
     handler = functools.partial(_clean_batch, spark, store)
