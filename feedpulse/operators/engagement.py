@@ -177,3 +177,76 @@ def engagement_by_age(feed: DataFrame, messages: DataFrame, as_of: dt.datetime)
 
 def dimension_summary(feed: DataFrame, messages: DataFrame, as_of: dt.datetime) -> DataFrame:
     return dimension_summary_of(user_day_activity(feed, messages, as_of))
+
+
+def activity_facts(feed: DataFrame, messages: DataFrame) -> DataFrame:
+    """Both logs reduced to additive facts per day.
+
+    Feed facts are per (user, raw profile) with likes, views and rows; message
+    facts are per (sender, receiver) pair with their message count. The daily
+    summary follows from the facts alone, so they can be kept current
+    incrementally (sums) instead of keeping the raw rows.
+    """
+    feed_rows = feed.select(
+        F.to_date("time").alias("event_date"),
+        F.lit("feed").alias("kind"),
+        "user_id",
+        "gender",
+        "age",
+        "os",
+        F.lit(None).cast("bigint").alias("other_id"),
+        F.coalesce((F.col("action") == "like").cast("int"), F.lit(0)).alias("like"),
+        F.coalesce((F.col("action") == "view").cast("int"), F.lit(0)).alias("view"),
+    )
+    message_rows = messages.select(
+        F.to_date("time").alias("event_date"),
+        F.lit("message").alias("kind"),
+        "user_id",
+        F.lit(None).cast("int").alias("gender"),
+        F.lit(None).cast("int").alias("age"),
+        F.lit(None).cast("string").alias("os"),
+        F.col("receiver_id").alias("other_id"),
+        F.lit(0).alias("like"),
+        F.lit(0).alias("view"),
+    )
+    return (
+        feed_rows.unionByName(message_rows)
+        .groupBy("event_date", "kind", "user_id", "gender", "age", "os", "other_id")
+        .agg(
+            F.sum("like").cast("bigint").alias("likes"),
+            F.sum("view").cast("bigint").alias("views"),
+            F.count(F.lit(1)).alias("rows"),
+        )
+    )
+
+
+def user_day_activity_from_facts(facts: DataFrame) -> DataFrame:
+    """The user-day fact of :func:`user_day_activity_by_day`, computed from activity facts."""
+    feed = (
+        facts.where(F.col("kind") == "feed")
+        .groupBy("event_date", "user_id", gender_text().alias("gender"), "age", "os")
+        .agg(F.sum("likes").alias("likes"), F.sum("views").alias("views"))
+    )
+    pairs = facts.where((F.col("kind") == "message") & F.col("other_id").isNotNull())
+    sent = facts.where(F.col("kind") == "message").groupBy("event_date", "user_id").agg(
+        F.count("other_id").alias("users_sent"),
+        F.sum(F.when(F.col("other_id").isNotNull(), F.col("rows")).otherwise(0)).alias("messages_sent"),
+    )
+    received = pairs.groupBy("event_date", F.col("other_id").alias("user_id")).agg(
+        F.count(F.lit(1)).alias("users_received"), F.sum("rows").alias("messages_received")
+    )
+    senders = sent.join(received, ["event_date", "user_id"], "left").fillna(
+        0, subset=["users_received", "messages_received"]
+    )
+    return (
+        feed.join(senders, ["event_date", "user_id"], "left")
+        .fillna(0, subset=MESSAGE_COUNTERS)
+        .select(
+            "event_date",
+            "user_id",
+            *PROFILE,
+            F.col("likes").cast("bigint").alias("likes"),
+            F.col("views").cast("bigint").alias("views"),
+            *[F.col(c).cast("bigint").alias(c) for c in MESSAGE_COUNTERS],
+        )
+    )

@@ -259,44 +259,36 @@ def streaming_daily_active_users(spark, tables_dir, store=None, max_files_per_tr
 
 # Engagement table -----------------------------------------------------------------------
 
-RAW_LOGS = T.StructType(
-    [f for f in schemas.FEED_ACTIONS.fields]
-    + [
-        T.StructField("receiver_id", T.LongType()),
-        T.StructField("batch", T.LongType()),
-        T.StructField("log", T.StringType()),
-        T.StructField("event_date", T.DateType()),
-    ]
-)
-
-
-def _engagement_batch(spark: SparkSession, store: str, rows: DataFrame, batch_id: int) -> None:
-    """Land the micro-batch by day, then recompute and replace every day it touched."""
-    raw = f"{store}/raw_logs"
-    landed = rows.withColumn("event_date", F.to_date("time"))
-    days = batch_values(landed, "event_date")
-    if not days:
-        return
-    tables.by_partition(landed, "log", "event_date").write.mode("overwrite").partitionBy("log", "event_date").parquet(
-        f"{raw}/batch={batch_id}"
-    )
-    stored = spark.read.schema(RAW_LOGS).option("basePath", raw).parquet(raw).where(F.col("event_date").isin(days))
-    feed = stored.where(F.col("log") == "feed").select(*schemas.FEED_ACTIONS.fieldNames())
-    messages = stored.where(F.col("log") == "messages").select(*schemas.MESSAGE_ACTIONS.fieldNames())
-    summary = to_table_schema(engagement.dimension_summary_of(engagement.user_day_activity_by_day(feed, messages)))
+def _engagement_batch(spark: SparkSession, store: str, updates: DataFrame, batch_id: int) -> None:
+    """Upsert the changed facts, then recompute and replace every day they touch."""
+    facts_table = f"{store}/engagement_facts"
+    keys = ["event_date", "kind", "user_id", "gender", "age", "os", "other_id"]
+    updates = updates.cache()
+    try:
+        days = batch_values(updates, "event_date")
+        if not days:
+            return
+        upsert_days(spark, updates, facts_table, keys, "event_date", f"{store}/_staging/facts_{batch_id}")
+    finally:
+        updates.unpersist()
+    facts = spark.read.option("basePath", facts_table).parquet(facts_table).where(F.col("event_date").isin(days))
+    summary = to_table_schema(engagement.dimension_summary_of(engagement.user_day_activity_from_facts(facts)))
     tables.replace_days(summary, f"{store}/engagement_daily")
 
 
 def streaming_engagement_summary(spark, tables_dir, store=None, max_files_per_trigger=None):
-    """Keep the engagement table by os, gender and age current, replacing each day that changes."""
+    """Keep the engagement table by os, gender and age current, replacing each day that changes.
+
+    The state holds additive facts per (day, user, profile) and per (day,
+    sender, receiver) pair, not raw rows; a micro-batch recomputes its days
+    from the stored facts of those days only.
+    """
     store = _store(spark, store, "streaming_engagement_summary")
     feed = log_stream(spark, _files(tables_dir, "feed_actions"), schemas.FEED_ACTIONS, max_files_per_trigger)
     messages = log_stream(spark, _files(tables_dir, "message_actions"), schemas.MESSAGE_ACTIONS, max_files_per_trigger)
-    both = feed.withColumn("log", F.lit("feed")).unionByName(
-        messages.withColumn("log", F.lit("messages")), allowMissingColumns=True
-    )
     handler = functools.partial(_engagement_batch, spark, store)
-    run_until_caught_up(_start(both, handler, f"{store}/_checkpoints/engagement", output_mode="append"))
+    facts = engagement.activity_facts(feed, messages)
+    run_until_caught_up(_start(facts, handler, f"{store}/_checkpoints/engagement"))
     return read_table(spark, f"{store}/engagement_daily", schemas.ENGAGEMENT_DAILY)
 
 

@@ -9,6 +9,8 @@ with a dynamic partition overwrite.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -53,7 +55,10 @@ def upsert_days(
     day_col: str,
     staging: str,
 ) -> None:
-    """Insert or replace ``updates`` by ``keys`` in a table partitioned by ``day_col``."""
+    """Insert or replace ``updates`` by ``keys`` in a table partitioned by ``day_col``.
+
+    Keys compare null-safely, so a null key value is a value of its own.
+    """
     days = batch_values(updates, day_col)
     if not days:
         return
@@ -66,7 +71,9 @@ def upsert_days(
         .parquet(table)
         .where(F.col(day_col).isin(days))
     )
-    merged = current.join(updates.select(*keys), keys, "left_anti").unionByName(updates)
+    replaced = updates.select(*keys)
+    same_key = functools.reduce(lambda a, b: a & b, [current[k].eqNullSafe(replaced[k]) for k in keys])
+    merged = current.join(replaced, same_key, "left_anti").unionByName(updates)
     tables.by_partition(merged, day_col).write.mode("overwrite").partitionBy(day_col).parquet(staging)
     tables.replace_days(spark.read.schema(updates.schema).parquet(staging).select(*updates.columns), table, day_col)
     remove_own(spark, staging)

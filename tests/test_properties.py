@@ -78,3 +78,12 @@ def test_estimates_are_within_five_percent(spark, odd):
     buckets = runs.approx_bucket_active_users(spark, odd).join(runs.bucket_active_users(spark, odd, "9999-01-01"), "date", "full")
     assert buckets.where(F.col("users_estimate").isNull() | F.col("metric").isNull()).count() == 0
     assert buckets.where(F.abs(F.col("users_estimate") - F.col("metric")) > 0.05 * F.col("metric")).count() == 0
+
+
+def test_user_days_from_facts_equal_user_days_from_rows(spark, odd):
+    from feedpulse.operators import engagement
+
+    feed, messages = logs.feed_actions(spark, odd), logs.message_actions(spark, odd)
+    from_rows = engagement.user_day_activity_by_day(feed, messages)
+    from_facts = engagement.user_day_activity_from_facts(engagement.activity_facts(feed, messages))
+    assert from_rows.exceptAll(from_facts).count() == 0 and from_facts.exceptAll(from_rows).count() == 0
