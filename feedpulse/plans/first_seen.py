@@ -27,12 +27,27 @@ FIRST_SEEN = T.StructType(
 )
 
 
+def day_runs(days: list[dt.date]) -> list[tuple[dt.date, dt.date]]:
+    """Distinct days as runs of consecutive days, (first, last) each."""
+    runs: list[tuple[dt.date, dt.date]] = []
+    for day in sorted(set(days)):
+        if runs and day == runs[-1][1] + dt.timedelta(days=1):
+            runs[-1] = (runs[-1][0], day)
+        else:
+            runs.append((day, day))
+    return runs
+
+
 def pairs_of_days(feed: DataFrame, messages: DataFrame, days: list[dt.date]) -> DataFrame:
-    """(user_id, source, reg_day) for every pair active on one of ``days``; each day a time range."""
+    """(user_id, source, reg_day) for every pair active on one of ``days``.
+
+    Consecutive days form one time range, so a month of days reaches the scan
+    as a single pushed-down range.
+    """
     cond = F.lit(False)
-    for day in sorted(set(days)):
-        start = day_start(day)
-        cond = cond | ((F.col("time") >= F.lit(start)) & (F.col("time") < F.lit(start + dt.timedelta(days=1))))
+    for first, last in day_runs(days):
+        start, end = day_start(first), day_start(last + dt.timedelta(days=1))
+        cond = cond | ((F.col("time") >= F.lit(start)) & (F.col("time") < F.lit(end)))
     return (
         app_activity(feed, messages)
         .where(cond)

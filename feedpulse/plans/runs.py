@@ -150,7 +150,7 @@ def user_first_seen(spark, tables_dir, as_of=REPORT_AS_OF):
     return audience.user_first_seen(*_logs(spark, tables_dir), as_of_instant(as_of))
 
 
-def user_first_seen_merge(spark, tables_dir, days=None, days_per_merge=7, table=None):
+def user_first_seen_merge(spark, tables_dir, days=None, days_per_merge=31, table=None):
     """Merge ``days`` (default: every day of both logs) into a stored first-seen table."""
     feed, messages = _logs(spark, tables_dir)
     if days is None:
