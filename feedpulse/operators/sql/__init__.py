@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what each query returns.
+"""DuckDB statements of what each query returns.
 
 Each file is written in the plain relational shape of the definition (left
 joins, unions, window frames) rather than the Spark plan, so that tests compare
