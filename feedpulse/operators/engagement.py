@@ -250,3 +250,25 @@ def user_day_activity_from_facts(facts: DataFrame) -> DataFrame:
             *[F.col(c).cast("bigint").alias(c) for c in MESSAGE_COUNTERS],
         )
     )
+
+
+def messenger_reach_daily(messages: DataFrame) -> DataFrame:
+    """Per day: messages, distinct senders, receivers and sender-receiver pairs, and the share sent to oneself.
+
+    One aggregate per (day, sender, receiver) pair is combined map-side, so a
+    service account receiving a large share of all messages reaches the
+    shuffle as one partial row per sender and task.
+    """
+    pairs = messages.groupBy(F.to_date("time").alias("date"), "user_id", "receiver_id").agg(
+        F.count(F.lit(1)).alias("_n")
+    )
+    return pairs.groupBy("date").agg(
+        F.sum("_n").alias("messages"),
+        F.count_distinct("user_id").alias("senders"),
+        F.count_distinct("receiver_id").alias("receivers"),
+        F.count("receiver_id").alias("pairs"),
+        F.try_divide(
+            F.sum(F.when(F.col("user_id") == F.col("receiver_id"), F.col("_n")).otherwise(0)).cast("double"),
+            F.sum("_n").cast("double"),
+        ).alias("self_share"),
+    ).select("date", F.col("messages").cast("bigint"), "senders", "receivers", "pairs", "self_share")

@@ -391,3 +391,9 @@ def feed_metrics_by_exp_group(spark, tables_dir):
 def top_posts_daily(spark, tables_dir, top=10):
     """The ``top`` most viewed posts of each day."""
     return audience.top_posts_daily(_feed(spark, tables_dir), int(top))
+
+
+def messenger_reach_daily(spark, tables_dir):
+    """Per day: messages, distinct senders, receivers and pairs, and the share of messages to oneself."""
+    _, messages = _logs(spark, tables_dir)
+    return engagement.messenger_reach_daily(messages)
