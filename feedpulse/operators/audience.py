@@ -390,3 +390,35 @@ def top_posts_daily(feed: DataFrame, top: int = 10) -> DataFrame:
         .where(F.col("rank") <= F.lit(top))
         .select("date", "rank", "post_id", "views", "likes", ratio(F.col("likes"), F.col("views")).alias("ctr"), "viewers")
     )
+
+
+RETENTION_DAYS = (1, 7, 14, 28)
+
+
+def retention_by_cohort(feed: DataFrame, messages: DataFrame, days_after: tuple[int, ...] = RETENTION_DAYS) -> DataFrame:
+    """Share of each (first-seen week, source) cohort active N days after its first-seen day.
+
+    A user is active on a day with a feed row or a sent message. Each cohort
+    member is expanded to its N target days and equi-joined with the distinct
+    (user, day) activity, so no user's days are paired with each other.
+    Cohort members whose day N lies after the last logged day are not counted
+    in that N's denominator.
+    """
+    activity = app_activity(feed, messages)
+    active_days = activity.select("user_id", F.to_date("time").alias("day")).distinct()
+    first = activity.groupBy("user_id", "source").agg(F.to_date(F.min("time")).alias("reg_day"))
+    last_day = activity.select(F.to_date(F.max("time"))).scalar()
+    targets = first.select(
+        "user_id",
+        "source",
+        F.trunc("reg_day", "week").alias("cohort_week"),
+        F.explode(F.array(*[F.lit(n) for n in days_after])).alias("days_after"),
+        "reg_day",
+    ).withColumn("day", F.date_add("reg_day", F.col("days_after")))
+    observed = targets.where(F.col("day") <= last_day)
+    joined = observed.join(active_days.withColumn("_active", F.lit(1)), ["user_id", "day"], "left")
+    return joined.groupBy("cohort_week", "source", "days_after").agg(
+        F.count(F.lit(1)).alias("cohort_users"),
+        F.count("_active").alias("retained_users"),
+        ratio(F.count("_active"), F.count(F.lit(1))).alias("retention"),
+    )

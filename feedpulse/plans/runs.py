@@ -397,3 +397,8 @@ def messenger_reach_daily(spark, tables_dir):
     """Per day: messages, distinct senders, receivers and pairs, and the share of messages to oneself."""
     _, messages = _logs(spark, tables_dir)
     return engagement.messenger_reach_daily(messages)
+
+
+def retention_by_cohort(spark, tables_dir):
+    """Share of each first-seen week and source cohort active 1, 7, 14 and 28 days after first seen."""
+    return audience.retention_by_cohort(*_logs(spark, tables_dir))
