@@ -266,3 +266,29 @@ def near_duplicates(
         F.col("key").alias(key), "n_shingles",
         F.when(F.col("class").isNull(), F.col("key")).otherwise(F.col("component_id")).alias("component_id"), "text_code",
     )
+
+
+def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """``docs`` with one row of each component of near-duplicates, that with the smallest key.
+
+    Documents without words are linked with nothing and all stay. Of rows that
+    agree in key and text, one stays.
+    """
+    found = near_duplicates(docs, key, text).select(F.col(key).cast("long").alias("of"), "n_shingles", "component_id", "text_code")
+    identities = stored(
+        found.where("n_shingles > 0").groupBy("of", "text_code", "component_id").agg(F.count("*").alias("n")), "jaccard"
+    )
+    # A component without any key, and texts that share the smallest one, are told apart by the text's code.
+    best = identities.groupBy("component_id").agg(F.min(F.struct(F.col("of").isNull(), "of", "text_code")).alias("best"))
+    gone = identities.join(best, identities["component_id"].eqNullSafe(best["component_id"])).where(
+        ~(F.col("of").eqNullSafe(F.col("best.of")) & (F.col("text_code") == F.col("best.text_code")))
+    ).select("of", "text_code")
+    repeated = identities.where("n > 1").select("of", "text_code").join(
+        gone.select(F.col("of").alias("g"), F.col("text_code").alias("t")), F.col("of").eqNullSafe(F.col("g")) & (F.col("text_code") == F.col("t")), "left_anti"
+    )
+    gone, repeated = stored(gone.distinct(), "jaccard"), stored(repeated, "jaccard")
+    same = F.col(f"row.{key}").cast("long").eqNullSafe(F.col("of")) & (F.xxhash64(F.coalesce(F.col(f"row.{text}"), F.lit(""))) == F.col("text_code"))
+    rows = docs.select(F.struct(*docs.columns).alias("row"))
+    once = None if repeated.isEmpty() else rows.join(broadcast_if_small(repeated), same, "left_semi").select("row.*").dropDuplicates([key, text])
+    kept = rows.join(broadcast_if_small(gone.unionByName(repeated)), same, "left_anti").select("row.*")
+    return kept if once is None else kept.unionByName(once)

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from feedpulse.llm.crf import ChainField
+from feedpulse.llm.store import trained
 
 KINDS = ("email", "ip", "card", "phone", "secret")
 Span = tuple[str, int, int]
@@ -170,8 +171,8 @@ def train(table: Sequence[tuple[str, Sequence[Span]]]) -> ChainField:
     return field
 
 
-@functools.cache
 def default_field() -> ChainField:
+    """A field trained on the made-up table."""
     return train(labelled_table())
 
 
@@ -235,7 +236,7 @@ def find_personal_data(docs: DataFrame, key: str = "doc_id", text: str = "text",
     Both are written as ``kind:start:end`` in code points, end exclusive, by kind
     and start, joined by commas. A null or empty text has none.
     """
-    field = field or default_field()
+    field = field or trained(docs.sparkSession, default_field)
 
     @F.pandas_udf(StructType([StructField("base", StringType()), StructField("spans", StringType())]))
     def find(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
@@ -253,7 +254,7 @@ def mask_personal_data(docs: DataFrame, text: str = "text", field: ChainField |
 
     Null texts stay null; all other columns and rows stay as they are.
     """
-    field = field or default_field()
+    field = field or trained(docs.sparkSession, default_field)
 
     @F.pandas_udf(StringType())
     def mask(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedpulse.llm import jaccard, mixing, packing, pii, quality, sharding, warc
+from feedpulse.llm import (
+    html_text, jaccard, mixing, neighbours, packing, pii, quality, sharding, url_rules, warc,
+)
 from feedpulse.session import run_dir
 
 
@@ -63,3 +65,28 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return warc.capture_histories(warc.read_index(spark, path)).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "captured_at", "range", "range_place"
     )
+
+
+def judged_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The verdict on each page's URL, by site rules and by rules mined from document labels.
+
+    The number in a page's URL path names its document. The URLs of documents
+    labelled as toxic or of low quality are the ones to block.
+    """
+    pages, labels = spark.read.parquet(f"{tables_dir}/pages.parquet"), spark.read.parquet(f"{tables_dir}/labels.parquet")
+    document = F.regexp_extract(url_rules.path_of(F.col("url")), r"/([0-9]{1,18})(?:\D|$)", 1).try_cast("long")
+    labelled = pages.select("url", document.alias("doc_id")).join(labels, "doc_id")
+    rules = url_rules.mine_rules(labelled.select("url", ((F.col("quality") == 0) | (F.col("toxic") == 1)).alias("blocked")))
+    return url_rules.judge_urls(pages, rules)
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth vector."""
+    vectors = spark.read.parquet(f"{tables_dir}/embeddings.parquet")
+    return neighbours.nearest(vectors, vectors.where("vec_id % 20 = 0"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of each page."""
+    texts = html_text.extract_text(spark.read.parquet(f"{tables_dir}/pages.parquet"))
+    return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))

@@ -2,7 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import pickle
+from collections.abc import Callable, Iterator
+from typing import Any
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedpulse.session import run_dir
@@ -27,3 +32,23 @@ def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
     A larger frame comes back as it is, and Spark joins it by a shuffle.
     """
     return F.broadcast(df) if df.count() <= limit else df
+
+
+_MODELS: dict[Callable[[], Any], Any] = {}
+
+
+def trained(spark: SparkSession, train: Callable[[], Any]) -> Any:
+    """What ``train`` returns, computed once in a Spark task and kept for later calls.
+
+    A task has one core, so numpy does not spread small products over all of the
+    driver's.
+    """
+    if train not in _MODELS:
+
+        def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for _ in batches:
+                yield pd.DataFrame({"model": [pickle.dumps(train())]})
+
+        row = spark.range(0, 1, 1, 1).mapInPandas(run, "model binary").first()
+        _MODELS[train] = pickle.loads(row.model)
+    return _MODELS[train]
