@@ -8,7 +8,6 @@ when that setting is absent and Spark runs in local mode.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -68,8 +67,5 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def run_dir(spark: SparkSession, job: str) -> str:
-    """A new folder for one run of ``job`` inside the shared folder."""
-    path = f"{shared_dir(spark)}/feedpulse/{job}/{uuid.uuid4().hex}"
-    if path.startswith("/") or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    """The path of a new folder for one run of ``job`` inside the shared folder; the first write creates it."""
+    return f"{shared_dir(spark)}/feedpulse/{job}/{uuid.uuid4().hex}"
