@@ -8,8 +8,9 @@ shingles in which the sets differ. Two sketches serve:
   sets share at least three quarters of either, so by the pigeonhole principle
   one of the first ``n // 4 + 1`` set bits of each is the same. These bits, the
   rarest first, are the join keys.
-- a dense one of 1,024 bits, whose Hamming distance discards most other pairs
-  before the sets themselves are compared.
+- dense ones, of 1,024 bits for all and wider by size for the pairs still left,
+  whose Hamming distance discards most other pairs before the sets themselves
+  are compared.
 
 Documents with the same set form one class, and only classes are compared.
 """
@@ -150,29 +151,60 @@ def _linked(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series([link(x, y) for x, y in zip(a, b)], dtype=bool)
 
 
+def _wide_sketch(shingles: np.ndarray) -> bytes:
+    """A parity sketch of at least one bit per shingle, so that long texts are told apart as well."""
+    width = 1 << max(10, len(shingles).bit_length())
+    flips = np.bincount((shingles % np.uint64(width)).astype(np.int64), minlength=width)
+    return np.packbits(flips.astype(np.uint8) & 1).tobytes()
+
+
+@F.pandas_udf(BooleanType())
+def _sketches_allow(a: pd.Series, b: pd.Series, sizes: pd.Series) -> pd.Series:
+    """False where wide sketches differ in too many bits; the wider one is folded to the other's width."""
+
+    def allow(x: bytes, y: bytes, size: int) -> bool:
+        x, y = sorted((np.frombuffer(x, np.uint8), np.frombuffer(y, np.uint8)), key=len)
+        differ = int(np.bitwise_count(np.bitwise_xor.reduce(y.reshape(-1, len(x))) ^ x).sum())
+        return (100 + PERCENT) * differ <= (100 - PERCENT) * size
+
+    return pd.Series([allow(x, y, size) for x, y, size in zip(a, b, sizes)], dtype=bool)
+
+
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    codes = WordCodes()
+    """Sketch and shingles of each class, once per task."""
+    codes, done = WordCodes(), set()
     for batch in batches:
-        sets = [shingle_set(body, codes) for body in batch.column("body").to_pylist()]
+        rows = [
+            (own, len(s), _wide_sketch(s), s.tobytes())
+            for own, body in zip(batch.column("class").to_pylist(), batch.column("body").to_pylist())
+            if own not in done and not done.add(own)
+            for s in (shingle_set(body, codes),)
+        ]
+        columns = zip(*rows) if rows else [()] * 4
         yield pa.RecordBatch.from_arrays(
-            [batch.column("class"), pa.array([s.tobytes() for s in sets], pa.binary())], ["class", "shingles"]
+            [pa.array(list(c), t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.binary(), pa.binary()))],
+            ["class", "size", "wide", "shingles"],
         )
 
 
 def _verified(pairs: DataFrame, classes: DataFrame, bodies: DataFrame) -> DataFrame:
     """Those of ``pairs`` (``a``, ``b``) whose shingle sets are linked."""
     wanted = pairs.select(F.col("a").alias("class")).unionByName(pairs.select(F.col("b").alias("class"))).distinct()
-    wanted = stored(classes.join(wanted, "class").select("class", "text_code", F.col("key").alias("of")), "jaccard")
-    texts = bodies.join(
-        broadcast_if_small(wanted.withColumnRenamed("text_code", "code")),
-        F.col("key").eqNullSafe(F.col("of")) & (F.col("text_code") == F.col("code")),
-    )
+    wanted = stored(classes.join(wanted, "class").select("class", F.col("text_code").alias("code"), F.col("key").alias("of")), "jaccard")
+    texts = bodies.join(broadcast_if_small(wanted), F.col("key").eqNullSafe(F.col("of")) & (F.col("text_code") == F.col("code")))
     sets = stored(
-        texts.select("class", "body").mapInArrow(_sets, "class long, shingles binary").dropDuplicates(["class"]), "jaccard"
+        texts.select("class", "body").mapInArrow(_sets, "class long, size long, wide binary, shingles binary"), "jaccard"
+    )
+    side = lambda name, *columns: sets.select(F.col("class").alias(name), *[F.col(c).alias(f"{c}_{name}") for c in columns])
+    near = stored(
+        pairs.join(side("a", "size", "wide"), "a").join(side("b", "size", "wide"), "b")
+        .where(_sketches_allow("wide_a", "wide_b", F.col("size_a") + F.col("size_b"))).select("a", "b").distinct(),
+        "jaccard",
+    )
+    return stored(
+        near.join(side("a", "shingles"), "a").join(side("b", "shingles"), "b").where(_linked("shingles_a", "shingles_b")).select("a", "b").distinct(),
+        "jaccard",
     )
-    left = sets.select(F.col("class").alias("a"), F.col("shingles").alias("of_a"))
-    right = sets.select(F.col("class").alias("b"), F.col("shingles").alias("of_b"))
-    return stored(pairs.join(left, "a").join(right, "b").where(_linked("of_a", "of_b")).select("a", "b"), "jaccard")
 
 
 def _candidates(rows: DataFrame, classes: DataFrame) -> DataFrame:
