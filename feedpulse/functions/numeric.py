@@ -11,7 +11,14 @@ def ratio(numerator: Column, denominator: Column) -> Column:
     return F.try_divide(numerator.cast("double"), denominator.cast("double"))
 
 
-def round_half_even(value: Column, digits: int) -> Column:
-    """Round to ``digits`` decimals, halves to even, as Python's ``round``."""
-    scale = 10.0**digits
-    return F.rint(value * F.lit(scale)) / F.lit(scale)
+def rounded_ratio(numerator: Column, denominator: Column, digits: int) -> Column:
+    """The quotient of two counts, rounded half to even at ``digits`` decimals.
+
+    Remainders are compared as whole numbers, so that 23/40 is a true half and
+    gives 0.58. Null when the denominator is 0 or null.
+    """
+    scaled = numerator.cast("long") * F.lit(10**digits)
+    rest = F.try_mod(scaled, denominator.cast("long"))
+    whole = F.try_divide(scaled - rest, denominator)
+    up = (2 * rest > denominator) | ((2 * rest == denominator) & (whole % 2 == 1))
+    return (whole + up.cast("int")) / F.lit(10.0**digits)

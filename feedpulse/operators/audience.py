@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedpulse.functions.numeric import ratio, round_half_even
+from feedpulse.functions.numeric import ratio, rounded_ratio
 from feedpulse.functions.time import day_start, iso_weekday, report_week_start
 
 STICKY_WINDOW = dt.timedelta(days=30)
@@ -172,7 +172,7 @@ def sticky_factor(feed: DataFrame, as_of: dt.datetime) -> DataFrame:
             "date",
             "dau",
             "window_users",
-            round_half_even(ratio(F.col("dau"), F.col("window_users")), 2).alias("sticky_factor"),
+            rounded_ratio(F.col("dau"), F.col("window_users"), 2).alias("sticky_factor"),
         )
     )
 
@@ -250,7 +250,7 @@ def sticky_factor_history(feed: DataFrame, run_time: dt.time = dt.time(11, 0)) -
             F.col("latest_day").alias("date"),
             F.col("dau").cast("bigint").alias("dau"),
             F.col("window_users").cast("bigint").alias("window_users"),
-            round_half_even(ratio(F.col("dau"), F.col("window_users")), 2).alias("sticky_factor"),
+            rounded_ratio(F.col("dau"), F.col("window_users"), 2).alias("sticky_factor"),
         )
     )
 

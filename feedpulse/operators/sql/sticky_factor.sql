@@ -9,6 +9,6 @@ total AS (SELECT count(DISTINCT user_id) AS window_users FROM w)
 SELECT CAST(t AS DATE) AS date,
        CAST(count(DISTINCT user_id) AS BIGINT) AS dau,
        CAST(any_value(total.window_users) AS BIGINT) AS window_users,
-       round_even(CAST(count(DISTINCT user_id) AS DOUBLE) / any_value(total.window_users) * 100, 0) / 100 AS sticky_factor
+       ((count(DISTINCT user_id) * 100) // any_value(total.window_users) + CASE WHEN 2 * ((count(DISTINCT user_id) * 100) % any_value(total.window_users)) > any_value(total.window_users) OR (2 * ((count(DISTINCT user_id) * 100) % any_value(total.window_users)) = any_value(total.window_users) AND ((count(DISTINCT user_id) * 100) // any_value(total.window_users)) % 2 = 1) THEN 1 ELSE 0 END) / 100.0 AS sticky_factor
 FROM w, total
 GROUP BY 1

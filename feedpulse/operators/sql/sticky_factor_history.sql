@@ -16,7 +16,7 @@ latest AS (SELECT r, max(date) AS date FROM per_day GROUP BY r)
 SELECT l.r AS report_date, l.date,
        CAST(p.dau AS BIGINT) AS dau,
        CAST(t.window_users AS BIGINT) AS window_users,
-       round_even(CAST(p.dau AS DOUBLE) / t.window_users * 100, 0) / 100 AS sticky_factor
+       ((p.dau * 100) // t.window_users + CASE WHEN 2 * ((p.dau * 100) % t.window_users) > t.window_users OR (2 * ((p.dau * 100) % t.window_users) = t.window_users AND ((p.dau * 100) // t.window_users) % 2 = 1) THEN 1 ELSE 0 END) / 100.0 AS sticky_factor
 FROM latest l
 JOIN per_day p ON p.r = l.r AND p.date = l.date
 JOIN totals t ON t.r = l.r

@@ -57,11 +57,14 @@ def engagement_backfill(
 
     Each job computes its days in one pass and replaces exactly those day
     folders (empty days are cleared). A marker per finished chunk lets a
-    stopped run resume where it stopped; replaying a chunk gives the same rows.
+    stopped run resume where it stopped. Once the whole range is done, the next
+    call loads it anew, late rows included.
     """
     tables.create_day_table(spark, target, ENGAGEMENT_DAILY)
     progress = progress or f"{target.rstrip('/')}/_backfill/{first_day.isoformat()}_{last_day.isoformat()}"
-    done = set(tables.list_names(spark, progress))
+    finished = sum(name.startswith("finished_") for name in tables.list_names(spark, progress))
+    markers = f"{progress}/run_{finished}"
+    done = set(tables.list_names(spark, markers))
     for start, end in day_chunks(first_day, last_day, days_per_job):
         marker = f"{start.isoformat()}_{end.isoformat()}"
         if marker in done:
@@ -81,5 +84,6 @@ def engagement_backfill(
                 day += dt.timedelta(days=1)
         finally:
             summary.unpersist()
-        tables.touch(spark, f"{progress}/{marker}")
+        tables.touch(spark, f"{markers}/{marker}")
+    tables.touch(spark, f"{progress}/finished_{finished}")
     return tables.read_day_table(spark, target, ENGAGEMENT_DAILY)

@@ -87,6 +87,9 @@ def metric_points_alert_job(
 ) -> DataFrame:
     """Judge every series' last closed quarter-hour; store one message per flagged series.
 
+    Messages are kept per quarter-hour judged, so a retry within the next one
+    replaces them: each (shard, name, bucket_start) has one message.
+
     The verdicts are written once and the messages are derived from the stored
     verdicts, so the detector runs a single time per run.
     """
@@ -117,5 +120,5 @@ def metric_points_alert_job(
             F.lit(link),
         ).alias("text"),
     )
-    tables.write_outbox(flagged, outbox, "metric_points_alerts", as_of)
+    tables.write_outbox(flagged, outbox, "metric_points_alerts", metric_store.closed_bucket(as_of), few=False)
     return verdicts

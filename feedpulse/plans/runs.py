@@ -310,10 +310,9 @@ def metric_points_latest(spark, tables_dir, known_at=None, table=None):
     points = _points(spark, tables_dir)
     latest = metric_store.latest_values(points, None if known_at is None else as_instant(known_at))
     table = table or f"{run_dir(spark, 'metric_points_latest')}/latest"
-    latest.withColumn("bucket_date", F.to_date("bucket_start")).write.mode("overwrite").partitionBy(
-        "bucket_date"
-    ).parquet(table)
-    return spark.read.parquet(table).drop("bucket_date")
+    latest = latest.withColumn("bucket_date", F.to_date("bucket_start"))
+    tables.by_partition(latest, "bucket_date").write.mode("overwrite").partitionBy("bucket_date").parquet(table)
+    return spark.read.schema(latest.schema).parquet(table).drop("bucket_date")
 
 
 def metric_points_fences(spark, tables_dir):
@@ -326,11 +325,15 @@ def metric_points_backtest(spark, tables_dir):
     return metric_store.metric_points_backtest(_points(spark, tables_dir))
 
 
-def metric_points_alerts(spark, tables_dir, as_of=METRIC_ALERT_AS_OF, link=DASHBOARD_LINK):
-    """Alert run over the metric store at as_of's last closed quarter-hour; returns the verdicts."""
+def metric_points_alerts(spark, tables_dir, as_of=METRIC_ALERT_AS_OF, link=DASHBOARD_LINK, outbox=None):
+    """Alert run over the metric store at as_of's last closed quarter-hour; returns the verdicts.
+
+    Messages go to ``outbox``. Without one they go to a new folder, and a rerun
+    has nothing to replace.
+    """
     folder = run_dir(spark, "metric_points_alerts")
     return jobs.metric_points_alert_job(
-        spark, _points(spark, tables_dir), as_of_instant(as_of), f"{folder}/outbox", f"{folder}/verdicts", link
+        spark, _points(spark, tables_dir), as_of_instant(as_of), outbox or f"{folder}/outbox", f"{folder}/verdicts", link
     )
 
 

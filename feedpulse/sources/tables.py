@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from feedpulse.session import run_dir
+
 _SUCCESS = "_SUCCESS"
 
 
@@ -65,9 +67,15 @@ def read_day_table(spark: SparkSession, table: str, schema: T.StructType) -> Dat
 
 
 def replace_day(df: DataFrame, table: str, day: dt.date, column: str = "event_date") -> None:
-    """Replace one day's rows in one write; an empty ``df`` leaves the day empty."""
+    """Replace one day's rows; an empty ``df`` leaves the day empty.
+
+    The rows are computed and stored in the shared work folder first. Readers
+    see the old day during the computation, and keep it if that fails.
+    """
     rows = df.where(F.col(column) == F.lit(day)).drop(column)
-    rows.write.mode("overwrite").parquet(day_folder(table, day, column))
+    ready = f"{run_dir(df.sparkSession, 'replace_day')}/rows"
+    rows.write.parquet(ready)
+    df.sparkSession.read.schema(rows.schema).parquet(ready).write.mode("overwrite").parquet(day_folder(table, day, column))
 
 
 def by_partition(df: DataFrame, *columns: str) -> DataFrame:
@@ -106,10 +114,13 @@ def run_key(as_of: dt.datetime) -> str:
     return as_of.strftime("%Y%m%dT%H%M%S")
 
 
-def write_outbox(messages: DataFrame, outbox: str, job: str, as_of: dt.datetime) -> str:
-    """Store a run's messages under (job, run); a repeated run replaces them."""
+def write_outbox(messages: DataFrame, outbox: str, job: str, as_of: dt.datetime, few: bool = True) -> str:
+    """Store a run's messages under (job, run); a repeated run replaces them.
+
+    ``few`` messages go to one file.
+    """
     folder = f"{outbox.rstrip('/')}/job={job}/run={run_key(as_of)}"
-    messages.coalesce(1).write.mode("overwrite").parquet(folder)
+    (messages.coalesce(1) if few else messages).write.mode("overwrite").parquet(folder)
     return folder
 
 

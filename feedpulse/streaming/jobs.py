@@ -162,7 +162,9 @@ def _rescore(spark: SparkSession, store: str, detector: anomaly.Detector, batch_
     outbox = f"{store}/outbox"
     flagged = stored.where(F.col("severity").isNotNull())
     if tables.exists(spark, outbox):
-        sent = spark.read.option("basePath", outbox).parquet(outbox).where(F.col("batch") != F.lit(batch_id))
+        # The schema is given: until something is flagged, the outbox holds no file to take it from.
+        sent = spark.read.schema("name string, date timestamp, severity string, batch long").option("basePath", outbox)
+        sent = sent.parquet(outbox).where(F.col("batch") != F.lit(batch_id))
         flagged = flagged.join(sent.select("name", "date", "severity"), ["name", "date", "severity"], "left_anti")
     messages = flagged.select(
         F.lit("streaming_alerts").alias("job"),

@@ -7,10 +7,12 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from feedpulse.functions.numeric import rounded_ratio
 from feedpulse.functions.time import as_instant
 from feedpulse.operators import anomaly, audience, engagement
-from feedpulse.plans import etl
+from feedpulse.plans import etl, runs
 from feedpulse.sources import schemas, tables
+from feedpulse.sources.schemas import ENGAGEMENT_DAILY
 
 UTC = dt.timezone.utc
 
@@ -244,18 +246,44 @@ def test_loading_an_empty_day_clears_it(spark, one_day, tmp_path):
     assert out == []
 
 
-def test_backfill_resumes_without_redoing_finished_chunks(spark, one_day, tmp_path):
+def test_backfill_resumes_within_a_run_and_picks_up_late_rows_in_the_next(spark, one_day, tmp_path, monkeypatch):
     feed, messages, _ = one_day
-    target = str(tmp_path / "engagement")
-    first = etl.engagement_backfill(
-        spark, feed, messages, target, dt.date(2024, 1, 22), dt.date(2024, 2, 4), days_per_job=7
-    ).collect()
-    progress = f"{target}/_backfill/2024-01-22_2024-02-04"
-    assert sorted(tables.list_names(spark, progress)) == ["2024-01-22_2024-01-28", "2024-01-29_2024-02-04"]
-    again = etl.engagement_backfill(
-        spark, feed, messages, target, dt.date(2024, 1, 22), dt.date(2024, 2, 4), days_per_job=7
-    ).collect()
-    assert sorted(first) == sorted(again) and {r.event_date for r in again} == {dt.date(2024, 1, 29)}
+    target, span = str(tmp_path / "engagement"), (dt.date(2024, 1, 22), dt.date(2024, 2, 4))
+    touch = tables.touch
+
+    def stop_after_first_chunk(session, path):
+        touch(session, path)
+        raise KeyboardInterrupt
+
+    monkeypatch.setattr(tables, "touch", stop_after_first_chunk)
+    with pytest.raises(KeyboardInterrupt):
+        etl.engagement_backfill(spark, feed, messages, target, *span, days_per_job=7)
+    monkeypatch.setattr(tables, "touch", touch)
+    first = etl.engagement_backfill(spark, feed, messages, target, *span, days_per_job=7)
+    views = first.agg({"views": "sum"}).first()[0]
+    names = tables.list_names(spark, f"{target}/_backfill/2024-01-22_2024-02-04/run_0")
+    assert sorted(n for n in names if n[0] != ".") == ["2024-01-22_2024-01-28", "2024-01-29_2024-02-04"]
+    again = etl.engagement_backfill(spark, feed.unionAll(feed), messages, target, *span, days_per_job=7)
+    assert views > 0 and again.agg({"views": "sum"}).first()[0] == 2 * views
+
+
+def test_a_failed_load_leaves_the_old_day(spark, one_day, tmp_path):
+    feed, messages, _ = one_day
+    target, as_of = str(tmp_path / "engagement"), dt.datetime(2024, 1, 30, 13, tzinfo=dt.timezone.utc)
+    before = etl.load_dimension_summary(spark, feed, messages, target, as_of).collect()
+    broken = feed.withColumn("action", F.when(F.col("user_id").isNotNull(), F.raise_error(F.lit("lost"))).otherwise(F.col("action")))
+    with pytest.raises(Exception, match="lost"):
+        etl.load_dimension_summary(spark, broken, messages, target, as_of)
+    assert before and sorted(tables.read_day_table(spark, target, ENGAGEMENT_DAILY).collect()) == sorted(before)
+
+
+def test_rounded_ratio_takes_true_halves_to_even(spark):
+    rows = spark.createDataFrame([(1, 8), (23, 40), (3, 8), (1, 3), (5, 0)], "n long, d long")
+    assert [r[0] for r in rows.select(rounded_ratio(F.col("n"), F.col("d"), 2)).collect()] == [0.12, 0.58, 0.38, 0.33, None]
+
+
+def test_latest_values_before_the_first_report_are_none(spark, sf01):
+    assert runs.metric_points_latest(spark, sf01, known_at="2020-01-01T00:00:00Z").count() == 0
 
 
 def test_gaps_cross_midnight_and_ignore_the_edges(spark):
