@@ -36,10 +36,13 @@ def components(links: DataFrame) -> DataFrame:
     links = stored(
         links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "components"
     )
-    state = None
-    while True:
-        found = links.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
-        if found == state or not found[0]:
-            return links.select(F.col("a").alias("node"), F.col("b").alias("root"))
-        state = found
+    while not _all_stars(links):
         links = stored(_link_to_smallest(_link_to_smallest(links, True), False), "components")
+    return links.select(F.col("a").alias("node"), F.col("b").alias("root"))
+
+
+def _all_stars(links: DataFrame) -> bool:
+    """True when every node has one link, to a node that has none itself."""
+    ends = links.select(F.explode(F.array(F.struct("a", F.lit(1).alias("out")), F.struct(F.col("b").alias("a"), F.lit(0).alias("out")))).alias("end"))
+    nodes = ends.groupBy("end.a").agg(F.sum("end.out").alias("out"), F.min("end.out").alias("least"))
+    return nodes.where("out > 1 OR (out = 1 AND least = 0)").isEmpty()

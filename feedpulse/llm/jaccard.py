@@ -219,8 +219,8 @@ def _candidates(rows: DataFrame, classes: DataFrame) -> DataFrame:
     )
 
 
-def _class_links(bodies: DataFrame, classes: DataFrame, common: DataFrame, group_rows: int) -> DataFrame:
-    """Links between classes that connect all classes which links connect."""
+def _class_roots(bodies: DataFrame, classes: DataFrame, common: DataFrame, group_rows: int) -> DataFrame:
+    """``node`` and ``root`` for each class linked to a smaller one, directly or not."""
     table = common.groupBy("common").agg(F.sum("n_shingles").alias("n")).orderBy(F.desc("n"), "common").limit(COMMON_KEPT)
     table = table.toPandas()
     order = np.argsort(table["common"].to_numpy(np.int64).view(np.uint64))
@@ -257,7 +257,10 @@ def _class_links(bodies: DataFrame, classes: DataFrame, common: DataFrame, group
         .select("a", "b").distinct(),
         "jaccard",
     )
-    return first if pairs.isEmpty() else first.unionByName(_verified(pairs, classes, bodies))
+    if pairs.isEmpty():
+        return roots
+    stars = roots.select(F.col("node").alias("a"), F.col("root").alias("b"))
+    return components(stars.unionByName(_verified(pairs, classes, bodies)))
 
 
 def near_duplicates(
@@ -288,7 +291,7 @@ def near_duplicates(
         ),
         "jaccard",
     )
-    roots = components(_class_links(bodies, classes, profiles.where("common IS NOT NULL"), group_rows))
+    roots = _class_roots(bodies, classes, profiles.where("common IS NOT NULL"), group_rows)
     placed = classes.select("class", "key").join(roots.withColumnRenamed("node", "class"), "class", "left").select(
         "class", "key", F.coalesce("root", "class").alias("root")
     )
