@@ -85,33 +85,33 @@ def bucket_messages(messages: DataFrame, as_of: dt.datetime | None = None) -> Da
     return _with_slot(out)
 
 
-def activity_flags(feed: DataFrame, messages: DataFrame, bucket: Column) -> DataFrame:
-    """Both logs as (bucket, user_id, feed_row, like, view, message) flag rows; ``bucket`` is built from ``time``."""
+def activity_rows(feed: DataFrame, messages: DataFrame) -> DataFrame:
+    """Each row of both logs as counters of its (bucket, user_id)."""
+    none = F.lit(0).cast("bigint")
+    one = F.lit(1).cast("bigint")
     feed_rows = feed.select(
-        bucket.alias("bucket"),
+        bucket_start("time").alias("bucket"),
         "user_id",
-        F.lit(1).alias("feed_row"),
-        F.coalesce((F.col("action") == "like").cast("int"), F.lit(0)).alias("like"),
-        F.coalesce((F.col("action") == "view").cast("int"), F.lit(0)).alias("view"),
-        F.lit(0).alias("message"),
+        one.alias("feed_rows"),
+        F.when(F.col("action") == "like", one).otherwise(none).alias("likes"),
+        F.when(F.col("action") == "view", one).otherwise(none).alias("views"),
+        none.alias("messages"),
     )
     message_rows = messages.select(
-        bucket.alias("bucket"),
+        bucket_start("time").alias("bucket"),
         "user_id",
-        F.lit(0).alias("feed_row"),
-        F.lit(0).alias("like"),
-        F.lit(0).alias("view"),
-        F.lit(1).alias("message"),
+        none.alias("feed_rows"),
+        none.alias("likes"),
+        none.alias("views"),
+        one.alias("messages"),
     )
     return feed_rows.unionByName(message_rows)
 
 
-def sum_flags(flags: DataFrame) -> DataFrame:
-    return flags.groupBy("bucket", "user_id").agg(
-        F.sum("feed_row").cast("bigint").alias("feed_rows"),
-        F.sum("like").cast("bigint").alias("likes"),
-        F.sum("view").cast("bigint").alias("views"),
-        F.sum("message").cast("bigint").alias("messages"),
+def sum_by_bucket_and_user(counters: DataFrame) -> DataFrame:
+    """One row per (bucket, user); also merges sums of separate parts of the logs."""
+    return counters.groupBy("bucket", "user_id").agg(
+        *[F.sum(c).alias(c) for c in ("feed_rows", "likes", "views", "messages")]
     )
 
 
@@ -122,7 +122,7 @@ def bucket_user_counters(feed: DataFrame, messages: DataFrame) -> DataFrame:
     bucket are its (bucket, user) rows, the counts are sums over them. Each log
     is scanned once and heavy users collapse in the map-side partial aggregate.
     """
-    return sum_flags(activity_flags(feed, messages, bucket_start("time")))
+    return sum_by_bucket_and_user(activity_rows(feed, messages))
 
 
 def bucket_counters(pairs: DataFrame) -> DataFrame:

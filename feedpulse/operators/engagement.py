@@ -179,14 +179,10 @@ def dimension_summary(feed: DataFrame, messages: DataFrame, as_of: dt.datetime)
     return dimension_summary_of(user_day_activity(feed, messages, as_of))
 
 
-def activity_facts(feed: DataFrame, messages: DataFrame) -> DataFrame:
-    """Both logs reduced to additive facts per day.
-
-    Feed facts are per (user, raw profile) with likes, views and rows; message
-    facts are per (sender, receiver) pair with their message count. The daily
-    summary follows from the facts alone, so they can be kept current
-    incrementally (sums) instead of keeping the raw rows.
-    """
+def activity_rows(feed: DataFrame, messages: DataFrame) -> DataFrame:
+    """Each row of both logs as additive counters of its day, user and profile or receiver."""
+    none = F.lit(0).cast("bigint")
+    one = F.lit(1).cast("bigint")
     feed_rows = feed.select(
         F.to_date("time").alias("event_date"),
         F.lit("feed").alias("kind"),
@@ -195,8 +191,9 @@ def activity_facts(feed: DataFrame, messages: DataFrame) -> DataFrame:
         "age",
         "os",
         F.lit(None).cast("bigint").alias("other_id"),
-        F.coalesce((F.col("action") == "like").cast("int"), F.lit(0)).alias("like"),
-        F.coalesce((F.col("action") == "view").cast("int"), F.lit(0)).alias("view"),
+        F.when(F.col("action") == "like", one).otherwise(none).alias("likes"),
+        F.when(F.col("action") == "view", one).otherwise(none).alias("views"),
+        one.alias("rows"),
     )
     message_rows = messages.select(
         F.to_date("time").alias("event_date"),
@@ -206,20 +203,31 @@ def activity_facts(feed: DataFrame, messages: DataFrame) -> DataFrame:
         F.lit(None).cast("int").alias("age"),
         F.lit(None).cast("string").alias("os"),
         F.col("receiver_id").alias("other_id"),
-        F.lit(0).alias("like"),
-        F.lit(0).alias("view"),
+        none.alias("likes"),
+        none.alias("views"),
+        one.alias("rows"),
     )
-    return (
-        feed_rows.unionByName(message_rows)
-        .groupBy("event_date", "kind", "user_id", "gender", "age", "os", "other_id")
-        .agg(
-            F.sum("like").cast("bigint").alias("likes"),
-            F.sum("view").cast("bigint").alias("views"),
-            F.count(F.lit(1)).alias("rows"),
-        )
+    return feed_rows.unionByName(message_rows)
+
+
+def sum_facts(counters: DataFrame) -> DataFrame:
+    """One row per fact key; also merges facts of separate parts of the logs."""
+    return counters.groupBy("event_date", "kind", "user_id", "gender", "age", "os", "other_id").agg(
+        *[F.sum(c).alias(c) for c in ("likes", "views", "rows")]
     )
 
 
+def activity_facts(feed: DataFrame, messages: DataFrame) -> DataFrame:
+    """Both logs reduced to additive facts per day.
+
+    Feed facts are per (user, raw profile) with likes, views and rows; message
+    facts are per (sender, receiver) pair with their message count. The daily
+    summary follows from the facts alone, so they can be kept current by
+    adding new ones instead of keeping the raw rows.
+    """
+    return sum_facts(activity_rows(feed, messages))
+
+
 def user_day_activity_from_facts(facts: DataFrame) -> DataFrame:
     """The user-day fact of :func:`user_day_activity_by_day`, computed from activity facts."""
     feed = (

@@ -25,23 +25,24 @@ def known_by(points: DataFrame, known_at: dt.datetime | None) -> DataFrame:
     return points if known_at is None else points.where(F.col("reported_at") <= F.lit(known_at))
 
 
-def latest_values(points: DataFrame, known_at: dt.datetime | None = None) -> DataFrame:
-    """One row per point: the value and time of its latest report, and the number of reports.
+def merge_latest(parts: DataFrame) -> DataFrame:
+    """One row per point from rows that each stand for ``reports`` reports.
 
     ``max(struct(reported_at, value))`` picks the latest report in the same
     partial aggregate that counts the reports; a null value stays null.
     """
     return (
-        known_by(points, known_at)
-        .groupBy(*POINT)
-        .agg(
-            F.max(F.struct("reported_at", "value")).alias("_latest"),
-            F.count(F.lit(1)).alias("reports"),
-        )
+        parts.groupBy(*POINT)
+        .agg(F.max(F.struct("reported_at", "value")).alias("_latest"), F.sum("reports").alias("reports"))
         .select(*POINT, F.col("_latest.value").alias("value"), F.col("_latest.reported_at").alias("reported_at"), "reports")
     )
 
 
+def latest_values(points: DataFrame, known_at: dt.datetime | None = None) -> DataFrame:
+    """One row per point: the value and time of its latest report, and the number of reports."""
+    return merge_latest(known_by(points, known_at).withColumn("reports", F.lit(1).cast("bigint")))
+
+
 def with_slot(points: DataFrame) -> DataFrame:
     return points.withColumns(
         {

@@ -26,9 +26,8 @@ def use_utc(spark: SparkSession) -> SparkSession:
 def build_session(master: str | None = "local[*]", app_name: str = "feedpulse", **conf: str) -> SparkSession:
     """A session with the settings the jobs assume.
 
-    UTC calendar fields, adaptive execution (partition coalescing, skew joins),
-    no web UI, and the RocksDB state store so that streaming state lives off
-    the JVM heap and spills to local disk as it grows.
+    UTC calendar fields, adaptive execution (partition coalescing, skew joins)
+    and no web UI.
     """
     builder = SparkSession.builder if master is None else SparkSession.builder.master(master)
     builder = (
@@ -38,10 +37,6 @@ def build_session(master: str | None = "local[*]", app_name: str = "feedpulse",
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.ui.enabled", "false")
-        .config(
-            "spark.sql.streaming.stateStore.providerClass",
-            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-        )
     )
     for key, value in conf.items():
         builder = builder.config(key.replace("__", "."), value)

@@ -4,10 +4,9 @@ feed cleaning and alerts.
 Every query reads the logs as file streams in arrival order and runs with an
 ``availableNow`` trigger, so one call catches up with everything that has
 landed and stops; scheduling the same call again continues from the
-checkpoint. No watermark is set: every row counts however late it arrives, so
-the state of the exact aggregates is kept for all buckets. Writes go through
-``foreachBatch`` and are idempotent, so a restart after a failure neither loses
-nor double-counts rows.
+checkpoint. Every row counts however late it arrives. The queries hold no
+streaming state: what earlier micro-batches contributed lies in stored tables,
+written so that a replayed micro-batch replaces only its own rows.
 
 Each entry point takes ``(spark, tables_dir)``: the logs are read from
 ``<tables_dir>/<name>*.parquet`` and the stored tables and checkpoints live in
@@ -22,9 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedpulse.functions.time import BUCKET_MINUTES
 from feedpulse.operators import anomaly, engagement, quality
-from feedpulse.operators.metric_store import POINT
+from feedpulse.operators.metric_store import latest_values, merge_latest
 from feedpulse.plans.etl import to_table_schema
 from feedpulse.session import run_dir, use_utc
 from feedpulse.sources import schemas, tables
@@ -32,9 +30,8 @@ from feedpulse.streaming.store import (
     batch_values,
     log_stream,
     read_table,
-    remove_own,
     run_until_caught_up,
-    upsert_days,
+    update_days,
 )
 
 
@@ -47,10 +44,9 @@ def _store(spark: SparkSession, store: str | None, job: str) -> str:
     return (store or run_dir(spark, job)).rstrip("/")
 
 
-def _start(stream: DataFrame, handler, checkpoint: str, output_mode: str = "update"):
+def _start(stream: DataFrame, handler, checkpoint: str):
     return (
-        stream.writeStream.outputMode(output_mode)
-        .foreachBatch(handler)
+        stream.writeStream.foreachBatch(handler)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -77,43 +73,16 @@ def metrics_long(metrics: DataFrame) -> DataFrame:
     return anomaly.counters_long(metrics.drop("day"))
 
 
-def _bucket_batch(spark: SparkSession, store: str, after, updates: DataFrame, batch_id: int) -> None:
-    pairs_table = f"{store}/bucket_users"
-    metrics_table = f"{store}/bucket_metrics"
-    updates = updates.withColumn("day", F.to_date("bucket")).cache()
-    try:
-        days = batch_values(updates, "day")
-        if not days:
-            return
-        upsert_days(spark, updates, pairs_table, ["bucket", "user_id"], "day", f"{store}/_staging/pairs_{batch_id}")
-        pairs = spark.read.option("basePath", pairs_table).parquet(pairs_table).where(F.col("day").isin(days))
-        metrics = anomaly.bucket_counters(pairs).withColumn("day", F.to_date("bucket")).select(*BUCKET_METRICS.fieldNames())
-        staging = f"{store}/_staging/metrics_{batch_id}"
-        tables.by_partition(metrics, "day").write.mode("overwrite").partitionBy("day").parquet(staging)
-        tables.replace_days(spark.read.parquet(staging).select(*BUCKET_METRICS.fieldNames()), metrics_table, "day")
-        remove_own(spark, staging)
-    finally:
-        updates.unpersist()
-    if after is not None:
-        after(batch_id)
-
+def _bucket_metrics_of(facts: DataFrame) -> DataFrame:
+    users = anomaly.sum_by_bucket_and_user(facts)
+    return anomaly.bucket_counters(users).withColumn("day", F.to_date("bucket")).select(*BUCKET_METRICS.fieldNames())
 
-def bucket_user_stream(feed: DataFrame, messages: DataFrame, late_tolerance: str | None = None) -> DataFrame:
-    """Cumulative (bucket, user) counters of the event streams.
 
-    Without ``late_tolerance`` every bucket stays in the state, so any late row
-    counts. With it (e.g. ``"3 days"``) the counters are keyed by an event-time
-    window under a watermark: Spark evicts buckets older than the tolerance and
-    drops rows that arrive later than that, which bounds the state.
-    """
-    if late_tolerance is None:
-        return anomaly.bucket_user_counters(feed, messages)
-    feed = feed.withWatermark("time", late_tolerance)
-    messages = messages.withWatermark("time", late_tolerance)
-    window = F.window("time", f"{BUCKET_MINUTES} minutes")
-    return anomaly.sum_flags(anomaly.activity_flags(feed, messages, window)).withColumn(
-        "bucket", F.col("bucket.start")
-    )
+def _bucket_batch(store: str, after, rows: DataFrame, batch_id: int) -> None:
+    facts = anomaly.sum_by_bucket_and_user(rows).withColumn("day", F.to_date("bucket"))
+    changed = update_days(facts, f"{store}/bucket_users", f"{store}/bucket_metrics", "day", _bucket_metrics_of, batch_id)
+    if changed and after is not None:
+        after(batch_id)
 
 
 def run_bucket_metrics(
@@ -123,19 +92,16 @@ def run_bucket_metrics(
     store: str,
     after=None,
     max_files_per_trigger: int | None = None,
-    late_tolerance: str | None = None,
 ) -> DataFrame:
     """Catch the bucket counters up with the landed events; returns the five metrics in long form."""
     feed = log_stream(spark, feed_files, schemas.FEED_ACTIONS, max_files_per_trigger)
     messages = log_stream(spark, message_files, schemas.MESSAGE_ACTIONS, max_files_per_trigger)
-    handler = functools.partial(_bucket_batch, spark, store, after)
-    counters = bucket_user_stream(feed, messages, late_tolerance)
-    query = _start(counters, handler, f"{store}/_checkpoints/bucket_users")
-    run_until_caught_up(query)
+    handler = functools.partial(_bucket_batch, store, after)
+    run_until_caught_up(_start(anomaly.activity_rows(feed, messages), handler, f"{store}/_checkpoints/bucket_users"))
     return metrics_long(read_table(spark, f"{store}/bucket_metrics", BUCKET_METRICS))
 
 
-def streaming_bucket_metrics(spark, tables_dir, store=None, max_files_per_trigger=None, late_tolerance=None):
+def streaming_bucket_metrics(spark, tables_dir, store=None, max_files_per_trigger=None):
     """Keep the five quarter-hour metrics current from the event streams; returns them in long form."""
     store = _store(spark, store, "streaming_bucket_metrics")
     return run_bucket_metrics(
@@ -144,7 +110,6 @@ def streaming_bucket_metrics(spark, tables_dir, store=None, max_files_per_trigge
         _files(tables_dir, "message_actions"),
         store,
         max_files_per_trigger=max_files_per_trigger,
-        late_tolerance=late_tolerance,
     )
 
 
@@ -152,7 +117,10 @@ def streaming_bucket_metrics(spark, tables_dir, store=None, max_files_per_trigge
 
 
 def _rescore(spark: SparkSession, store: str, detector: anomaly.Detector, batch_id: int) -> None:
-    """Re-judge the stored buckets and store first-time flags in the outbox, once per name, bucket and severity."""
+    """Re-judge the stored buckets and store first-time flags in the outbox, once per name, bucket and severity.
+
+    A message about the newest bucket has ``still_filling`` set: its verdict may change as the bucket's other rows arrive.
+    """
     points = metrics_long(read_table(spark, f"{store}/bucket_metrics", BUCKET_METRICS))
     verdicts = anomaly.backtest_of(points, anomaly.SERIES, "date", "metric", detector).select(
         "name", "date", "metric", "q1", "q3", "median", "med_diff", "severity"
@@ -160,6 +128,7 @@ def _rescore(spark: SparkSession, store: str, detector: anomaly.Detector, batch_
     verdicts.write.mode("overwrite").parquet(f"{store}/verdicts")
     stored = spark.read.parquet(f"{store}/verdicts")
     outbox = f"{store}/outbox"
+    newest = stored.agg(F.max("date")).first()[0]
     flagged = stored.where(F.col("severity").isNotNull())
     if tables.exists(spark, outbox):
         # The schema is given: until something is flagged, the outbox holds no file to take it from.
@@ -184,6 +153,7 @@ def _rescore(spark: SparkSession, store: str, detector: anomaly.Detector, batch_
             F.lit(" UTC, value "),
             F.coalesce(F.format_number("metric", 2), F.lit("n/a")),
         ).alias("text"),
+        (F.col("date") == F.lit(newest)).alias("still_filling"),
         F.lit(batch_id).cast("long").alias("batch"),
     )
     messages.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(outbox)
@@ -207,90 +177,58 @@ def streaming_alerts(spark, tables_dir, store=None, max_files_per_trigger=None,
 
 # Daily active users ---------------------------------------------------------------------
 
-DAILY_USERS = T.StructType(
-    [
-        T.StructField("month", T.DateType()),
-        T.StructField("date", T.DateType()),
-        T.StructField("dau", T.LongType()),
-    ]
-)
-
+DAILY_USERS = T.StructType([T.StructField("date", T.DateType()), T.StructField("dau", T.LongType())])
 
-def _daily_users_batch(spark: SparkSession, store: str, updates: DataFrame, batch_id: int) -> None:
-    rows = updates.select(F.trunc("date", "month").alias("month"), "date", F.col("count").cast("bigint").alias("dau"))
-    upsert_days(spark, rows, f"{store}/daily_active_users", ["date"], "month", f"{store}/_staging/dau_{batch_id}")
 
+def _daily_users_of(users: DataFrame) -> DataFrame:
+    return users.distinct().groupBy("date").agg(F.count(F.lit(1)).alias("dau"))
 
-def daily_user_stream(feed: DataFrame, messages: DataFrame, late_tolerance: str | None = None) -> DataFrame:
-    """Cumulative distinct active users per UTC day of the event streams.
 
-    Without ``late_tolerance`` every (day, user) pair stays in the state, so any
-    late row counts. With it, pairs are keyed by a one-day event-time window
-    under a watermark: days older than the tolerance leave the state and rows
-    arriving later than that are dropped.
-    """
-    if late_tolerance is None:
-        users = feed.select(F.to_date("time").alias("date"), "user_id").unionByName(
-            messages.select(F.to_date("time").alias("date"), "user_id")
-        )
-        return users.dropDuplicates(["date", "user_id"]).groupBy("date").count()
-    day = F.window("time", "1 day")
-    users = (
-        feed.withWatermark("time", late_tolerance)
-        .select(day.alias("day"), "user_id")
-        .unionByName(messages.withWatermark("time", late_tolerance).select(day.alias("day"), "user_id"))
-    )
-    return (
-        users.dropDuplicates(["day", "user_id"])
-        .groupBy("day")
-        .count()
-        .select(F.to_date(F.col("day.start")).alias("date"), "count")
+def _daily_users_batch(store: str, rows: DataFrame, batch_id: int) -> None:
+    update_days(
+        rows.distinct(), f"{store}/user_days", f"{store}/daily_active_users", "date", _daily_users_of, batch_id
     )
 
 
-def streaming_daily_active_users(spark, tables_dir, store=None, max_files_per_trigger=None, late_tolerance=None):
+def streaming_daily_active_users(spark, tables_dir, store=None, max_files_per_trigger=None):
     """Keep daily distinct app users current from the event streams."""
     store = _store(spark, store, "streaming_daily_active_users")
     feed = log_stream(spark, _files(tables_dir, "feed_actions"), schemas.FEED_ACTIONS, max_files_per_trigger)
     messages = log_stream(spark, _files(tables_dir, "message_actions"), schemas.MESSAGE_ACTIONS, max_files_per_trigger)
-    daily = daily_user_stream(feed, messages, late_tolerance)
-    handler = functools.partial(_daily_users_batch, spark, store)
-    run_until_caught_up(_start(daily, handler, f"{store}/_checkpoints/daily_active_users"))
-    return read_table(spark, f"{store}/daily_active_users", DAILY_USERS).select("date", "dau")
+    user_day = [F.to_date("time").alias("date"), "user_id"]
+    users = feed.select(*user_day).unionByName(messages.select(*user_day))
+    handler = functools.partial(_daily_users_batch, store)
+    run_until_caught_up(_start(users, handler, f"{store}/_checkpoints/daily_active_users"))
+    return read_table(spark, f"{store}/daily_active_users", DAILY_USERS)
 
 
 # Engagement table -----------------------------------------------------------------------
 
-def _engagement_batch(spark: SparkSession, store: str, updates: DataFrame, batch_id: int) -> None:
-    """Upsert the changed facts, then recompute and replace every day they touch."""
-    facts_table = f"{store}/engagement_facts"
-    keys = ["event_date", "kind", "user_id", "gender", "age", "os", "other_id"]
-    updates = updates.cache()
-    try:
-        days = batch_values(updates, "event_date")
-        if not days:
-            return
-        upsert_days(spark, updates, facts_table, keys, "event_date", f"{store}/_staging/facts_{batch_id}")
-    finally:
-        updates.unpersist()
-    facts = spark.read.option("basePath", facts_table).parquet(facts_table).where(F.col("event_date").isin(days))
-    summary = to_table_schema(engagement.dimension_summary_of(engagement.user_day_activity_from_facts(facts)))
-    tables.replace_days(summary, f"{store}/engagement_daily")
+
+def _engagement_of(facts: DataFrame) -> DataFrame:
+    user_days = engagement.user_day_activity_from_facts(engagement.sum_facts(facts))
+    return to_table_schema(engagement.dimension_summary_of(user_days))
+
+
+def _engagement_batch(store: str, rows: DataFrame, batch_id: int) -> None:
+    facts = engagement.sum_facts(rows)
+    update_days(
+        facts, f"{store}/engagement_facts", f"{store}/engagement_daily", "event_date", _engagement_of, batch_id
+    )
 
 
 def streaming_engagement_summary(spark, tables_dir, store=None, max_files_per_trigger=None):
     """Keep the engagement table by os, gender and age current, replacing each day that changes.
 
-    The state holds additive facts per (day, user, profile) and per (day,
-    sender, receiver) pair, not raw rows; a micro-batch recomputes its days
-    from the stored facts of those days only.
+    Stored are additive facts per (day, user, profile) and per (day, sender,
+    receiver) pair, not raw rows; a micro-batch recomputes its days from the
+    facts of those days only.
     """
     store = _store(spark, store, "streaming_engagement_summary")
     feed = log_stream(spark, _files(tables_dir, "feed_actions"), schemas.FEED_ACTIONS, max_files_per_trigger)
     messages = log_stream(spark, _files(tables_dir, "message_actions"), schemas.MESSAGE_ACTIONS, max_files_per_trigger)
-    handler = functools.partial(_engagement_batch, spark, store)
-    facts = engagement.activity_facts(feed, messages)
-    run_until_caught_up(_start(facts, handler, f"{store}/_checkpoints/engagement"))
+    handler = functools.partial(_engagement_batch, store)
+    run_until_caught_up(_start(engagement.activity_rows(feed, messages), handler, f"{store}/_checkpoints/engagement"))
     return read_table(spark, f"{store}/engagement_daily", schemas.ENGAGEMENT_DAILY)
 
 
@@ -309,26 +247,27 @@ LATEST_POINTS = T.StructType(
 )
 
 
-def _latest_batch(spark: SparkSession, store: str, updates: DataFrame, batch_id: int) -> None:
-    rows = updates.select(
-        *POINT,
-        F.col("_latest.value").alias("value"),
-        F.col("_latest.reported_at").alias("reported_at"),
-        F.col("reports").cast("bigint").alias("reports"),
-        F.to_date("bucket_start").alias("bucket_date"),
+def _with_date(points: DataFrame) -> DataFrame:
+    return points.withColumn("bucket_date", F.to_date("bucket_start"))
+
+
+def _latest_batch(store: str, rows: DataFrame, batch_id: int) -> None:
+    update_days(
+        _with_date(latest_values(rows)),
+        f"{store}/metric_point_reports",
+        f"{store}/metric_points_latest",
+        "bucket_date",
+        lambda facts: _with_date(merge_latest(facts)),
+        batch_id,
     )
-    upsert_days(spark, rows, f"{store}/metric_points_latest", POINT, "bucket_date", f"{store}/_staging/latest_{batch_id}")
 
 
 def streaming_metric_points_latest(spark, tables_dir, store=None, max_files_per_trigger=None):
     """Upsert reports into a table of each point's current value; an older report never wins."""
     store = _store(spark, store, "streaming_metric_points_latest")
     points = log_stream(spark, _files(tables_dir, "metric_points"), schemas.METRIC_POINTS, max_files_per_trigger)
-    latest = points.groupBy(*POINT).agg(
-        F.max(F.struct("reported_at", "value")).alias("_latest"), F.count(F.lit(1)).alias("reports")
-    )
-    handler = functools.partial(_latest_batch, spark, store)
-    run_until_caught_up(_start(latest, handler, f"{store}/_checkpoints/metric_points_latest"))
+    handler = functools.partial(_latest_batch, store)
+    run_until_caught_up(_start(points, handler, f"{store}/_checkpoints/metric_points_latest"))
     return read_table(spark, f"{store}/metric_points_latest", LATEST_POINTS).drop("bucket_date")
 
 
@@ -375,7 +314,7 @@ def streaming_clean_feed_actions(spark, tables_dir, store=None, max_files_per_tr
     store = _store(spark, store, "streaming_clean_feed_actions")
     feed = log_stream(spark, _files(tables_dir, "feed_actions"), schemas.FEED_ACTIONS, max_files_per_trigger)
     handler = functools.partial(_clean_batch, spark, store)
-    run_until_caught_up(_start(feed, handler, f"{store}/_checkpoints/clean_feed_actions", output_mode="append"))
+    run_until_caught_up(_start(feed, handler, f"{store}/_checkpoints/clean_feed_actions"))
     clean_table = f"{store}/clean_feed_actions"
     if not tables.exists(spark, clean_table):
         return tables.empty_frame(spark, schemas.FEED_ACTIONS)

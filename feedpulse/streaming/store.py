@@ -1,15 +1,15 @@
-"""Stream sources and idempotent writes of micro-batches into day-partitioned tables.
+"""Stream sources, and day-partitioned tables kept current from micro-batches.
 
-Stateful queries here emit cumulative values (update mode), so writing a
-micro-batch twice after a restart stores the same rows. Upserts touch only the
-day partitions present in the micro-batch: existing rows of those days are
-merged with the updates through a staging folder, then the days are replaced
-with a dynamic partition overwrite.
+A micro-batch is reduced to additive facts, stored in partitions of its own:
+(day, batch). Results are recomputed from the stored facts of the days that the
+batch touched. A batch replayed after a stop rewrites only its own facts and the
+results that follow from them, so no other batch's rows are ever at risk, no
+streaming state is held, and a row counts however late it arrives.
 """
 
 from __future__ import annotations
 
-import functools
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,43 +40,31 @@ def batch_values(df: DataFrame, column: str) -> list:
     return [r[0] for r in df.select(column).distinct().collect()]
 
 
-def remove_own(spark: SparkSession, path: str) -> None:
-    """Delete a staging folder this process created in the same run."""
-    fs, p = tables._fs(spark, path)
-    if fs.exists(p):
-        fs.delete(p, True)
+def update_days(
+    facts: DataFrame,
+    facts_table: str,
+    result_table: str,
+    day: str,
+    summarise: Callable[[DataFrame], DataFrame],
+    batch_id: int,
+) -> bool:
+    """Store a micro-batch's ``facts`` and replace the results of the days they touch.
 
-
-def upsert_days(
-    spark: SparkSession,
-    updates: DataFrame,
-    table: str,
-    keys: list[str],
-    day_col: str,
-    staging: str,
-) -> None:
-    """Insert or replace ``updates`` by ``keys`` in a table partitioned by ``day_col``.
-
-    Keys compare null-safely, so a null key value is a value of its own.
+    ``summarise`` turns the facts of whole days, from all batches, into result
+    rows. Returns whether the batch held any facts.
     """
-    days = batch_values(updates, day_col)
-    if not days:
-        return
-    if not tables.exists(spark, table):
-        tables.replace_days(updates, table, day_col)
-        return
-    current = (
-        spark.read.schema(updates.schema)
-        .option("basePath", table)
-        .parquet(table)
-        .where(F.col(day_col).isin(days))
+    facts = facts.withColumn("batch", F.lit(batch_id).cast("long"))
+    (
+        tables.by_partition(facts, day).write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(day, "batch")
+        .parquet(facts_table)
     )
-    replaced = updates.select(*keys)
-    same_key = functools.reduce(lambda a, b: a & b, [current[k].eqNullSafe(replaced[k]) for k in keys])
-    merged = current.join(replaced, same_key, "left_anti").unionByName(updates)
-    tables.by_partition(merged, day_col).write.mode("overwrite").partitionBy(day_col).parquet(staging)
-    tables.replace_days(spark.read.schema(updates.schema).parquet(staging).select(*updates.columns), table, day_col)
-    remove_own(spark, staging)
+    stored = read_table(facts.sparkSession, facts_table, facts.schema)
+    days = batch_values(stored.where(F.col("batch") == batch_id), day)
+    if days:
+        tables.replace_days(summarise(stored.where(F.col(day).isin(days)).drop("batch")), result_table, day)
+    return bool(days)
 
 
 def read_table(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:

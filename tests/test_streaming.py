@@ -8,6 +8,7 @@ lands and the job resumes from its checkpoint.
 from __future__ import annotations
 
 import os
+import shutil
 
 import pyarrow.parquet as pq
 import pytest
@@ -88,23 +89,31 @@ def test_alert_stream_sends_each_flag_once(spark, odd, tmp_path):
     assert flagged.join(outbox, ["name", "date", "severity"], "left_anti").count() == 0
 
 
-def test_bounded_lateness_keeps_on_time_rows_exact(spark, odd, tmp_path):
-    """With a tolerance longer than any lateness in the logs, the bounded state gives the exact result."""
-    result = jobs.streaming_bucket_metrics(spark, odd, store=str(tmp_path / "store"), late_tolerance="400 days")
-    assert_same(result, sql.render("bucket_metrics_all", **WHOLE), odd)
+RESULT_TABLES = {
+    "streaming_bucket_metrics": "bucket_metrics",
+    "streaming_daily_active_users": "daily_active_users",
+    "streaming_engagement_summary": "engagement_daily",
+    "streaming_metric_points_latest": "metric_points_latest",
+    "streaming_alerts": "bucket_metrics",
+}
 
 
-def test_bounded_lateness_drops_rows_behind_the_watermark(spark, odd, tmp_path):
+@pytest.mark.parametrize("job,sql_name", [c for c in CASES if c[0] in RESULT_TABLES], ids=list(RESULT_TABLES))
+def test_replay_after_a_stop_between_delete_and_write(spark, odd, tmp_path, job, sql_name):
+    """The last micro-batch is replayed after a day of results, which also holds earlier batches' rows, was lost."""
     landing = str(tmp_path / "landing")
-    land(odd, landing, parts=4, upto=4)
-    result = jobs.streaming_bucket_metrics(
-        spark, landing, store=str(tmp_path / "store"), max_files_per_trigger=1, late_tolerance="1 minute"
-    )
-    counted = sum(r[0] for r in result.where("name = 'messages count'").select("metric").collect())
-    assert 0 < counted < spark.read.parquet(f"{odd}/message_actions.parquet").count()
-
-
-def test_daily_users_with_bounded_lateness_keeps_on_time_rows_exact(spark, odd, tmp_path):
-    """A tolerance longer than the logs' span keeps every row, so the result is exact."""
-    result = jobs.streaming_daily_active_users(spark, odd, store=str(tmp_path / "store"), late_tolerance="400 days")
-    assert_same(result, sql.render("daily_active_users_all_days", **WHOLE), odd)
+    store = tmp_path / "store"
+    land(odd, landing, parts=2, upto=2)
+    getattr(jobs, job)(spark, landing, store=str(store), max_files_per_trigger=1)
+    commits = next((store / "_checkpoints").glob("*/commits"))
+    last = max(int(p.name) for p in commits.iterdir() if p.name.isdigit())
+    assert last > 0
+    (commits / str(last)).unlink()
+    (commits / f".{last}.crc").unlink(missing_ok=True)
+    facts = next(p for p in store.glob("*/*/batch=*") if p.name == f"batch={last}")
+    lost_day = store / RESULT_TABLES[job] / facts.parent.name
+    assert lost_day.exists()
+    shutil.rmtree(lost_day)
+    shutil.rmtree(facts)
+    result = getattr(jobs, job)(spark, landing, store=str(store), max_files_per_trigger=1)
+    assert_same(result, sql.render(sql_name, **WHOLE), odd)
