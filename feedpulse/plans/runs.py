@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedpulse.functions.time import as_day, as_instant
-from feedpulse.operators import anomaly, audience, engagement, estimates, metric_store, quality, reports
-from feedpulse.plans import etl, first_seen, jobs
+from feedpulse.operators import anomaly, audience, engagement, estimates, journeys, metric_store, quality, reports
+from feedpulse.plans import etl, first_seen, jobs, user_days
 from feedpulse.session import run_dir, use_utc
 from feedpulse.sources import logs, tables
 
@@ -405,3 +405,27 @@ def messenger_reach_daily(spark, tables_dir):
 def retention_by_cohort(spark, tables_dir):
     """Share of each first-seen week and source cohort active 1, 7, 14 and 28 days after first seen."""
     return audience.retention_by_cohort(*_logs(spark, tables_dir))
+
+
+def load_user_days(spark, tables_dir, first_day=None, last_day=None, target=None):
+    """Store who was active per day and source (in a new table by default), replacing the given days; returns the table."""
+    feed, messages = _logs(spark, tables_dir)
+    target = target or f"{run_dir(spark, 'user_days')}/user_days"
+    first_day = None if first_day is None else as_day(first_day)
+    last_day = None if last_day is None else as_day(last_day)
+    return user_days.load_user_days(spark, feed, messages, target, first_day, last_day)
+
+
+def user_sessions(spark, tables_dir, gap_minutes=30):
+    """Each user's sessions over both logs, with their views, likes and messages."""
+    return journeys.user_sessions(*_logs(spark, tables_dir), int(gap_minutes))
+
+
+def audience_flow(spark, tables_dir):
+    """Per week, the feed users who are new, stayed, came back or were lost."""
+    return journeys.audience_flow(_feed(spark, tables_dir))
+
+
+def activation_funnel(spark, tables_dir):
+    """Per first-seen week and source, how many new users view, like and message in their first seven days."""
+    return journeys.activation_funnel(*_logs(spark, tables_dir))
