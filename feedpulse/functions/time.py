@@ -72,6 +72,19 @@ def bucket_of(value: dt.datetime, minutes: int = BUCKET_MINUTES) -> dt.datetime:
     return base
 
 
+def may_be_in_weekly_slot(col: str, bucket: dt.datetime, weeks: int = 53) -> Column:
+    """Whether ``col`` lies in ``bucket`` or the same quarter-hour of an earlier week.
+
+    Ranges of plain times let the scan skip files and row groups. Times more than
+    ``weeks`` weeks back all pass, so a test of the weekday and time of day must follow.
+    """
+    starts = [bucket - dt.timedelta(weeks=n) for n in range(weeks)]
+    passes = F.col(col) < ts(starts[-1])
+    for start in starts:
+        passes = passes | in_range(col, start, start + dt.timedelta(minutes=BUCKET_MINUTES))
+    return passes
+
+
 def iso_weekday(col: str | Column) -> Column:
     """1 for Monday to 7 for Sunday."""
     return F.weekday(col) + 1

@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedpulse.functions.numeric import ratio
-from feedpulse.functions.time import SLOT, bucket_of, bucket_start, iso_weekday, slot_columns
+from feedpulse.functions.time import SLOT, bucket_of, bucket_start, iso_weekday, may_be_in_weekly_slot, slot_columns
 
 METRIC_NAMES = ("dau", "likes count", "views count", "ctr", "messages count")
 SERIES = ["name", *SLOT]
@@ -180,10 +180,11 @@ def in_slot(slot: dict[str, int]) -> Column:
 def seasonal_series(feed: DataFrame, messages: DataFrame, as_of: dt.datetime) -> DataFrame:
     """The points of as_of's weekday and quarter-hour, one per week and name.
 
-    The slot filter sits on the grouping key, so Catalyst evaluates it before
-    the aggregates and only one slot's events are shuffled.
+    The slot's weekly times are pushed into the scans, and only one slot's
+    events are shuffled.
     """
-    return bucket_metrics_all(feed, messages, as_of).where(in_slot(slot_of(as_of)))
+    slot_times = may_be_in_weekly_slot("time", bucket_of(as_of))
+    return bucket_metrics_all(feed.where(slot_times), messages.where(slot_times), as_of).where(in_slot(slot_of(as_of)))
 
 
 def fences(q1: Column, q3: Column, detector: Detector = DEFAULT) -> list[Column]:

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedpulse.functions.time import BUCKET_MINUTES, bucket_of, iso_weekday
+from feedpulse.functions.time import BUCKET_MINUTES, bucket_of, iso_weekday, may_be_in_weekly_slot
 from feedpulse.operators.anomaly import DEFAULT, Detector, backtest_of, fences, iqr_fences_of
 
 POINT = ["shard", "name", "bucket_start"]
@@ -80,7 +80,7 @@ def metric_points_alerts(points: DataFrame, as_of: dt.datetime, detector: Detect
     Only the slot of that quarter-hour is read past the latest-value aggregate.
     """
     b = closed_bucket(as_of)
-    current = latest_values(points, as_of)
+    current = latest_values(points.where(may_be_in_weekly_slot("bucket_start", b)), as_of)
     slot_points = current.where(
         (iso_weekday("bucket_start") == F.lit(b.isoweekday()))
         & (F.hour("bucket_start") == F.lit(b.hour))

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 
+from feedpulse.functions.time import may_be_in_weekly_slot
 from feedpulse.plans import runs
 
 BATCH_QUERIES = [
@@ -54,6 +57,22 @@ def test_alert_slot_filter_runs_below_the_aggregate(spark, sf01):
     assert "weekday" in optimized[first_aggregate:]
 
 
+def test_weekly_slot_times_are_pushed_into_the_scans(spark, sf01):
+    plan = plan_of(runs.seasonal_series(spark, sf01))
+    assert plan.count("PushedFilters: [") == 2
+    for scan in plan.split("PushedFilters: [")[1:]:
+        assert "Or(" in scan[:200]
+
+
+def test_weekly_slot_times_keep_old_rows(spark):
+    """Rows older than the listed weeks pass on to the test of their weekday and time of day."""
+    bucket = dt.datetime(2026, 5, 25, 10, tzinfo=dt.timezone.utc)
+    minutes = [0, 14, 15, -1, -7 * 24 * 60, -7 * 24 * 60 + 15, -20 * 7 * 24 * 60]
+    rows = spark.createDataFrame([(bucket + dt.timedelta(minutes=m), m) for m in minutes], "time timestamp, m int")
+    kept = [r.m for r in rows.where(may_be_in_weekly_slot("time", bucket, weeks=10)).collect()]
+    assert kept == [0, 14, -7 * 24 * 60, -20 * 7 * 24 * 60]
+
+
 @pytest.mark.parametrize("name", BATCH_QUERIES)
 def test_no_python_or_cartesian_steps(spark, sf01, name):
     plan = plan_of(getattr(runs, name)(spark, sf01))
