@@ -118,7 +118,9 @@ def _key_rows(common: np.ndarray, counts: np.ndarray, group_rows: int):
                 times = np.where(common[at] == shingles, counts[at], 0) if len(common) else np.zeros(len(shingles), np.int64)
                 first = np.lexsort((shingles, times))[: len(shingles) * (100 - PERCENT) // 100 + 1]
                 keys.append(shingles[first])
-                parts.append((own % (times[first] // group_rows + 1)).astype(np.int32))
+                # Part 0 is a whole key; the parts of a split one count from 1.
+                splits = times[first] // group_rows
+                parts.append(np.where(splits > 0, own % (splits + 1) + 1, 0).astype(np.int32))
                 classes.append(np.full(len(first), own, np.int64))
             if keys:
                 yield pa.RecordBatch.from_arrays(

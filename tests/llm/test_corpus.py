@@ -104,6 +104,16 @@ def test_near_duplicates_match_all_pairs(docs, texts, group_rows):
     assert found["component_id"].tolist() == root and found["n_shingles"].tolist() == [len(s) for s in sets]
 
 
+def test_near_copy_of_a_text_with_many_copies_is_linked(spark):
+    rng = random.Random(6)
+    groups = [[str(rng.random()) for _ in range(60)] for _ in range(8)]
+    rows = [(100 * g + k, " ".join(words if k else [*words, "end"])) for g, words in enumerate(groups) for k in range(21)]
+    # One task sees all copies, so the keys that a group shares are split in two parts.
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    found = jaccard.near_duplicates(docs, group_rows=15).select("doc_id", "component_id").collect()
+    assert {r.doc_id: r.component_id for r in found} == {k: k // 100 * 100 for k, _ in rows}
+
+
 def test_one_row_of_each_component_stays(odd_docs, docs):
     kept = jaccard.drop_near_duplicates(odd_docs)
     components = jaccard.near_duplicates(docs).where("n_shingles > 0").select("component_id").distinct()
