@@ -271,8 +271,10 @@ def near_duplicates(
     """The component of near-duplicate documents that each document belongs to.
 
     Returns the key, ``n_shingles`` (set size), ``component_id`` (the smallest
-    key that links reach, the document's own included), and ``text_code`` (a
-    hash of the text). Documents with fewer than five words have one shingle of
+    key that links reach, the document's own included), ``text_code`` (a hash of
+    the text) and ``root`` (a code of the component itself, which tells apart those
+    without any key or with the same smallest one; null for texts without words).
+    Documents with fewer than five words have one shingle of
     all their words. Null and blank texts have none and are linked with nothing.
     Repeated rows are copies like any others. A null key never names a
     component that holds another key.
@@ -298,10 +300,10 @@ def near_duplicates(
         "class", "key", F.coalesce("root", "class").alias("root")
     )
     named = placed.groupBy("root").agg(F.min("key").alias("component_id"))
-    names = stored(placed.join(named, "root").select("class", "component_id"), "jaccard")
+    names = stored(placed.join(named, "root").select("class", "component_id", "root"), "jaccard")
     return rows.join(names, "class", "left").select(
         F.col("key").alias(key), "n_shingles",
-        F.when(F.col("class").isNull(), F.col("key")).otherwise(F.col("component_id")).alias("component_id"), "text_code",
+        F.when(F.col("class").isNull(), F.col("key")).otherwise(F.col("component_id")).alias("component_id"), "text_code", "root",
     )
 
 
@@ -311,13 +313,13 @@ def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text
     Documents without words are linked with nothing and all stay. Of rows that
     agree in key and text, one stays.
     """
-    found = near_duplicates(docs, key, text).select(F.col(key).cast("long").alias("of"), "n_shingles", "component_id", "text_code")
+    found = near_duplicates(docs, key, text).select(F.col(key).cast("long").alias("of"), "n_shingles", "root", "text_code")
     identities = stored(
-        found.where("n_shingles > 0").groupBy("of", "text_code", "component_id").agg(F.count("*").alias("n")), "jaccard"
+        found.where("n_shingles > 0").groupBy("of", "text_code", "root").agg(F.count("*").alias("n")), "jaccard"
     )
-    # A component without any key, and texts that share the smallest one, are told apart by the text's code.
-    best = identities.groupBy("component_id").agg(F.min(F.struct(F.col("of").isNull(), "of", "text_code")).alias("best"))
-    gone = identities.join(best, identities["component_id"].eqNullSafe(best["component_id"])).where(
+    # Texts of one component that share the smallest key, or have none, are told apart by the text's code.
+    best = identities.groupBy("root").agg(F.min(F.struct(F.col("of").isNull(), "of", "text_code")).alias("best"))
+    gone = identities.join(best, "root").where(
         ~(F.col("of").eqNullSafe(F.col("best.of")) & (F.col("text_code") == F.col("best.text_code")))
     ).select("of", "text_code")
     repeated = identities.where("n > 1").select("of", "text_code").join(

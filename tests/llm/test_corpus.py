@@ -122,6 +122,14 @@ def test_one_row_of_each_component_stays(odd_docs, docs):
     assert worded.select("doc_id").exceptAll(components).isEmpty()
 
 
+def test_unrelated_texts_under_null_and_repeated_keys_stay(spark):
+    texts = [" ".join(f"{name}{k}" for k in range(40)) for name in "abcdefg"]
+    rows = [(None, texts[0]), (None, texts[1]), (None, texts[2]), (3, texts[3]), (3, texts[4]), (3, texts[5]), (8, texts[6])]
+    copies = [(None, texts[0]), (None, texts[1] + " end"), (3, texts[3]), (3, texts[4] + " end"), (9, texts[5])]
+    kept = jaccard.drop_near_duplicates(spark.createDataFrame(rows + copies, "doc_id long, text string")).collect()
+    assert sorted((r.text.removesuffix(" end"), r.doc_id) for r in kept) == sorted((text, key) for key, text in rows)
+
+
 def test_pieces_hold_each_token_once(odd_docs, docs, texts):
     coder = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     pieces = packing.pack_documents(docs, shard_bytes=30_000).toPandas()
