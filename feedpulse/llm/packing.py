@@ -78,13 +78,19 @@ class Index:
         self.weights = idf[terms] * times * (_K1 + 1) / (times + (_K1 * (1 - _B + _B * sizes / sizes.mean()))[self.docs])
         self.order = np.argsort(self.docs.astype(np.uint16 if n <= 1 << 16 else np.int64), kind="stable")
         self.terms, self.doc_ends = terms[self.order], np.concatenate([[0], np.cumsum(np.bincount(self.docs, minlength=n))])
+        self.left = spread
+
+    def take(self, doc: int) -> None:
+        """Count a document that is no longer free out of its terms."""
+        self.left[self.terms[self.doc_ends[doc] : self.doc_ends[doc + 1]]] -= 1
 
     def near(self, seed: int, free: np.ndarray, most: int) -> np.ndarray:
-        """Free documents that share the seed's weightiest terms, the best first."""
+        """Free documents that share the seed's weightiest terms, the best first; terms that none of them holds do not count."""
         own = slice(self.doc_ends[seed], self.doc_ends[seed + 1])
-        weights = self.weights[self.order[own]]
+        held = self.left[self.terms[own]] > 0
+        terms, weights = self.terms[own][held], self.weights[self.order[own]][held]
         scores = np.zeros(len(free))
-        for term in self.terms[own][np.argpartition(-weights, min(QUERY_TERMS, len(weights)) - 1)[:QUERY_TERMS]]:
+        for term in terms[np.argsort(-weights, kind="stable")[:QUERY_TERMS]]:
             with_it = slice(self.ends[term], self.ends[term + 1])
             scores[self.docs[with_it]] += self.weights[with_it]
         scores *= free
@@ -111,6 +117,7 @@ def pack(docs: list[np.ndarray], window: int = WINDOW) -> Iterator[tuple[int, in
                 return
             chosen = unseen
         free[chosen] = False
+        index.take(chosen)
         if seed is None or offset == 0:
             seed, near = chosen, []
         start = 0

@@ -141,6 +141,11 @@ def test_pieces_hold_each_token_once(odd_docs, docs, texts):
     assert packing.pack_documents(odd_docs).where("start = 0").count() == odd_docs.count()
 
 
+def test_seed_with_many_terms_of_its_own_still_finds_its_neighbour():
+    docs = [np.array(ids, "<u4") for ids in ([*range(10, 40), 5, 6, 7, 1], [50, 51, 52, 1], [5, 6, 7, 1])]
+    assert [piece[0] for piece in packing.pack(docs)] == [0, 2, 1]
+
+
 def test_encoder_agrees_on_odd_white_space_and_special_names():
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     coder = Tokenizer.from_file(path)
