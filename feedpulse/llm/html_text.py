@@ -32,6 +32,8 @@ _NAMES = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'
 _WORD = re.compile(r"[a-z]+")
 #: Elements whose content is never text of the page.
 UNREAD = frozenset("script style template noscript iframe object svg math title textarea select canvas audio video".split())
+#: Those of them that have no content if their tag ends in ``/>``.
+CLOSABLE = frozenset(("svg", "math"))
 #: Elements that stay within a line of text.
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big br button cite code data del dfn em font i img input ins kbd label mark meter q s samp small "
@@ -87,6 +89,8 @@ def blocks(page: str) -> list[Block]:
         if not mark[2]:
             continue
         tag = mark[2].lower()
+        if tag in CLOSABLE and mark[0].endswith("/>"):
+            continue
         if tag in UNREAD and not mark[1]:
             end = re.compile(rf"</{re.escape(tag)}(?=[\s/>])[^>]*>?", re.IGNORECASE).search(page, at)
             at = end.end() if end else len(page)

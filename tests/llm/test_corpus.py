@@ -231,6 +231,11 @@ def test_page_text_leaves_the_rest_of_the_page_out(spark):
     assert found == {1: "Head & tail\nOne two\nThree four.", 2: "", 3: ""}
 
 
+def test_text_after_a_self_closed_drawing_is_read():
+    page = '<p>One <svg class="i"/>two <math/>three <svg><path/>x</svg>four</p><p>Five</p>'
+    assert [b.text for b in html_text.blocks(page)] == ["One two three four", "Five"]
+
+
 def test_labeller_is_right_on_held_out_pages():
     held, labeller = html_text.labelled_blocks(150, seed=31), html_text.default_labeller(600)
     chances = labeller.predict([html_text.features(found) for found, _ in held])
