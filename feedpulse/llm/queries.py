@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedpulse.llm import (
-    html_text, jaccard, mixing, neighbours, packing, pii, quality, sharding, url_rules, warc,
+    html_text, jaccard, merkle, mixing, neighbours, packing, pii, quality, sharding, url_rules, warc,
 )
 from feedpulse.session import run_dir
 
@@ -90,3 +92,22 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of each page."""
     texts = html_text.extract_text(spark.read.parquet(f"{tables_dir}/pages.parquet"))
     return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def proven_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's proof in the dataset's manifest, checked after some texts were altered.
+
+    Where 3 divides the crc32 of the doc_id, the text is lower-cased (A to Z) before it is checked:
+    a document that this changes must fail.
+    """
+    docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
+    digest = lambda text: merkle.record_digest(F.col("doc_id"), F.col("source"), F.col("lang"), F.col("n_chars"), text)
+    chosen = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 0
+    altered = F.when(chosen, F.translate("text", ascii_uppercase, ascii_lowercase)).otherwise(F.col("text"))
+    leaves = docs.select("doc_id", "lang", digest(F.col("text")).alias("leaf"), digest(altered).alias("checked"))
+    found = merkle.prove_rows(leaves).withColumn("folded_root", merkle.folded(F.col("record.checked"), F.col("path")))
+    return found.select(
+        "record.doc_id", "record.leaf", "subroot", "root",
+        F.sha2(merkle.proof_text(F.col("path")), 256).alias("proof_sha256"),
+        "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"),
+    )

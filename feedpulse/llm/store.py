@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterator
 from typing import Any
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedpulse.session import run_dir
@@ -26,6 +26,11 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def every_column(df: DataFrame) -> list[Column]:
+    """All columns of ``df``, also those whose names hold dots or backticks."""
+    return [F.col(f"`{name.replace('`', '``')}`") for name in df.columns]
+
+
 def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
     """``df`` marked for a broadcast if it is counted at no more than ``limit`` narrow rows.
 
