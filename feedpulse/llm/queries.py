@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedpulse.llm import (
-    html_text, jaccard, merkle, mixing, neighbours, packing, pii, quality, sharding, url_rules, warc,
+    html_text, infilling, jaccard, merkle, mixing, neighbours, packing, pii, quality, sharding, url_rules, warc,
 )
 from feedpulse.session import run_dir
 
@@ -111,3 +111,13 @@ def proven_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(merkle.proof_text(F.col("path")), 256).alias("proof_sha256"),
         "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"),
     )
+
+
+def infilling_examples(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document as a fill-in-the-middle example, with digests of it and of the text rebuilt from it."""
+    made = infilling.fill_in_middle(spark.read.parquet(f"{tables_dir}/documents.parquet"))
+    return made.select(
+        "row.doc_id", F.col("units").alias("n"), "form", "prefix_chars", "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(infilling.restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
