@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedpulse.llm import (
-    html_text, infilling, jaccard, merkle, mixing, neighbours, packing, pii, quality, sharding, url_rules, warc,
+    html_text, infilling, jaccard, licenses, merkle, mixing, neighbours, packing, pii, quality, sharding, url_rules,
+    warc,
 )
 from feedpulse.session import run_dir
 
@@ -121,3 +122,8 @@ def infilling_examples(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2("output", 256).alias("output_sha256"),
         F.sha2(infilling.restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
     )
+
+
+def licensed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The licenses that each document names, and where."""
+    return licenses.scan_licenses(spark.read.parquet(f"{tables_dir}/documents.parquet"))
