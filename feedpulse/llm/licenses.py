@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 #: Names that stand for a license wherever their words stand together.
 PHRASES = {
@@ -73,26 +72,33 @@ TEMPLATES = (
 
 
 def _words(text: Column) -> Column:
-    return F.array_remove(F.split(F.lower(text), SEPARATORS), "")
+    return F.coalesce(F.array_remove(F.split(F.lower(text), SEPARATORS), ""), F.array())
 
 
-def _runs_of(words: Column, text: DataFrame, *keep: str) -> DataFrame:
-    """One row per word of ``text``: its number ``at`` and the words ``w0`` to ``w4`` from there, null past the end."""
-    shifted = [F.slice(words, k + 1, F.greatest(F.size(words), F.lit(1))).alias(f"w{k}") for k in range(NOTICE_RUN)]
-    rows = text.select(*keep, F.posexplode(F.arrays_zip(*shifted)).alias("at", "run"))
-    codes = [
-        F.struct(F.lit(length).alias("length"), F.xxhash64(*[F.col(f"run.w{k}") for k in range(length)]).alias("code"))
-        for length in (PHRASE_RUN, NOTICE_RUN)
-    ]
-    return rows.select(*keep, "at", "run", F.inline(F.array(*codes))).where(F.col(f"run.w{PHRASE_RUN - 1}").isNotNull())
+def _runs_of(texts: DataFrame, *keep: str) -> DataFrame:
+    """The word runs of ``texts`` with their ``length``, ``code``, first word's number ``at`` and words ``run``.
+
+    One more row per text, of ``length`` 0, has the number of its words as ``at``.
+    """
+    shifted = [F.slice("words", k + 1, F.greatest(F.size("words"), F.lit(1))).alias(f"w{k}") for k in range(NOTICE_RUN)]
+    rows = texts.select(*keep, F.posexplode(F.concat(F.arrays_zip(*shifted), F.array(F.lit(None)))).alias("at", "run"))
+
+    def coded(length: int) -> Column:
+        return F.struct(F.lit(length).alias("length"), F.xxhash64(F.lit(length), *[F.col(f"run.w{k}") for k in range(length)]).alias("code"))
+
+    whole = F.array(coded(0))
+    runs = F.when(F.col("run").isNull(), whole).otherwise(F.array(coded(PHRASE_RUN), coded(NOTICE_RUN)))
+    return rows.select(*keep, "at", "run", F.inline(runs))
 
 
 def _template_runs(spark: SparkSession, templates: tuple[Template, ...]) -> DataFrame:
+    """The runs of every template, and one row without a template that each text's last row meets."""
     rows = [(k, t.label, t.text, t.run, t.share, t.drift, t.base) for k, t in enumerate(templates)]
+    rows.append((None, None, "", 0, 0.0, 0, False))
     table = spark.createDataFrame(
         rows, "template int, label string, text string, needed int, share double, drift int, base boolean"
     ).withColumn("words", _words(F.col("text"))).withColumn("runs", F.size("words") - F.col("needed") + 1)
-    found = _runs_of(F.col("words"), table, "template", "label", "needed", "share", "drift", "base", "runs")
+    found = _runs_of(table, "template", "label", "needed", "share", "drift", "base", "runs")
     complete = (F.col("length") == F.col("needed")) & (F.col("at") < F.col("runs"))
     return found.where(complete).withColumnsRenamed({"at": "place", "run": "same"}).drop("needed")
 
@@ -100,34 +106,36 @@ def _template_runs(spark: SparkSession, templates: tuple[Template, ...]) -> Data
 def license_places(docs: DataFrame, key: str = "doc_id", text: str = "text", templates: tuple[Template, ...] = TEMPLATES) -> DataFrame:
     """Where templates stand in the texts.
 
-    One row per place: the key, ``text_code`` (a hash of the text, which tells
-    rows with equal keys apart), ``label``, ``base``, ``first_word`` (from 0) and
-    ``covered`` (the share of the template's word runs found there). Repeated
-    rows count once. Null, empty and wordless texts have none.
+    One row per place: ``key``, ``text_code`` (a hash of the text, which tells rows
+    with equal keys apart), ``label``, ``base``, ``first_word`` (from 0), ``covered``
+    (the share of the template's word runs found there) and ``copies`` (how many
+    equal rows have it). One more row per text has a null ``label`` and its number
+    of words as ``first_word``.
     """
-    wanted = _template_runs(docs.sparkSession, templates)
     body = docs.select(F.col(key).alias("key"), F.xxhash64(text).alias("text_code"), _words(F.col(text)).alias("words"))
-    runs = _runs_of(F.col("words"), body, "key", "text_code")
-    equal = [
-        F.col(f"run.w{k}").eqNullSafe(F.col(f"same.w{k}")) | (F.col("length") <= k) for k in range(NOTICE_RUN)
-    ]
-    hits = runs.join(F.broadcast(wanted), ["length", "code"])
-    for same in equal:
-        hits = hits.where(same)
+    hits = _runs_of(body, "key", "text_code").join(F.broadcast(_template_runs(docs.sparkSession, templates)), ["length", "code"])
+    for k in range(NOTICE_RUN):  # equal codes are not proof of equal words
+        hits = hits.where((F.col("length") <= k) | F.col(f"run.w{k}").eqNullSafe(F.col(f"same.w{k}")))
 
     template = ["key", "text_code", "template", "label", "base", "share", "drift", "runs"]
-    diagonals = hits.groupBy(*template, (F.col("at") - F.col("place")).alias("diagonal")).agg(F.collect_set("place").alias("found"))
+    diagonals = hits.groupBy(*template, (F.col("at") - F.col("place")).alias("diagonal")).agg(
+        F.collect_set("place").alias("found"), F.count("*").alias("votes")
+    )
     in_order = Window.partitionBy(*template).orderBy("diagonal")
     apart = F.col("diagonal") - F.lag("diagonal").over(in_order) > F.col("drift")
     spans = (
-        diagonals.withColumn("starts", F.when(apart, 1).otherwise(0))
+        diagonals.withColumn("copies", (F.col("votes") / F.size("found")).cast("long"))
+        .withColumn("starts", F.when(apart, 1).otherwise(0))
         .withColumn("span", F.sum("starts").over(in_order))
         .groupBy(*template, "span")
-        .agg(F.min("diagonal").alias("diagonal"), F.array_distinct(F.flatten(F.collect_list("found"))).alias("found"))
+        .agg(
+            F.min("diagonal").alias("diagonal"), F.max("copies").alias("copies"),
+            F.array_distinct(F.flatten(F.collect_list("found"))).alias("found"),
+        )
         .withColumn("covered", F.size("found") / F.col("runs"))
     )
     return spans.where("covered >= share").select(
-        F.col("key").alias(key), "text_code", "label", "base", F.greatest("diagonal", F.lit(0)).cast("long").alias("first_word"), "covered"
+        "key", "text_code", "label", "base", F.greatest("diagonal", F.lit(0)).cast("long").alias("first_word"), "covered", "copies"
     )
 
 
@@ -141,27 +149,18 @@ def scan_licenses(docs: DataFrame, key: str = "doc_id", text: str = "text", temp
     without any has 0, nulls and empty labels. Null texts count as empty; equal
     rows have equal results; no rows give no rows.
     """
-    own = lambda value: F.when(F.col("base"), value)
-    labels = lambda value: F.array_join(F.array_sort(F.collect_set(value)), ",")
-    found = (
-        license_places(docs, key, text, templates)
-        .groupBy(F.col(key).alias("of"), F.col("text_code").alias("of_text"))
-        .agg(
-            F.count_if("base").alias("n_base"),
-            F.min(own(F.col("first_word"))).alias("first_word"),
-            F.max(own(F.col("first_word"))).alias("last_word"),
-            labels(own(F.col("label"))).alias("base_labels"),
-            labels(F.col("label")).alias("labels"),
-            F.max("covered").alias("score"),
-        )
-    )
-    every = docs.select(
-        F.col(key).alias("key"), F.xxhash64(text).alias("text_code"),
-        F.regexp_count(F.coalesce(F.col(text), F.lit("")), F.lit(WORD)).cast("long").alias("n_words"),
-    )
-    same = every["key"].eqNullSafe(found["of"]) & (every["text_code"] == found["of_text"])
-    return every.join(found, same, "left").select(
-        F.col("key").alias(key), "n_words", F.coalesce("n_base", F.lit(0)).cast("long").alias("n_base"), "first_word", "last_word",
-        F.coalesce("base_labels", F.lit("")).alias("base_labels"), F.coalesce("labels", F.lit("")).alias("labels"),
-        F.coalesce("score", F.lit(0.0)).alias("score"),
+    whole, base = F.col("label").isNull(), F.col("base")
+    labels = lambda kept: F.array_join(F.array_sort(F.collect_set(F.when(kept, F.col("label")))), ",")
+    scanned = license_places(docs, key, text, templates).groupBy("key", "text_code").agg(
+        F.max(F.when(whole, F.col("first_word"))).alias("n_words"),
+        F.count_if(base).alias("n_base"),
+        F.min(F.when(base, F.col("first_word"))).alias("first_word"),
+        F.max(F.when(base, F.col("first_word"))).alias("last_word"),
+        labels(base).alias("base_labels"),
+        labels(~whole).alias("labels"),
+        F.coalesce(F.max(F.when(~whole, F.col("covered"))), F.lit(0.0)).alias("score"),
+        F.max(F.when(whole, F.col("copies"))).alias("copies"),
     )
+    results = [F.col(c) for c in ("n_words", "n_base", "first_word", "last_word", "base_labels", "labels", "score")]
+    again = F.explode(F.sequence(F.lit(1), F.col("copies")))
+    return scanned.select(F.col("key").alias(key), *results, again.alias("_copy")).drop("_copy")
