@@ -9,11 +9,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 UTC = dt.timezone.utc
 BUCKET_MINUTES = 15
+DAY = "event_date"
 _MICROS_PER_MINUTE = 60_000_000
 
 
@@ -59,6 +60,23 @@ def in_range(col: str, start: dt.datetime, end: dt.datetime) -> Column:
     return (F.col(col) >= ts(start)) & (F.col(col) < ts(end))
 
 
+def rows_within(log: DataFrame, start: dt.datetime | None = None, end: dt.datetime | None = None) -> DataFrame:
+    """The log's rows with ``start <= time < end``; either may be missing.
+
+    A log stored by day has its day in ``event_date``, and is read from the days of the range only.
+    """
+    stored_by_day = DAY in log.columns
+    if start is not None:
+        log = log.where(F.col("time") >= ts(start))
+        if stored_by_day:
+            log = log.where(F.col(DAY) >= F.lit(as_instant(start).date()))
+    if end is not None:
+        log = log.where(F.col("time") < ts(end))
+        if stored_by_day:
+            log = log.where(F.col(DAY) <= F.lit((as_instant(end) - dt.timedelta(microseconds=1)).date()))
+    return log
+
+
 def bucket_start(col: str | Column, minutes: int = BUCKET_MINUTES) -> Column:
     """Start of the epoch-aligned ``minutes`` bucket holding the instant."""
     micros = F.unix_micros(F.col(col) if isinstance(col, str) else col)
@@ -85,6 +103,16 @@ def may_be_in_weekly_slot(col: str, bucket: dt.datetime, weeks: int = 53) -> Col
     return passes
 
 
+def rows_in_weekly_slot(log: DataFrame, bucket: dt.datetime) -> DataFrame:
+    """The log's rows that may lie in ``bucket`` or the same quarter-hour of an earlier week.
+
+    A log stored by day is read from the days with that weekday only.
+    """
+    if DAY in log.columns:
+        log = log.where(iso_weekday(DAY) == bucket.isoweekday())
+    return log.where(may_be_in_weekly_slot("time", bucket))
+
+
 def iso_weekday(col: str | Column) -> Column:
     """1 for Monday to 7 for Sunday."""
     return F.weekday(col) + 1

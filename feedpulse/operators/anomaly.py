@@ -26,7 +26,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedpulse.functions.numeric import ratio
-from feedpulse.functions.time import SLOT, bucket_of, bucket_start, iso_weekday, may_be_in_weekly_slot, slot_columns
+from feedpulse.functions.time import (
+    SLOT, bucket_of, bucket_start, iso_weekday, rows_in_weekly_slot, rows_within, slot_columns,
+)
 
 METRIC_NAMES = ("dau", "likes count", "views count", "ctr", "messages count")
 SERIES = ["name", *SLOT]
@@ -50,14 +52,13 @@ def _with_slot(df: DataFrame) -> DataFrame:
 
 
 def _until(log: DataFrame, as_of: dt.datetime | None) -> DataFrame:
-    return log if as_of is None else log.where(F.col("time") < F.lit(as_of))
+    return rows_within(log, end=as_of)
 
 
 def bucket_active_users(feed: DataFrame, messages: DataFrame, as_of: dt.datetime | None = None) -> DataFrame:
-    users = feed.select("user_id", "time").unionByName(messages.select("user_id", "time"))
+    users = _until(feed, as_of).select("user_id", "time").unionByName(_until(messages, as_of).select("user_id", "time"))
     out = (
-        _until(users, as_of)
-        .groupBy(bucket_start("time").alias("date"))
+        users.groupBy(bucket_start("time").alias("date"))
         .agg(F.count_distinct("user_id").cast("double").alias("metric"))
     )
     return _with_slot(out)
@@ -183,8 +184,9 @@ def seasonal_series(feed: DataFrame, messages: DataFrame, as_of: dt.datetime) ->
     The slot's weekly times are pushed into the scans, and only one slot's
     events are shuffled.
     """
-    slot_times = may_be_in_weekly_slot("time", bucket_of(as_of))
-    return bucket_metrics_all(feed.where(slot_times), messages.where(slot_times), as_of).where(in_slot(slot_of(as_of)))
+    bucket = bucket_of(as_of)
+    in_slot_times = [rows_in_weekly_slot(log, bucket) for log in (feed, messages)]
+    return bucket_metrics_all(*in_slot_times, as_of).where(in_slot(slot_of(as_of)))
 
 
 def fences(q1: Column, q3: Column, detector: Detector = DEFAULT) -> list[Column]:

@@ -14,18 +14,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedpulse.functions.numeric import ratio, rounded_ratio
-from feedpulse.functions.time import day_start, iso_weekday, report_week_start
+from feedpulse.functions.time import day_start, iso_weekday, report_week_start, rows_within
 
 STICKY_WINDOW = dt.timedelta(days=30)
 
 
 def until(log: DataFrame, as_of: dt.datetime) -> DataFrame:
     """Rows with time before as_of, so a replay sees what a live run saw."""
-    return log.where(F.col("time") < F.lit(as_of))
+    return rows_within(log, end=as_of)
 
 
 def since(log: DataFrame, start: dt.datetime, as_of: dt.datetime) -> DataFrame:
-    return log.where((F.col("time") >= F.lit(start)) & (F.col("time") < F.lit(as_of)))
+    return rows_within(log, start, as_of)
 
 
 def app_activity(feed: DataFrame, messages: DataFrame) -> DataFrame:
@@ -83,7 +83,7 @@ def weekly_active_users(feed: DataFrame, as_of: dt.datetime) -> DataFrame:
 def daily_active_users(feed: DataFrame, messages: DataFrame, as_of: dt.datetime) -> DataFrame:
     start = day_start(report_week_start(as_of))
     return (
-        since(app_activity(feed, messages), start, as_of)
+        app_activity(since(feed, start, as_of), since(messages, start, as_of))
         .groupBy(F.to_date("time").alias("date"))
         .agg(F.count_distinct("user_id").alias("dau"))
         .select(
@@ -98,7 +98,7 @@ def daily_active_users(feed: DataFrame, messages: DataFrame, as_of: dt.datetime)
 def user_first_seen(feed: DataFrame, messages: DataFrame, as_of: dt.datetime) -> DataFrame:
     """reg_day: first active day per (user_id, source), both logs, all history."""
     return (
-        until(app_activity(feed, messages), as_of)
+        app_activity(until(feed, as_of), until(messages, as_of))
         .groupBy("user_id", "source")
         .agg(F.to_date(F.min("time")).alias("reg_day"))
     )
@@ -133,7 +133,7 @@ def feature_share(feed: DataFrame, messages: DataFrame, as_of: dt.datetime) -> D
     """
     start = day_start(report_week_start(as_of))
     per_user = (
-        since(app_activity(feed, messages), start, as_of)
+        app_activity(since(feed, start, as_of), since(messages, start, as_of))
         .groupBy(F.to_date("time").alias("dt"), "user_id")
         .agg(F.max("in_feed").alias("in_feed"), F.max("in_messages").alias("in_messages"))
     )
@@ -153,7 +153,7 @@ def sticky_factor(feed: DataFrame, as_of: dt.datetime) -> DataFrame:
     end = day_start(as_of.date())
     start = as_of - STICKY_WINDOW
     pairs = (
-        feed.where((F.col("time") >= F.lit(start)) & (F.col("time") < F.lit(min(end, as_of))))
+        since(feed, start, min(end, as_of))
         .select(F.to_date("time").alias("date"), "user_id")
         .distinct()
     )
@@ -262,7 +262,7 @@ def activity_days(feed: DataFrame, messages: DataFrame, as_of: dt.datetime) -> D
     from this one aggregate, so each log is scanned once for all of them.
     """
     return (
-        until(app_activity(feed, messages), as_of)
+        app_activity(until(feed, as_of), until(messages, as_of))
         .groupBy("user_id", "source", F.to_date("time").alias("date"))
         .agg(F.max("in_feed").alias("in_feed"), F.max("in_messages").alias("in_messages"))
     )

@@ -20,7 +20,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedpulse.functions.time import day_start, in_range
+from feedpulse.functions.time import day_start, rows_within
 from feedpulse.sources.schemas import ENGAGEMENT_COUNTERS
 
 PROFILE = ["gender", "age", "os"]
@@ -35,11 +35,11 @@ def report_day(as_of: dt.datetime) -> dt.date:
 
 def rows_of_day(log: DataFrame, day: dt.date) -> DataFrame:
     """The log's rows with time in [day 00:00, day+1 00:00)."""
-    return log.where(in_range("time", day_start(day), day_start(day + dt.timedelta(days=1))))
+    return rows_of_days(log, day, day)
 
 
 def rows_of_days(log: DataFrame, first_day: dt.date, last_day: dt.date) -> DataFrame:
-    return log.where(in_range("time", day_start(first_day), day_start(last_day + dt.timedelta(days=1))))
+    return rows_within(log, day_start(first_day), day_start(last_day + dt.timedelta(days=1)))
 
 
 def gender_text(col: str = "gender") -> Column:

@@ -1,8 +1,9 @@
 """The daily engagement load and its backfill.
 
-The engagement table is partitioned by ``event_date``. A run replaces exactly
-one day with one overwrite of that day's folder, so a rerun gives the same
-table and an empty day ends with no rows. Other days are never rewritten.
+The engagement table is a catalog table partitioned by ``event_date``. A run
+replaces exactly one day, in one step: readers see the old day or the new one,
+also when the run fails. A rerun gives the same table, and an empty day ends
+with no rows. Other days are never rewritten.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedpulse.operators import engagement
-from feedpulse.sources import tables
+from feedpulse.sources import day_tables, tables
 from feedpulse.sources.schemas import ENGAGEMENT_DAILY
 
 
@@ -25,12 +26,15 @@ def to_table_schema(summary: DataFrame) -> DataFrame:
 def load_dimension_summary(
     spark: SparkSession, feed: DataFrame, messages: DataFrame, target: str, as_of: dt.datetime
 ) -> DataFrame:
-    """Replace day d = date(as_of) - 1 of ``target`` with that day's summary; returns the whole target."""
-    day = engagement.report_day(as_of)
-    tables.create_day_table(spark, target, ENGAGEMENT_DAILY)
+    """Replace day d = date(as_of) - 1 of the table ``target`` with that day's summary; returns the whole table."""
+    day_tables.create_table(spark, target, ENGAGEMENT_DAILY)
     summary = to_table_schema(engagement.dimension_summary(feed, messages, as_of))
-    tables.replace_day(summary, target, day)
-    return tables.read_day_table(spark, target, ENGAGEMENT_DAILY)
+    day_tables.replace_days(summary, target, [engagement.report_day(as_of)])
+    return read_engagement(spark, target)
+
+
+def read_engagement(spark: SparkSession, target: str) -> DataFrame:
+    return spark.table(target).select(*ENGAGEMENT_DAILY.fieldNames())
 
 
 def day_chunks(first_day: dt.date, last_day: dt.date, days_per_job: int) -> list[tuple[dt.date, dt.date]]:
@@ -55,13 +59,14 @@ def engagement_backfill(
 ) -> DataFrame:
     """Load every day of [first_day, last_day] in jobs of ``days_per_job`` days.
 
-    Each job computes its days in one pass and replaces exactly those day
-    folders (empty days are cleared). A marker per finished chunk lets a
-    stopped run resume where it stopped. Once the whole range is done, the next
-    call loads it anew, late rows included.
+    Each job computes its days in one pass and replaces exactly those days;
+    days without activity end empty. A marker per finished chunk lets a stopped
+    run resume where it stopped. Once the whole range is done, the next call
+    loads it anew, late rows included.
     """
-    tables.create_day_table(spark, target, ENGAGEMENT_DAILY)
-    progress = progress or f"{target.rstrip('/')}/_backfill/{first_day.isoformat()}_{last_day.isoformat()}"
+    day_tables.create_table(spark, target, ENGAGEMENT_DAILY)
+    place = day_tables.location_of(spark, target)
+    progress = progress or f"{place}/_backfill/{first_day.isoformat()}_{last_day.isoformat()}"
     finished = sum(name.startswith("finished_") for name in tables.list_names(spark, progress))
     markers = f"{progress}/run_{finished}"
     done = set(tables.list_names(spark, markers))
@@ -72,18 +77,8 @@ def engagement_backfill(
         days = engagement.user_day_activity_by_day(
             engagement.rows_of_days(feed, start, end), engagement.rows_of_days(messages, start, end)
         )
-        summary = to_table_schema(engagement.dimension_summary_of(days)).cache()
-        try:
-            present = {r[0] for r in summary.select("event_date").distinct().collect()}
-            if present:
-                tables.replace_days(summary, target)
-            day = start
-            while day <= end:
-                if day not in present:
-                    tables.clear_day(spark, target, ENGAGEMENT_DAILY, day)
-                day += dt.timedelta(days=1)
-        finally:
-            summary.unpersist()
+        chunk = [start + dt.timedelta(days=k) for k in range((end - start).days + 1)]
+        day_tables.replace_days(to_table_schema(engagement.dimension_summary_of(days)), target, chunk)
         tables.touch(spark, f"{markers}/{marker}")
     tables.touch(spark, f"{progress}/finished_{finished}")
-    return tables.read_day_table(spark, target, ENGAGEMENT_DAILY)
+    return read_engagement(spark, target)

@@ -9,12 +9,15 @@ resumes from there.
 from __future__ import annotations
 
 import datetime as dt
+import functools
+import operator
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedpulse.functions.time import day_start
+from feedpulse.functions.time import DAY, day_start
 from feedpulse.operators.audience import app_activity
 from feedpulse.sources import tables
 
@@ -44,13 +47,17 @@ def pairs_of_days(feed: DataFrame, messages: DataFrame, days: list[dt.date]) ->
     Consecutive days form one time range, so a month of days reaches the scan
     as a single pushed-down range.
     """
-    cond = F.lit(False)
-    for first, last in day_runs(days):
-        start, end = day_start(first), day_start(last + dt.timedelta(days=1))
-        cond = cond | ((F.col("time") >= F.lit(start)) & (F.col("time") < F.lit(end)))
+
+    def in_runs(column: str, start: Callable) -> Column:
+        ranges = [(F.col(column) >= start(a)) & (F.col(column) < start(b + dt.timedelta(days=1))) for a, b in day_runs(days)]
+        return functools.reduce(operator.or_, ranges, F.lit(False))
+
+    def of_days(log: DataFrame) -> DataFrame:
+        rows = log.where(in_runs("time", day_start))
+        return rows.where(in_runs(DAY, F.lit)) if DAY in log.columns else rows
+
     return (
-        app_activity(feed, messages)
-        .where(cond)
+        app_activity(of_days(feed), of_days(messages))
         .groupBy("user_id", "source")
         .agg(F.to_date(F.min("time")).alias("reg_day"))
     )

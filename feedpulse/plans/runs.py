@@ -1,6 +1,7 @@
 """One entry point per query: ``name(spark, tables_dir, **parameters) -> DataFrame``.
 
-``tables_dir`` holds the stored tables as ``<name>.parquet``. Parameters default
+``tables_dir`` holds the stored tables as ``<name>.parquet``, or is
+``catalog:<database>`` for tables stored by name. Parameters default
 to the replay times below, inside the 13 weeks of logged activity; a scheduled
 deployment passes its own run time. Jobs that store tables write them to a new
 folder for the run inside the cluster's shared checkpoint folder, never into
@@ -16,9 +17,9 @@ from pyspark.sql import functions as F
 
 from feedpulse.functions.time import as_day, as_instant
 from feedpulse.operators import anomaly, audience, engagement, estimates, journeys, metric_store, quality, reports
-from feedpulse.plans import etl, first_seen, jobs, user_days
+from feedpulse.plans import etl, event_logs, first_seen, jobs, user_days
 from feedpulse.session import run_dir, use_utc
-from feedpulse.sources import logs, tables
+from feedpulse.sources import day_tables, logs, tables
 
 # Replay times used when no run time is given: a daily report at 11:00, the
 # daily load at 13:00, and a 15-minute alert run 10 minutes into its bucket.
@@ -97,9 +98,11 @@ def dimension_summary(spark, tables_dir, as_of=LOAD_AS_OF):
 
 
 def _engagement_copy(spark: SparkSession, tables_dir: str, job: str) -> str:
-    """A writable copy of the stored engagement table for this run."""
-    target = f"{run_dir(spark, job)}/engagement_daily"
-    tables.copy_as_day_table(logs.engagement_daily(spark, tables_dir), target)
+    """A copy of the stored engagement table for this run, in the catalog."""
+    target = day_tables.new_name(job)
+    stored = logs.engagement_daily(spark, tables_dir)
+    day_tables.create_table(spark, target, stored.schema)
+    day_tables.replace_days(stored, target)
     return target
 
 
@@ -407,10 +410,19 @@ def retention_by_cohort(spark, tables_dir):
     return audience.retention_by_cohort(*_logs(spark, tables_dir))
 
 
+def load_event_logs(spark, tables_dir, database=None, delivery="whole"):
+    """Store both logs in ``database`` (new by default) as one delivery each; returns what is stored per log and day."""
+    feed, messages = _logs(spark, tables_dir)
+    database = database or day_tables.new_name("events")
+    event_logs.load_delivery(feed, database, "feed_actions", delivery)
+    event_logs.load_delivery(messages, database, "message_actions", delivery)
+    return event_logs.stored_log_days(spark, database)
+
+
 def load_user_days(spark, tables_dir, first_day=None, last_day=None, target=None):
     """Store who was active per day and source (in a new table by default), replacing the given days; returns the table."""
     feed, messages = _logs(spark, tables_dir)
-    target = target or f"{run_dir(spark, 'user_days')}/user_days"
+    target = target or day_tables.new_name("user_days")
     first_day = None if first_day is None else as_day(first_day)
     last_day = None if last_day is None else as_day(last_day)
     return user_days.load_user_days(spark, feed, messages, target, first_day, last_day)

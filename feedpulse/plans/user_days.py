@@ -5,13 +5,11 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedpulse.functions.time import day_start
+from feedpulse.functions.time import day_start, rows_within
 from feedpulse.operators import journeys
-from feedpulse.session import run_dir
-from feedpulse.sources import tables
+from feedpulse.sources import day_tables
 
 USER_DAYS = T.StructType(
     [
@@ -32,31 +30,17 @@ def load_user_days(
     first_day: dt.date | None = None,
     last_day: dt.date | None = None,
 ) -> DataFrame:
-    """Replace the days from ``first_day`` to ``last_day`` (default: all) in ``target``; returns the whole table.
+    """Replace the days from ``first_day`` to ``last_day`` (default: all) in the table ``target``; returns the whole table.
 
-    The rows are computed and stored in the shared work folder first, so a run
-    that fails in its computation leaves the stored days as they were.
+    A run that fails leaves the stored days as they were.
     """
-
-    def in_days(rows: DataFrame) -> DataFrame:
-        if first_day is not None:
-            rows = rows.where(F.col("time") >= F.lit(day_start(first_day)))
-        if last_day is not None:
-            rows = rows.where(F.col("time") < F.lit(day_start(last_day + dt.timedelta(days=1))))
-        return rows
-
-    ready = f"{run_dir(spark, 'load_user_days')}/rows"
-    journeys.user_days(in_days(feed), in_days(messages)).write.parquet(ready)
-    computed = spark.read.schema(USER_DAYS).parquet(ready)
-    tables.create_day_table(spark, target, USER_DAYS)
-    days = {r[0] for r in computed.select("event_date").distinct().collect()}
-    tables.replace_days(computed, target)
-    stored = {
-        dt.date.fromisoformat(name.removeprefix("event_date="))
-        for name in tables.list_names(spark, target)
-        if name.startswith("event_date=") and "__HIVE_DEFAULT_PARTITION__" not in name
-    }
-    for day in stored - days:
-        if (first_day is None or day >= first_day) and (last_day is None or day <= last_day):
-            tables.clear_day(spark, target, USER_DAYS, day)
-    return tables.read_day_table(spark, target, USER_DAYS)
+    start = None if first_day is None else day_start(first_day)
+    end = None if last_day is None else day_start(last_day + dt.timedelta(days=1))
+    day_tables.create_table(spark, target, USER_DAYS)
+    replaced = [
+        day for day in day_tables.stored_days(spark, target)
+        if (first_day is None or day >= first_day) and (last_day is None or day <= last_day)
+    ]
+    active = journeys.user_days(rows_within(feed, start, end), rows_within(messages, start, end))
+    day_tables.replace_days(active, target, replaced)
+    return spark.table(target).select(*USER_DAYS.fieldNames())

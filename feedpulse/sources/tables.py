@@ -1,7 +1,7 @@
 """Writers for the stored tables.
 
-* Day-partitioned tables (``event_date=YYYY-MM-DD`` folders): a day is replaced
-  by one overwrite of its folder, which also clears it when the new day is empty.
+* Folders partitioned by day, whose days are overwritten (see ``day_tables`` for
+  catalog tables, of which readers never see half a day).
 * The outbox: messages keyed by job and run, replaced when a run is repeated.
 * Snapshots: a table rewritten as a new numbered version; readers take the
   newest complete one, so a stopped write never becomes visible.
@@ -16,8 +16,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedpulse.session import run_dir
-
 _SUCCESS = "_SUCCESS"
 
 
@@ -48,34 +46,7 @@ def empty_frame(spark: SparkSession, schema: T.StructType) -> DataFrame:
     return spark.createDataFrame([], schema)
 
 
-# Day-partitioned tables -----------------------------------------------------------------
-
-
-def day_folder(table: str, day: dt.date, column: str = "event_date") -> str:
-    return f"{table.rstrip('/')}/{column}={day.isoformat()}"
-
-
-def create_day_table(spark: SparkSession, table: str, schema: T.StructType, column: str = "event_date") -> None:
-    """Create an empty day-partitioned table if the folder holds none."""
-    if not exists(spark, f"{table}/{_SUCCESS}"):
-        empty_frame(spark, schema).write.mode("append").partitionBy(column).parquet(table)
-
-
-def read_day_table(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
-    """The whole table, columns in the declared order."""
-    return spark.read.schema(schema).option("basePath", table).parquet(table).select(*schema.fieldNames())
-
-
-def replace_day(df: DataFrame, table: str, day: dt.date, column: str = "event_date") -> None:
-    """Replace one day's rows; an empty ``df`` leaves the day empty.
-
-    The rows are computed and stored in the shared work folder first. Readers
-    see the old day during the computation, and keep it if that fails.
-    """
-    rows = df.where(F.col(column) == F.lit(day)).drop(column)
-    ready = f"{run_dir(df.sparkSession, 'replace_day')}/rows"
-    rows.write.parquet(ready)
-    df.sparkSession.read.schema(rows.schema).parquet(ready).write.mode("overwrite").parquet(day_folder(table, day, column))
+# Partitioned writes ---------------------------------------------------------------------
 
 
 def by_partition(df: DataFrame, *columns: str) -> DataFrame:
@@ -98,15 +69,6 @@ def replace_days(df: DataFrame, table: str, column: str = "event_date") -> None:
     )
 
 
-def clear_day(spark: SparkSession, table: str, schema: T.StructType, day: dt.date, column: str = "event_date") -> None:
-    replace_day(empty_frame(spark, schema), table, day, column)
-
-
-def copy_as_day_table(df: DataFrame, table: str, column: str = "event_date") -> None:
-    """Write ``df`` as a new day-partitioned table, rows kept as they are (copies included)."""
-    by_partition(df, column).write.mode("errorifexists").partitionBy(column).parquet(table)
-
-
 # Outbox ---------------------------------------------------------------------------------
 
 

@@ -11,8 +11,11 @@ from collections import Counter
 import duckdb
 import pytest
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
+from feedpulse.plans import event_logs
 from feedpulse.session import build_session
+from feedpulse.sources import day_tables, logs
 
 TABLES = ("feed_actions", "message_actions", "metric_points", "engagement_daily")
 
@@ -44,6 +47,19 @@ def odd() -> str:
     return os.path.join(data_root(), "odd")
 
 
+@pytest.fixture(scope="session")
+def stored(spark, sf01) -> str:
+    """The same tables by name: the logs stored by day from two deliveries each, the others as they are."""
+    database = day_tables.new_name("events")
+    for name, read in (("feed_actions", logs.feed_actions), ("message_actions", logs.message_actions)):
+        rows = read(spark, sf01)
+        for part in (1, 0):
+            event_logs.load_delivery(rows.where(F.abs(F.hash("user_id")) % 2 == part), database, name, f"part-{part}")
+    for name in ("metric_points", "engagement_daily"):
+        spark.sql(f"CREATE TABLE {database}.{name} USING parquet LOCATION '{sf01}/{name}.parquet'")
+    return f"catalog:{database}"
+
+
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")

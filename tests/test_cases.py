@@ -11,8 +11,7 @@ from feedpulse.functions.numeric import rounded_ratio
 from feedpulse.functions.time import as_instant
 from feedpulse.operators import anomaly, audience, engagement
 from feedpulse.plans import etl, runs
-from feedpulse.sources import schemas, tables
-from feedpulse.sources.schemas import ENGAGEMENT_DAILY
+from feedpulse.sources import day_tables, schemas, tables
 
 UTC = dt.timezone.utc
 
@@ -217,9 +216,14 @@ def test_shares_cover_every_active_user(spark, sf01):
     assert bad.count() == 0
 
 
-def test_load_replaces_one_day_and_is_repeatable(spark, one_day, tmp_path):
+def store_engagement(rows, target):
+    day_tables.create_table(rows.sparkSession, target, rows.schema)
+    day_tables.replace_days(rows, target)
+
+
+def test_load_replaces_one_day_and_is_repeatable(spark, one_day):
     feed, messages, as_of = one_day
-    target = str(tmp_path / "engagement")
+    target = day_tables.new_name("engagement")
     old = spark.createDataFrame(
         [
             (dt.date(2024, 1, 28), "os", "iOS", 1, 1, 1, 1, 1, 1),
@@ -228,7 +232,7 @@ def test_load_replaces_one_day_and_is_repeatable(spark, one_day, tmp_path):
         ],
         schemas.ENGAGEMENT_DAILY,
     )
-    tables.copy_as_day_table(old, target)
+    store_engagement(old, target)
     once = etl.load_dimension_summary(spark, feed, messages, target, as_of).collect()
     twice = etl.load_dimension_summary(spark, feed, messages, target, as_of).collect()
     assert sorted(once) == sorted(twice)
@@ -237,18 +241,18 @@ def test_load_replaces_one_day_and_is_repeatable(spark, one_day, tmp_path):
     assert len(day) == 6 and all(r.dimension_value != "stale" for r in day)
 
 
-def test_loading_an_empty_day_clears_it(spark, one_day, tmp_path):
+def test_loading_an_empty_day_clears_it(spark, one_day):
     feed, messages, _ = one_day
-    target = str(tmp_path / "engagement")
+    target = day_tables.new_name("engagement")
     old = spark.createDataFrame([(dt.date(2024, 2, 4), "os", "iOS", 1, 1, 1, 1, 1, 1)], schemas.ENGAGEMENT_DAILY)
-    tables.copy_as_day_table(old, target)
+    store_engagement(old, target)
     out = etl.load_dimension_summary(spark, feed, messages, target, at("2024-02-05T13:00")).collect()
     assert out == []
 
 
-def test_backfill_resumes_within_a_run_and_picks_up_late_rows_in_the_next(spark, one_day, tmp_path, monkeypatch):
+def test_backfill_resumes_within_a_run_and_picks_up_late_rows_in_the_next(spark, one_day, monkeypatch):
     feed, messages, _ = one_day
-    target, span = str(tmp_path / "engagement"), (dt.date(2024, 1, 22), dt.date(2024, 2, 4))
+    target, span = day_tables.new_name("engagement"), (dt.date(2024, 1, 22), dt.date(2024, 2, 4))
     touch = tables.touch
 
     def stop_after_first_chunk(session, path):
@@ -261,20 +265,46 @@ def test_backfill_resumes_within_a_run_and_picks_up_late_rows_in_the_next(spark,
     monkeypatch.setattr(tables, "touch", touch)
     first = etl.engagement_backfill(spark, feed, messages, target, *span, days_per_job=7)
     views = first.agg({"views": "sum"}).first()[0]
-    names = tables.list_names(spark, f"{target}/_backfill/2024-01-22_2024-02-04/run_0")
+    names = tables.list_names(spark, f"{day_tables.location_of(spark, target)}/_backfill/2024-01-22_2024-02-04/run_0")
     assert sorted(n for n in names if n[0] != ".") == ["2024-01-22_2024-01-28", "2024-01-29_2024-02-04"]
     again = etl.engagement_backfill(spark, feed.unionAll(feed), messages, target, *span, days_per_job=7)
     assert views > 0 and again.agg({"views": "sum"}).first()[0] == 2 * views
 
 
-def test_a_failed_load_leaves_the_old_day(spark, one_day, tmp_path):
+def test_a_failed_load_leaves_the_old_day(spark, one_day):
     feed, messages, _ = one_day
-    target, as_of = str(tmp_path / "engagement"), dt.datetime(2024, 1, 30, 13, tzinfo=dt.timezone.utc)
+    target, as_of = day_tables.new_name("engagement"), dt.datetime(2024, 1, 30, 13, tzinfo=dt.timezone.utc)
     before = etl.load_dimension_summary(spark, feed, messages, target, as_of).collect()
     broken = feed.withColumn("action", F.when(F.col("user_id").isNotNull(), F.raise_error(F.lit("lost"))).otherwise(F.col("action")))
     with pytest.raises(Exception, match="lost"):
         etl.load_dimension_summary(spark, broken, messages, target, as_of)
-    assert before and sorted(tables.read_day_table(spark, target, ENGAGEMENT_DAILY).collect()) == sorted(before)
+    assert before and sorted(etl.read_engagement(spark, target).collect()) == sorted(before)
+
+
+def test_a_load_stopped_before_its_last_step_leaves_the_old_day(spark, one_day, monkeypatch):
+    feed, messages, as_of = one_day
+    target = day_tables.new_name("engagement")
+    before = etl.load_dimension_summary(spark, feed, messages, target, as_of).collect()
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    monkeypatch.setattr(day_tables, "_stored_partitions", stop)  # called once the new rows are written
+    with pytest.raises(KeyboardInterrupt):
+        etl.load_dimension_summary(spark, feed.unionAll(feed), messages, target, as_of)
+    assert before and sorted(etl.read_engagement(spark, target).collect()) == sorted(before)
+    monkeypatch.undo()
+    after = etl.load_dimension_summary(spark, feed.unionAll(feed), messages, target, as_of)
+    assert after.agg({"views": "sum"}).first()[0] == 2 * sum(r.views for r in before)
+
+
+def test_a_reader_that_began_before_a_load_ends_with_the_old_day(spark, one_day):
+    feed, messages, as_of = one_day
+    target = day_tables.new_name("engagement")
+    before = etl.load_dimension_summary(spark, feed, messages, target, as_of)
+    rows = sorted(before.collect())
+    etl.load_dimension_summary(spark, feed.limit(0), messages, target, as_of)
+    assert sorted(before.collect()) == rows and etl.read_engagement(spark, target).count() == 0
 
 
 def test_rounded_ratio_takes_true_halves_to_even(spark):

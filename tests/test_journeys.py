@@ -7,6 +7,7 @@ import datetime as dt
 from feedpulse.operators import journeys
 from feedpulse.plans.user_days import load_user_days
 from feedpulse.sources import schemas
+from feedpulse.sources.day_tables import new_name
 from tests.test_cases import at, feed_rows
 
 
@@ -60,8 +61,8 @@ def test_funnel_counts_seven_days_and_leaves_out_unfinished_weeks(spark):
     assert rows == [(dt.date(2026, 3, 2), "ads", 2, 2, 1, 0, 0)]
 
 
-def test_user_days_replace_only_the_given_days(spark, tmp_path):
-    target = str(tmp_path / "user_days")
+def test_user_days_replace_only_the_given_days(spark):
+    target = new_name("user_days")
     old = feed(spark, (1, "view", "2026-03-02T10:00:00Z"), (1, "view", "2026-03-03T10:00:00Z"))
     load_user_days(spark, old, no_messages(spark), target)
     late = old.unionByName(feed(spark, (2, "view", "2026-03-02T11:00:00Z"), (2, "view", "2026-03-03T11:00:00Z")))
