@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedpulse.functions.time import report_week_start
-from feedpulse.operators import anomaly, audience, metric_store, reports
+from feedpulse.operators import anomaly, audience, counters, metric_store, reports
 from feedpulse.session import shared_dir
 from feedpulse.sources import tables
 
@@ -69,9 +69,10 @@ def alert_job(
     outbox: str,
     link: str,
     detector: anomaly.Detector = anomaly.DEFAULT,
+    stored_counters: DataFrame | None = None,
 ) -> DataFrame:
     """Judge as_of's bucket and store one message per flagged metric; nothing when none is flagged."""
-    verdicts = anomaly.classify_outliers(feed, messages, as_of, detector)
+    verdicts = counters.classify_outliers(feed, messages, as_of, stored_counters, detector)
     folder = tables.write_outbox(reports.alert_messages_of(verdicts, as_of, link), outbox, "alerts", as_of)
     return spark.read.parquet(folder)
 

@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedpulse.functions.time import as_day, as_instant
-from feedpulse.operators import anomaly, audience, engagement, estimates, journeys, metric_store, quality, reports
-from feedpulse.plans import etl, event_logs, first_seen, jobs, user_days
+from feedpulse.operators import anomaly, audience, counters, engagement, estimates, journeys, metric_store, quality, reports
+from feedpulse.plans import bucket_counters, etl, event_logs, first_seen, jobs, user_days
 from feedpulse.session import run_dir, use_utc
 from feedpulse.sources import day_tables, logs, tables
 
@@ -283,16 +283,22 @@ def median_deviation(spark, tables_dir, as_of=ALERT_AS_OF):
     return anomaly.median_deviation(*_logs(spark, tables_dir), as_of_instant(as_of))
 
 
-def classify_outliers(spark, tables_dir, as_of=ALERT_AS_OF):
-    """The verdict on each metric's point in as_of's quarter-hour."""
-    return anomaly.classify_outliers(*_logs(spark, tables_dir), as_of_instant(as_of))
+def _stored_counters(spark: SparkSession, table: str | None) -> DataFrame | None:
+    return None if table is None else spark.table(table)
 
 
-def alert_messages(spark, tables_dir, as_of=ALERT_AS_OF, link=DASHBOARD_LINK, outbox=None):
+def classify_outliers(spark, tables_dir, as_of=ALERT_AS_OF, counters_table=None):
+    """The verdict on each metric's point in as_of's quarter-hour; earlier ones can come from stored counters."""
+    stored = _stored_counters(spark, counters_table)
+    return counters.classify_outliers(*_logs(spark, tables_dir), as_of_instant(as_of), stored)
+
+
+def alert_messages(spark, tables_dir, as_of=ALERT_AS_OF, link=DASHBOARD_LINK, outbox=None, counters_table=None):
     """The 15-minute alert run: one outbox message per flagged metric; returns the stored messages."""
     feed, messages = _logs(spark, tables_dir)
     outbox = outbox or f"{run_dir(spark, 'alerts')}/outbox"
-    return jobs.alert_job(spark, feed, messages, as_of_instant(as_of), outbox, link)
+    stored = _stored_counters(spark, counters_table)
+    return jobs.alert_job(spark, feed, messages, as_of_instant(as_of), outbox, link, stored_counters=stored)
 
 
 def alert_backtest(spark, tables_dir):
@@ -300,6 +306,27 @@ def alert_backtest(spark, tables_dir):
     return anomaly.alert_backtest(*_logs(spark, tables_dir))
 
 
+def load_bucket_counters(spark, tables_dir, table=None):
+    """Store the counters of every quarter-hour, in total and by segment; returns them.
+
+    For logs stored in a database, its own counters are brought up to date with
+    the deliveries that arrived since the last load.
+    """
+    if tables_dir.startswith(logs.CATALOG):
+        stored = bucket_counters.update_counters(use_utc(spark), tables_dir.removeprefix(logs.CATALOG))
+    else:
+        stored = bucket_counters.store_counters(spark, *_logs(spark, tables_dir), table or day_tables.new_name("bucket_counters"))
+    return stored.select(
+        "bucket_start", "dimension", "dimension_value", "feed_rows", "likes", "views", "messages", "users"
+    )
+
+
+def alert_breakdown(spark, tables_dir, counters_table=None):
+    """Which os, source, country or experiment group moved the metric, for every flagged point of all history."""
+    stored = load_bucket_counters(spark, tables_dir) if counters_table is None else spark.table(counters_table)
+    return counters.alert_breakdown(stored)
+
+
 def alert_parameter_sweep(spark, tables_dir, grid=None):
     """Alert counts per detector parameter set and metric over the backtest."""
     return anomaly.alert_parameter_sweep(*_logs(spark, tables_dir), grid)
