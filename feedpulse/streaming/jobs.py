@@ -27,9 +27,11 @@ from feedpulse.plans.etl import to_table_schema
 from feedpulse.session import run_dir, use_utc
 from feedpulse.sources import schemas, tables
 from feedpulse.streaming.store import (
+    MOST_UNITS,
     batch_values,
     log_stream,
     read_table,
+    replace_results,
     run_until_caught_up,
     update_days,
 )
@@ -78,11 +80,17 @@ def _bucket_metrics_of(facts: DataFrame) -> DataFrame:
     return anomaly.bucket_counters(users).withColumn("day", F.to_date("bucket")).select(*BUCKET_METRICS.fieldNames())
 
 
+def _merged_bucket_facts(facts: DataFrame) -> DataFrame:
+    return anomaly.sum_by_bucket_and_user(facts).withColumn("day", F.to_date("bucket"))
+
+
 def _bucket_batch(store: str, after, rows: DataFrame, batch_id: int) -> None:
-    facts = anomaly.sum_by_bucket_and_user(rows).withColumn("day", F.to_date("bucket"))
-    changed = update_days(facts, f"{store}/bucket_users", f"{store}/bucket_metrics", "day", _bucket_metrics_of, batch_id)
-    if changed and after is not None:
-        after(batch_id)
+    facts = _merged_bucket_facts(rows)
+    touched = update_days(
+        facts, f"{store}/bucket_users", f"{store}/bucket_metrics", "day", _bucket_metrics_of, _merged_bucket_facts, batch_id, "bucket"
+    )
+    if touched and after is not None:
+        after(touched, batch_id)
 
 
 def run_bucket_metrics(
@@ -116,20 +124,42 @@ def streaming_bucket_metrics(spark, tables_dir, store=None, max_files_per_trigge
 # Alerts ---------------------------------------------------------------------------------
 
 
-def _rescore(spark: SparkSession, store: str, detector: anomaly.Detector, batch_id: int) -> None:
-    """Re-judge the stored buckets and store first-time flags in the outbox, once per name, bucket and severity.
+VERDICTS = T.StructType(
+    [
+        T.StructField("name", T.StringType()),
+        T.StructField("date", T.TimestampType()),
+        *[T.StructField(name, T.DoubleType()) for name in ("metric", "q1", "q3", "median", "med_diff")],
+        T.StructField("severity", T.StringType()),
+    ]
+)
+
+
+def read_verdicts(spark: SparkSession, store: str) -> DataFrame:
+    """The current verdict on every stored point."""
+    return read_table(spark, f"{store}/verdicts", VERDICTS)
+
+
+def _rescore(spark: SparkSession, store: str, detector: anomaly.Detector, touched: list, batch_id: int) -> None:
+    """Re-judge the points that the ``touched`` buckets bear on and store first-time flags in the outbox.
+
+    A bucket bears on the points of its weekly slot, so only hours of the week
+    with touched buckets are judged again. A flag is sent once per name, bucket
+    and severity.
 
     A message about the newest bucket has ``still_filling`` set: its verdict may change as the bucket's other rows arrive.
     """
     points = metrics_long(read_table(spark, f"{store}/bucket_metrics", BUCKET_METRICS))
-    verdicts = anomaly.backtest_of(points, anomaly.SERIES, "date", "metric", detector).select(
-        "name", "date", "metric", "q1", "q3", "median", "med_diff", "severity"
-    )
-    verdicts.write.mode("overwrite").parquet(f"{store}/verdicts")
-    stored = spark.read.parquet(f"{store}/verdicts")
+    week_hour = (F.col("week_day") * 24 + F.col("hour")).alias("week_hour")
+    if len(touched) <= MOST_UNITS:
+        hours = batch_values(points.where(F.col("date").isin(touched)).select(week_hour), "week_hour")
+        judged = points.where(week_hour.isin(hours))
+    else:
+        judged = points
+    verdicts = anomaly.backtest_of(judged, anomaly.SERIES, "date", "metric", detector)
+    replace_results(verdicts.select(*VERDICTS.fieldNames(), week_hour), f"{store}/verdicts", "week_hour", batch_id)
     outbox = f"{store}/outbox"
-    newest = stored.agg(F.max("date")).first()[0]
-    flagged = stored.where(F.col("severity").isNotNull())
+    newest = points.agg(F.max("date")).first()[0]
+    flagged = read_verdicts(spark, store).where(F.col("severity").isNotNull())
     if tables.exists(spark, outbox):
         # The schema is given: until something is flagged, the outbox holds no file to take it from.
         sent = spark.read.schema("name string, date timestamp, severity string, batch long").option("basePath", outbox)
@@ -170,9 +200,7 @@ def streaming_alerts(spark, tables_dir, store=None, max_files_per_trigger=None,
         after=functools.partial(_rescore, spark, store, detector),
         max_files_per_trigger=max_files_per_trigger,
     )
-    if not tables.exists(spark, f"{store}/verdicts"):
-        _rescore(spark, store, detector, -1)
-    return spark.read.parquet(f"{store}/verdicts")
+    return read_verdicts(spark, store)
 
 
 # Daily active users ---------------------------------------------------------------------
@@ -186,7 +214,7 @@ def _daily_users_of(users: DataFrame) -> DataFrame:
 
 def _daily_users_batch(store: str, rows: DataFrame, batch_id: int) -> None:
     update_days(
-        rows.distinct(), f"{store}/user_days", f"{store}/daily_active_users", "date", _daily_users_of, batch_id
+        rows.distinct(), f"{store}/user_days", f"{store}/daily_active_users", "date", _daily_users_of, DataFrame.distinct, batch_id
     )
 
 
@@ -213,7 +241,7 @@ def _engagement_of(facts: DataFrame) -> DataFrame:
 def _engagement_batch(store: str, rows: DataFrame, batch_id: int) -> None:
     facts = engagement.sum_facts(rows)
     update_days(
-        facts, f"{store}/engagement_facts", f"{store}/engagement_daily", "event_date", _engagement_of, batch_id
+        facts, f"{store}/engagement_facts", f"{store}/engagement_daily", "event_date", _engagement_of, engagement.sum_facts, batch_id
     )
 
 
@@ -251,13 +279,18 @@ def _with_date(points: DataFrame) -> DataFrame:
     return points.withColumn("bucket_date", F.to_date("bucket_start"))
 
 
+def _merged_points(facts: DataFrame) -> DataFrame:
+    return _with_date(merge_latest(facts))
+
+
 def _latest_batch(store: str, rows: DataFrame, batch_id: int) -> None:
     update_days(
         _with_date(latest_values(rows)),
         f"{store}/metric_point_reports",
         f"{store}/metric_points_latest",
         "bucket_date",
-        lambda facts: _with_date(merge_latest(facts)),
+        _merged_points,
+        _merged_points,
         batch_id,
     )
 

@@ -12,9 +12,11 @@ import shutil
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from feedpulse.operators import sql
 from feedpulse.streaming import jobs
+from feedpulse.streaming import store as streaming_store
 from tests.conftest import assert_same
 
 WHOLE = {"as_of": "9999-01-01 00:00:00", "known_at": "9999-01-01 00:00:00"}
@@ -85,7 +87,7 @@ def test_alert_stream_sends_each_flag_once(spark, odd, tmp_path):
     outbox = spark.read.parquet(f"{store}/outbox")
     keys = outbox.groupBy("name", "date", "severity").count()
     assert keys.where("count > 1").count() == 0
-    flagged = spark.read.parquet(f"{store}/verdicts").where("severity IS NOT NULL")
+    flagged = jobs.read_verdicts(spark, store).where("severity IS NOT NULL")
     assert flagged.join(outbox, ["name", "date", "severity"], "left_anti").count() == 0
 
 
@@ -110,10 +112,37 @@ def test_replay_after_a_stop_between_delete_and_write(spark, odd, tmp_path, job,
     assert last > 0
     (commits / str(last)).unlink()
     (commits / f".{last}.crc").unlink(missing_ok=True)
-    facts = next(p for p in store.glob("*/*/batch=*") if p.name == f"batch={last}")
+    results = {RESULT_TABLES[job], "verdicts", "outbox"}
+    facts = next(p for p in store.glob(f"*/*/batch={last}") if p.parts[-3] not in results)
     lost_day = store / RESULT_TABLES[job] / facts.parent.name
     assert lost_day.exists()
     shutil.rmtree(lost_day)
     shutil.rmtree(facts)
     result = getattr(jobs, job)(spark, landing, store=str(store), max_files_per_trigger=1)
     assert_same(result, sql.render(sql_name, **WHOLE), odd)
+
+
+@pytest.mark.parametrize("job,sql_name", [c for c in CASES if c[0] in RESULT_TABLES], ids=list(RESULT_TABLES))
+def test_merged_parts_keep_the_results(spark, odd, tmp_path, monkeypatch, job, sql_name):
+    monkeypatch.setattr(streaming_store, "MERGE_AFTER", 2)
+    store = tmp_path / "store"
+    land(odd, str(tmp_path / "landing"), parts=4, upto=4)
+    result = getattr(jobs, job)(spark, str(tmp_path / "landing"), store=str(store), max_files_per_trigger=2)
+    assert list(store.glob("*/*/batch=upto-*"))
+    assert_same(result, sql.render(sql_name, **WHOLE), odd)
+
+
+def test_a_batch_recomputes_only_the_buckets_it_touches(spark, tmp_path):
+    counted = []
+
+    def summarise(facts):
+        counted.append(sorted(r.unit for r in facts.select("unit").distinct().collect()))
+        return facts.groupBy("day", "unit").agg(F.sum("n").alias("n"))
+
+    for batch, rows in enumerate([[(1, 1, 1), (1, 2, 1), (2, 5, 1)], [(1, 2, 4)], [(1, 3, 9)]]):
+        facts = spark.createDataFrame(rows, "day int, unit int, n long")
+        paths = f"{tmp_path}/facts", f"{tmp_path}/results"
+        streaming_store.update_days(facts, *paths, "day", summarise, summarise, batch, "unit")
+    found = streaming_store.read_table(spark, paths[1], facts.schema).collect()
+    assert counted == [[1, 2, 5], [2], [3]]
+    assert sorted(map(tuple, found)) == [(1, 1, 1), (1, 2, 5), (1, 3, 9), (2, 5, 1)]
