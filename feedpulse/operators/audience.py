@@ -72,27 +72,18 @@ def monthly_active_users(feed: DataFrame, as_of: dt.datetime) -> DataFrame:
 
 
 def weekly_active_users(feed: DataFrame, as_of: dt.datetime) -> DataFrame:
+    rows = since(feed, day_start(report_week_start(as_of)), as_of)
+    return wau_of(rows.select("user_id", F.to_date("time").alias("date"), F.lit(1).alias("in_feed")))
+
+
+def _reported_days(feed: DataFrame, messages: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """Both logs since the Monday of eight days ago, with their ``date``."""
     start = day_start(report_week_start(as_of))
-    return (
-        since(feed, start, as_of)
-        .groupBy(F.trunc(F.to_date("time"), "week").alias("week"))
-        .agg(F.count_distinct("user_id").alias("wau"))
-    )
+    return app_activity(since(feed, start, as_of), since(messages, start, as_of)).withColumn("date", F.to_date("time"))
 
 
 def daily_active_users(feed: DataFrame, messages: DataFrame, as_of: dt.datetime) -> DataFrame:
-    start = day_start(report_week_start(as_of))
-    return (
-        app_activity(since(feed, start, as_of), since(messages, start, as_of))
-        .groupBy(F.to_date("time").alias("date"))
-        .agg(F.count_distinct("user_id").alias("dau"))
-        .select(
-            F.weekofyear("date").alias("iso_week"),
-            iso_weekday("date").alias("day_of_week"),
-            "date",
-            "dau",
-        )
-    )
+    return dau_of(_reported_days(feed, messages, as_of))
 
 
 def user_first_seen(feed: DataFrame, messages: DataFrame, as_of: dt.datetime) -> DataFrame:
@@ -125,38 +116,22 @@ def new_users_by_source(feed: DataFrame, messages: DataFrame, as_of: dt.datetime
 
 
 def feature_share(feed: DataFrame, messages: DataFrame, as_of: dt.datetime) -> DataFrame:
-    """Per day, shares of active users with a feed row and with a sent message.
-
-    One flag aggregate per (day, user) replaces the left joins of a users table
-    with the feed and messenger tables, so nobody is counted twice and unmatched
-    ids never turn into phantom users.
-    """
-    start = day_start(report_week_start(as_of))
-    per_user = (
-        app_activity(since(feed, start, as_of), since(messages, start, as_of))
-        .groupBy(F.to_date("time").alias("dt"), "user_id")
-        .agg(F.max("in_feed").alias("in_feed"), F.max("in_messages").alias("in_messages"))
-    )
-    return per_user.groupBy("dt").agg(
-        ratio(F.sum("in_feed"), F.count(F.lit(1))).alias("feed_share"),
-        ratio(F.sum("in_messages"), F.count(F.lit(1))).alias("message_share"),
-    )
+    return shares_of(_reported_days(feed, messages, as_of))
 
 
 def sticky_factor(feed: DataFrame, as_of: dt.datetime) -> DataFrame:
-    """Daily feed users over the feed users of [as_of - 30 days, D 00:00), rounded half to even.
+    """Daily feed users over the feed users of [as_of - 30 days, D 00:00), rounded half to even."""
+    rows = since(feed, as_of - STICKY_WINDOW, min(day_start(as_of.date()), as_of))
+    return sticky_factor_of(rows.select(F.to_date("time").alias("date"), "user_id").distinct())
+
+
+def sticky_factor_of(pairs: DataFrame) -> DataFrame:
+    """Stickiness from a window's distinct (date, user_id) pairs.
 
-    One scan: the distinct (day, user) pairs give each day's users and, through
-    each user's first day in the window, the window's distinct users, which a
-    sum over the (at most 31-row) daily series spreads to every day.
+    The pairs give each day's users and, through each user's first day, the
+    window's distinct users, which a sum over the (at most 31-row) daily series
+    spreads to every day.
     """
-    end = day_start(as_of.date())
-    start = as_of - STICKY_WINDOW
-    pairs = (
-        since(feed, start, min(end, as_of))
-        .select(F.to_date("time").alias("date"), "user_id")
-        .distinct()
-    )
     daily = pairs.groupBy("date").agg(F.count(F.lit(1)).alias("dau"))
     newcomers = (
         pairs.groupBy("user_id")
@@ -255,53 +230,33 @@ def sticky_factor_history(feed: DataFrame, run_time: dt.time = dt.time(11, 0)) -
     )
 
 
-def activity_days(feed: DataFrame, messages: DataFrame, as_of: dt.datetime) -> DataFrame:
-    """Distinct (user_id, source, date) over both logs before as_of, with in_feed / in_messages flags.
-
-    The app report derives MAU, WAU, DAU, first-seen days and feature shares
-    from this one aggregate, so each log is scanned once for all of them.
-    """
-    return (
-        app_activity(until(feed, as_of), until(messages, as_of))
-        .groupBy("user_id", "source", F.to_date("time").alias("date"))
-        .agg(F.max("in_feed").alias("in_feed"), F.max("in_messages").alias("in_messages"))
-    )
-
-
-def mau_of(days: DataFrame) -> DataFrame:
+def wau_of(days: DataFrame) -> DataFrame:
+    """Distinct feed users per week of some days' activity."""
     return (
         days.where(F.col("in_feed") == 1)
-        .groupBy(F.trunc("date", "month").alias("month"))
-        .agg(F.count_distinct("user_id").alias("mau"))
-    )
-
-
-def wau_of(days: DataFrame, as_of: dt.datetime) -> DataFrame:
-    return (
-        days.where((F.col("in_feed") == 1) & (F.col("date") >= F.lit(report_week_start(as_of))))
         .groupBy(F.trunc("date", "week").alias("week"))
         .agg(F.count_distinct("user_id").alias("wau"))
     )
 
 
-def dau_of(days: DataFrame, as_of: dt.datetime) -> DataFrame:
+def dau_of(days: DataFrame) -> DataFrame:
+    """Distinct app users per day."""
     return (
-        days.where(F.col("date") >= F.lit(report_week_start(as_of)))
-        .groupBy("date")
+        days.groupBy("date")
         .agg(F.count_distinct("user_id").alias("dau"))
         .select(F.weekofyear("date").alias("iso_week"), iso_weekday("date").alias("day_of_week"), "date", "dau")
     )
 
 
-def first_seen_of(days: DataFrame) -> DataFrame:
-    return days.groupBy("user_id", "source").agg(F.min("date").alias("reg_day"))
-
+def shares_of(days: DataFrame) -> DataFrame:
+    """Per day, shares of active users with a feed row and with a sent message.
 
-def shares_of(days: DataFrame, as_of: dt.datetime) -> DataFrame:
-    per_user = (
-        days.where(F.col("date") >= F.lit(report_week_start(as_of)))
-        .groupBy(F.col("date").alias("dt"), "user_id")
-        .agg(F.max("in_feed").alias("in_feed"), F.max("in_messages").alias("in_messages"))
+    One flag aggregate per (day, user) replaces the left joins of a users table
+    with the feed and messenger tables, so nobody is counted twice and unmatched
+    ids never turn into phantom users.
+    """
+    per_user = days.groupBy(F.col("date").alias("dt"), "user_id").agg(
+        F.max("in_feed").alias("in_feed"), F.max("in_messages").alias("in_messages")
     )
     return per_user.groupBy("dt").agg(
         ratio(F.sum("in_feed"), F.count(F.lit(1))).alias("feed_share"),

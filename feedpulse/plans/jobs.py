@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedpulse.functions.time import report_week_start
-from feedpulse.operators import anomaly, audience, counters, metric_store, reports
+from feedpulse.operators import anomaly, audience, calendar, counters, metric_store, reports
 from feedpulse.session import shared_dir
 from feedpulse.sources import tables
 
@@ -37,23 +37,30 @@ def feed_report_job(
 
 
 def app_report_job(
-    spark: SparkSession, feed: DataFrame, messages: DataFrame, as_of: dt.datetime, outbox: str, charts: str
+    spark: SparkSession,
+    feed: DataFrame,
+    messages: DataFrame,
+    as_of: dt.datetime,
+    outbox: str,
+    charts: str,
+    stored_calendar: DataFrame | None = None,
 ) -> DataFrame:
-    """The app report from one shared activity base.
+    """The app report from a calendar of who was active on which day.
 
-    The distinct (user, source, day) base is checkpointed to the shared folder,
-    so the message and the chart rows read it instead of scanning the logs
-    again, and a lost executor does not force a recomputation from the logs.
+    With a stored calendar, the logs are read for as_of's day and for the first
+    day of the stickiness window only. The activity before as_of is checkpointed
+    to the shared folder, since every figure of the report reads it.
     """
     shared_dir(spark)
-    days = audience.activity_days(feed, messages, as_of).checkpoint()
-    dau = audience.dau_of(days, as_of)
-    new_users = audience.new_users_from(audience.first_seen_of(days), report_week_start(as_of))
-    shares = audience.shares_of(days, as_of)
+    active = calendar.calendar_until(feed, messages, as_of, stored_calendar).checkpoint()
+    week_start = report_week_start(as_of)
+    days = calendar.active_days(active, week_start)
+    dau, shares = audience.dau_of(days), audience.shares_of(days)
+    new_users = audience.new_users_from(calendar.first_seen(active), week_start)
     changes = audience.period_change_of(
-        audience.change_series(audience.mau_of(days), audience.wau_of(days, as_of), dau, new_users)
+        audience.change_series(calendar.monthly_users(active), audience.wau_of(days), dau, new_users)
     )
-    sticky = audience.sticky_factor(feed, as_of)
+    sticky = calendar.sticky_factor(active, feed, as_of)
     folder = tables.write_outbox(reports.app_report_of(dau, changes, sticky, shares, as_of), outbox, "app_report", as_of)
     reports.app_chart_data_of(dau, new_users, shares).coalesce(1).write.mode("overwrite").parquet(
         _charts_folder(charts, "app_report", as_of)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from feedpulse.functions.time import as_day, as_instant
 from feedpulse.operators import anomaly, audience, counters, engagement, estimates, journeys, metric_store, quality, reports
-from feedpulse.plans import bucket_counters, etl, event_logs, first_seen, jobs, user_days
+from feedpulse.plans import bucket_counters, etl, event_logs, first_seen, jobs, user_calendar, user_days
 from feedpulse.session import run_dir, use_utc
 from feedpulse.sources import day_tables, logs, tables
 
@@ -230,12 +230,16 @@ def feed_chart_data(spark, tables_dir, as_of=REPORT_AS_OF):
     return reports.feed_chart_data(_feed(spark, tables_dir), as_of_instant(as_of))
 
 
-def app_report(spark, tables_dir, as_of=REPORT_AS_OF, outbox=None, charts=None):
-    """The daily app report: message to the outbox and chart rows; returns the stored message."""
+def app_report(spark, tables_dir, as_of=REPORT_AS_OF, outbox=None, charts=None, calendar_table=None):
+    """The daily app report: message to the outbox and chart rows; returns the stored message.
+
+    Days before as_of's can come from a stored calendar (see ``load_user_calendar``).
+    """
     folder = run_dir(spark, "app_report")
     feed, messages = _logs(spark, tables_dir)
+    stored = None if calendar_table is None else spark.table(calendar_table)
     return jobs.app_report_job(
-        spark, feed, messages, as_of_instant(as_of), outbox or f"{folder}/outbox", charts or f"{folder}/charts"
+        spark, feed, messages, as_of_instant(as_of), outbox or f"{folder}/outbox", charts or f"{folder}/charts", stored
     )
 
 
@@ -455,6 +459,16 @@ def load_user_days(spark, tables_dir, first_day=None, last_day=None, target=None
     return user_days.load_user_days(spark, feed, messages, target, first_day, last_day)
 
 
+def load_user_calendar(spark, tables_dir, first_day=None, last_day=None, target=None):
+    """Store who was active on which days of each month, as bits (in a new table by default); returns the table."""
+    first_day = None if first_day is None else as_day(first_day)
+    last_day = None if last_day is None else as_day(last_day)
+    stored = user_calendar.load_user_calendar(
+        spark, *_logs(spark, tables_dir), target or day_tables.new_name("user_calendar"), first_day, last_day
+    )
+    return stored.select("month", "user_id", "source", "feed_days", "message_days")
+
+
 def user_sessions(spark, tables_dir, gap_minutes=30):
     """Each user's sessions over both logs, with their views, likes and messages."""
     return journeys.user_sessions(*_logs(spark, tables_dir), int(gap_minutes))
