@@ -15,8 +15,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedpulse.functions.time import as_day, as_instant
-from feedpulse.operators import anomaly, audience, counters, engagement, estimates, journeys, metric_store, quality, reports
+from feedpulse.functions.time import as_day, as_instant, day_start, rows_within
+from feedpulse.operators import (
+    anomaly, audience, counters, engagement, estimates, experiments, forecast,
+    journeys, metric_store, quality, reports,
+)
 from feedpulse.plans import bucket_counters, etl, event_logs, first_seen, jobs, user_calendar, user_days
 from feedpulse.session import run_dir, use_utc
 from feedpulse.sources import day_tables, logs, tables
@@ -441,6 +444,21 @@ def retention_by_cohort(spark, tables_dir):
     return audience.retention_by_cohort(*_logs(spark, tables_dir))
 
 
+def experiment_results(spark, tables_dir, first_day=None, last_day=None):
+    """Differences in CTR, likes, views and messages per user between each pair of A/B groups, with their significance."""
+    start = None if first_day is None else day_start(as_day(first_day))
+    end = None if last_day is None else day_start(as_day(last_day) + dt.timedelta(days=1))
+    return experiments.experiment_results(*[rows_within(log, start, end) for log in _logs(spark, tables_dir)])
+
+
+def metric_points_forecast(spark, tables_dir, as_of=None):
+    """Every metric series' expected value for each quarter-hour of the week from ``as_of`` (default: the store's last week)."""
+    points = _points(spark, tables_dir)
+    as_of = forecast.default_as_of(points) if as_of is None else as_of_instant(as_of)
+    # An empty store has no last week, and no series to forecast at any time.
+    return forecast.forecast_week(points, as_of or as_of_instant("1970-01-01"))
+
+
 def load_event_logs(spark, tables_dir, database=None, delivery="whole"):
     """Store both logs in ``database`` (new by default) as one delivery each; returns what is stored per log and day."""
     feed, messages = _logs(spark, tables_dir)
