@@ -1,6 +1,7 @@
 """Pack documents into training sequences next to lexically related ones.
 
-Documents are dealt to shards of bounded size. Each shard builds a BM25 inverted
+Documents are dealt to shards of bounded size, those that share a rare word to the
+same one, wherever they lie in the corpus. Each shard builds a BM25 inverted
 index over its token ids. A window starts with a seed document and is filled
 with the unused documents that BM25 ranks closest to it. The document that no
 longer fits is cut, and its rest seeds the next window, so only the last window
@@ -12,18 +13,28 @@ from __future__ import annotations
 import functools
 import json
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import tiktoken
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
+
+from feedpulse.llm.store import stored
 
 WINDOW = 2048
 END_ID = 1
 SHARD_BYTES = 16_000_000
 QUERY_TERMS = 16
+#: Documents are compared by this many of their words, those with the least hashes.
+SKETCH_WORDS = 32
+#: Words bring documents together if these have at most this part of a shard's bytes.
+GROUP_SHARE = 1 / 16
+#: The fast encoder fails on white space of several 100,000 characters.
+_LONG_BLANK = re.compile(r"\s{50000}")
 _K1, _B = 1.2, 0.75
 #: How byte-level vocabularies cut a text before merging bytes: contractions, letters, digits, signs, white space.
 _CUTS = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
@@ -46,12 +57,21 @@ def encoder(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding(os.path.basename(path), pat_str=_CUTS, mergeable_ranks=ranks, special_tokens=special)
 
 
+@functools.lru_cache(2)
+def plain_encoder(path: str) -> Tokenizer:
+    """The vocabulary file's own encoder: slower, but it takes any text."""
+    return Tokenizer.from_file(path)
+
+
 def document_ids(texts: list[str], path: str) -> list[np.ndarray]:
     """Token ids of each text with the end id; the names of special tokens give their ids."""
     coder = encoder(path)
     special = coder.special_tokens_set
     out = []
     for text in texts:
+        if len(text) >= 50_000 and _LONG_BLANK.search(text):
+            out.append(np.array([*plain_encoder(path).encode(text, add_special_tokens=False).ids, END_ID], "<u4"))
+            continue
         named = any(map(text.__contains__, special))
         ids = coder.encode(text, allowed_special="all") if named else coder.encode_ordinary(text)
         ids.append(END_ID)
@@ -130,6 +150,38 @@ def pack(docs: list[np.ndarray], window: int = WINDOW) -> Iterator[tuple[int, in
                 seed, near = (chosen, []) if start < len(docs[chosen]) else (None, [])
 
 
+def _shared_words(texts: DataFrame, most_bytes: float) -> DataFrame:
+    """For each ``id`` and ``code``, the rarest of its sketch's words that other texts share too, as ``word``.
+
+    Words whose texts have more than ``most_bytes`` together are left out.
+    """
+    words = F.transform(F.split(F.lower("body"), r"\s+"), lambda w: F.xxhash64(w))
+    sketch = F.slice(F.array_sort(F.array_distinct(words)), 1, SKETCH_WORDS)
+    sketches = stored(texts.select("id", "code", "bytes", sketch.alias("words")), "packing")
+    held = sketches.select("id", "code", "bytes", F.explode("words").alias("word"))
+    spread = stored(held.groupBy("word").agg(F.count("*").alias("n"), F.sum("bytes").alias("bytes")), "packing")
+    # Each of these has a thousandth of the texts, so there are at most 1,000 * SKETCH_WORDS.
+    common = spread.where((F.col("bytes") > most_bytes) & (F.col("n") > sketches.count() / 1000)).select("word")
+    rare = spread.where((F.col("n") > 1) & (F.col("bytes") <= most_bytes)).select("word", "n")
+    return (
+        held.join(F.broadcast(common), "word", "left_anti")
+        .join(rare, "word")
+        .groupBy("id", "code")
+        .agg(F.min(F.struct("n", "word")).word.alias("word"))
+    )
+
+
+def _in_shards(docs: DataFrame, key: str, body: Column, shard_bytes: int) -> DataFrame:
+    """``key``, ``body`` and ``shard`` of every document; texts without a shared rare word are dealt at random."""
+    rows = docs.select(F.col(key).alias("key"), body.alias("body"), F.monotonically_increasing_id().alias("row"))
+    texts = rows.select(F.col("key").alias("id"), F.xxhash64("body").alias("code"), "body", (F.octet_length("body") + 64).alias("bytes"))
+    total = texts.agg(F.sum("bytes")).first()[0] or 0
+    words = _shared_words(texts, shard_bytes * GROUP_SHARE)
+    same = rows["key"].eqNullSafe(words["id"]) & (F.xxhash64(rows["body"]) == words["code"])
+    dealt = F.pmod(F.xxhash64(F.coalesce("word", "row")), F.lit(total // shard_bytes + 1))
+    return rows.join(words, same, "left").select("key", "body", dealt.alias("shard"))
+
+
 def pack_documents(
     docs: DataFrame, key: str = "doc_id", text: str = "text", tokenizer: str | None = None,
     window: int = WINDOW, shard_bytes: int = SHARD_BYTES,
@@ -145,8 +197,6 @@ def pack_documents(
     """
     path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     body = F.coalesce(F.col(text), F.lit(""))
-    total = docs.agg(F.sum(F.octet_length(body) + 64)).first()[0] or 0
-    shard = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(total // shard_bytes + 1))
     kind = docs.schema[key].dataType.simpleString()
 
     def fill(rows: pa.Table) -> pa.Table:
@@ -161,7 +211,7 @@ def pack_documents(
         })
 
     return (
-        docs.select(F.col(key).alias("key"), body.alias("body"), shard.alias("shard"))
+        _in_shards(docs, key, body, shard_bytes)
         .groupBy("shard")
         .applyInArrow(fill, f"key {kind}, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long")
         .withColumnRenamed("key", key)
