@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
 from feedpulse.llm.components import components
-from feedpulse.llm.store import broadcast_if_small, stored
+from feedpulse.llm.store import broadcast_if_small, every_column, stored
 from feedpulse.llm.words import WordCodes, mixed, window_codes
 
 SHINGLE_WORDS = 5
@@ -327,7 +327,7 @@ def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text
     )
     gone, repeated = stored(gone.distinct(), "jaccard"), stored(repeated, "jaccard")
     same = F.col(f"row.{key}").cast("long").eqNullSafe(F.col("of")) & (F.xxhash64(F.coalesce(F.col(f"row.{text}"), F.lit(""))) == F.col("text_code"))
-    rows = docs.select(F.struct(*docs.columns).alias("row"))
+    rows = docs.select(F.struct(*every_column(docs)).alias("row"))
     once = None if repeated.isEmpty() else rows.join(broadcast_if_small(repeated), same, "left_semi").select("row.*").dropDuplicates([key, text])
     kept = rows.join(broadcast_if_small(gone.unionByName(repeated)), same, "left_anti").select("row.*")
     return kept if once is None else kept.unionByName(once)

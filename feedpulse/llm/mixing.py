@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedpulse.llm.store import BROADCAST_ROWS, stored
+from feedpulse.llm.store import BROADCAST_ROWS, every_column, stored
 
 WORD = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (5.0, 2.0, 1.0)
@@ -200,7 +200,7 @@ def mix_sources(
         docs.select(F.col(source).alias("source"), size.alias("size"), place.alias("place")), "mixing"
     )
     plan = mixing_plan(sized, weights, most_copies)
-    rows = docs.select(F.struct(*docs.columns).alias("row"), size.alias("size"), place.alias("place"))
+    rows = docs.select(F.struct(*every_column(docs)).alias("row"), size.alias("size"), place.alias("place"))
     total = F.col("copies") + _taken_once(F.col("size"), F.col("place")).cast("long")
     wanted = F.when(F.col("size") == 0, F.lit(1)).otherwise(total).cast("int")
     return (

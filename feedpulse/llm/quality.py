@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from feedpulse.llm.store import every_column
 from feedpulse.llm.words import WordCodes, window_codes
 
 REPEAT_WINDOW = 8
@@ -110,7 +111,7 @@ def passes(failed: Column, policy: str | Sequence[str] = "v2") -> Column:
 def keep_passing(docs: DataFrame, text: str = "text", policy: str = "v2") -> DataFrame:
     """The rows of ``docs`` that pass the policy, with their columns as they are."""
     body = F.coalesce(F.col(text), F.lit("")).cast("binary")
-    judged = docs.select(F.struct(*docs.columns).alias("row"), _measures(body).alias("measured"))
+    judged = docs.select(F.struct(*every_column(docs)).alias("row"), _measures(body).alias("measured"))
     judged = judged.select("row", "measured.*").withColumn("failed", failure_bits())
     return judged.where(passes(F.col("failed"), policy)).select("row.*")
 
