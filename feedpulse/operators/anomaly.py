@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from feedpulse.functions.numeric import ratio
 from feedpulse.functions.time import (
-    SLOT, bucket_of, bucket_start, iso_weekday, rows_in_weekly_slot, rows_within, slot_columns,
+    SLOT, bucket_of, bucket_start, rows_in_weekly_slot, rows_within, slot_columns,
 )
 
 METRIC_NAMES = ("dau", "likes count", "views count", "ctr", "messages count")

@@ -1,7 +1,5 @@
 """Writers for the stored tables.
 
-* Folders partitioned by day, whose days are overwritten (see ``day_tables`` for
-  catalog tables, of which readers never see half a day).
 * The outbox: messages keyed by job and run, replaced when a run is repeated.
 * Snapshots: a table rewritten as a new numbered version; readers take the
   newest complete one, so a stopped write never becomes visible.
@@ -13,7 +11,6 @@ import datetime as dt
 import re
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _SUCCESS = "_SUCCESS"
@@ -59,16 +56,6 @@ def by_partition(df: DataFrame, *columns: str) -> DataFrame:
     return df.hint("rebalance", *columns)
 
 
-def replace_days(df: DataFrame, table: str, column: str = "event_date") -> None:
-    """Replace every day present in ``df``, leaving the other days as they are."""
-    (
-        by_partition(df, column).write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(column)
-        .parquet(table)
-    )
-
-
 # Outbox ---------------------------------------------------------------------------------
 
 
