@@ -7,7 +7,9 @@ shingles in which the sets differ. Two sketches serve:
 - a wide, sparse one, 2**64 bits kept as the positions of its set bits. Linked
   sets share at least three quarters of either, so by the pigeonhole principle
   one of the first ``n // 4 + 1`` set bits of each is the same. These bits, the
-  rarest first, are the join keys.
+  rarest first, are the join keys. A key's place in that order bounds the size
+  of the sets it can link its own to, so texts that share little more than a
+  template do not meet under its words.
 - dense ones, of 1,024 bits for all and wider by size for the pairs still left,
   whose Hamming distance discards most other pairs before the sets themselves
   are compared.
@@ -107,7 +109,7 @@ def _key_rows(common: np.ndarray, counts: np.ndarray, group_rows: int):
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes, done = WordCodes(), set()
         for batch in batches:
-            keys, classes, parts = [], [], []
+            keys, classes, parts, reaches = [], [], [], []
             for body in batch.column("body").to_pylist():
                 shingles = shingle_set(body, codes)
                 own = _set_code(shingles)
@@ -122,10 +124,13 @@ def _key_rows(common: np.ndarray, counts: np.ndarray, group_rows: int):
                 splits = times[first] // group_rows
                 parts.append(np.where(splits > 0, own % (splits + 1) + 1, 0).astype(np.int32))
                 classes.append(np.full(len(first), own, np.int64))
+                # A set first shared here shares at most the bits from here on, which bounds the size of the other.
+                reaches.append((100 * len(shingles) - (100 + PERCENT) * np.arange(len(first))) // PERCENT)
             if keys:
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.concatenate(parts)), pa.array(np.concatenate(classes))],
-                    ["bit", "part", "class"],
+                    [pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.concatenate(parts)), pa.array(np.concatenate(classes)),
+                     pa.array(np.concatenate(reaches), pa.int64())],
+                    ["bit", "part", "class", "reach"],
                 )
 
     return emit
@@ -221,6 +226,33 @@ def _candidates(rows: DataFrame, classes: DataFrame) -> DataFrame:
     )
 
 
+def _band(size: Column) -> Column:
+    """Sizes within a tenth of each other or so; linked sets lie at most three bands apart."""
+    return F.floor(10 * F.log(size)).cast("int")
+
+
+def _pairs_apart(keys: DataFrame) -> DataFrame:
+    """Distinct pairs ``a`` < ``b`` of classes with different roots that may be linked and first meet under one of ``keys``.
+
+    The smaller set of a pair must reach its own size at least, and the larger
+    one the smaller's; they are joined by key and band of the smaller size.
+    """
+    side = F.struct("n_shingles", "sketch")
+    small = keys.where("reach >= n_shingles").select(
+        "bit", _band(F.col("n_shingles")).alias("band"), F.col("class").alias("s"), F.col("root").alias("root_s"), F.col("reach").alias("reach_s"), side.alias("x")
+    )
+    least, most = F.ceil(F.col("n_shingles") * PERCENT / 100), F.least("n_shingles", "reach")
+    large = keys.where(most >= least).select(
+        "bit", F.explode(F.sequence(_band(least), _band(most))).alias("band"),
+        F.col("class").alias("l"), F.col("root").alias("root_l"), F.col("reach").alias("reach_l"), side.alias("y"),
+    )
+    met = small.join(large, ["bit", "band"]).where(
+        (F.col("root_s") != F.col("root_l")) & (F.col("x.n_shingles") <= F.col("y.n_shingles"))
+        & (F.col("reach_s") >= F.col("y.n_shingles")) & (F.col("reach_l") >= F.col("x.n_shingles")) & _could_link("x", "y")
+    )
+    return met.select(F.least("s", "l").alias("a"), F.greatest("s", "l").alias("b")).distinct()
+
+
 def _class_roots(bodies: DataFrame, classes: DataFrame, common: DataFrame, group_rows: int) -> DataFrame:
     """``node`` and ``root`` for each class linked to a smaller one, directly or not."""
     table = common.groupBy("common").agg(F.sum("n_shingles").alias("n")).orderBy(F.desc("n"), "common").limit(COMMON_KEPT)
@@ -230,35 +262,27 @@ def _class_roots(bodies: DataFrame, classes: DataFrame, common: DataFrame, group
     counts = table["n"].to_numpy(np.int64)[order]
 
     # Each shared key names one of its classes, by a different order for each key, as the others' partner.
-    keys = bodies.select("body").mapInArrow(_key_rows(codes, counts, group_rows), "bit long, part int, class long")
+    keys = bodies.select("body").mapInArrow(_key_rows(codes, counts, group_rows), "bit long, part int, class long, reach long")
     group = Window.partitionBy("bit", "part")
     turned = F.col("class").bitwiseXOR(F.col("bit"))
     shared = (
         keys.withColumn("low", F.min(turned).over(group))
         .withColumn("high", F.max(turned).over(group))
         .where("low <> high OR part > 0")
-        .select("bit", "class", F.col("low").bitwiseXOR(F.col("bit")).alias("partner"))
+        .select("bit", "class", "reach", F.col("low").bitwiseXOR(F.col("bit")).alias("partner"))
     )
     shared = stored(shared, "jaccard")
     first = _verified(stored(_candidates(shared.select(F.col("class").alias("a"), F.col("partner").alias("b")), classes), "jaccard"), classes, bodies)
 
-    # What the partners left apart is compared with every class of another component under the same key.
+    # What the partners left apart is compared with the classes of other components that the same key can link.
     roots = components(first)
     placed = (
-        shared.select("bit", "class").join(roots.withColumnRenamed("node", "class"), "class", "left")
-        .select("bit", "class", F.coalesce("root", "class").alias("root"))
+        shared.select("bit", "class", "reach").join(roots.withColumnRenamed("node", "class"), "class", "left")
+        .select("bit", "class", "reach", F.coalesce("root", "class").alias("root"))
     )
     mixed_keys = placed.groupBy("bit").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
     apart = placed.join(mixed_keys.select("bit"), "bit").join(classes.select("class", "n_shingles", "sketch"), "class")
-    apart = stored(apart, "jaccard")
-    side = F.struct("n_shingles", "sketch")
-    left = apart.select("bit", F.col("class").alias("a"), F.col("root").alias("root_a"), side.alias("x"))
-    right = apart.select("bit", F.col("class").alias("b"), F.col("root").alias("root_b"), side.alias("y"))
-    pairs = stored(
-        left.join(right, "bit").where((F.col("a") < F.col("b")) & (F.col("root_a") != F.col("root_b")) & _could_link("x", "y"))
-        .select("a", "b").distinct(),
-        "jaccard",
-    )
+    pairs = stored(_pairs_apart(stored(apart, "jaccard")), "jaccard")
     if pairs.isEmpty():
         return roots
     stars = roots.select(F.col("node").alias("a"), F.col("root").alias("b"))
