@@ -12,6 +12,7 @@ import functools
 import html
 import random
 import re
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 from zlib import crc32
@@ -31,29 +32,49 @@ _MARK = re.compile(r"<!--|<[!?][^>]*>?|<(/?)([A-Za-z][^\s/>]*)((?:[^>\"'<]++|\"[
 _NAMES = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.IGNORECASE)
 _WORD = re.compile(r"[a-z]+")
 #: Elements whose content is never text of the page.
-UNREAD = frozenset("script style template noscript iframe object svg math title textarea select canvas audio video".split())
-#: Those of them that have no content if their tag ends in ``/>``.
-CLOSABLE = frozenset(("svg", "math"))
+UNREAD = frozenset("script style template noscript iframe object svg title textarea select canvas audio video".split())
 #: Elements that stay within a line of text.
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big br button cite code data del dfn em font i img input ins kbd label mark meter q s samp small "
-    "span strike strong sub sup time tt u var wbr".split()
+    "span strike strong sub sup time tt u var wbr "
+    # Formulas are part of the line they stand in.
+    "math semantics annotation annotation-xml mi mn mo ms mspace mtext mrow mfrac msqrt mroot msub msup msubsup munder mover munderover "
+    "mmultiscripts mprescripts mtable mtr mtd mstyle merror mpadded mphantom".split()
 )
 #: Elements without content or end tag.
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
 
 class Block(NamedTuple):
-    """A block's text, the element words above it from the outside in, and its share of linked characters."""
+    """A block's text, the hashed words of all elements above it and of the two nearest, and its share of linked characters."""
 
     text: str
-    path: tuple[str, ...]
+    above: int
+    near: int
     linked: float
 
 
-def _element(tag: str, attributes: str) -> str:
+class _Element(NamedTuple):
+    """An open element: its tag, the bits of its own hashed words, and those of it and all elements above it."""
+
+    tag: str
+    own: int
+    above: int
+
+
+@functools.lru_cache(100_000)
+def _bucket(word: str, buckets: int) -> int:
+    return crc32(word.encode()) % buckets
+
+
+@functools.lru_cache(20_000)
+def _element_bits(tag: str, attributes: str) -> int:
+    """A bit for the tag and for each word of the class, id and role."""
     names = " ".join("".join(found) for found in _NAMES.findall(attributes)) if attributes else ""
-    return " ".join([tag, *(f".{word}" for word in _WORD.findall(names.lower()))])
+    bits = 1 << _bucket(tag, PATH_BUCKETS)
+    for word in _WORD.findall(names.lower()):
+        bits |= 1 << _bucket(f".{word}", PATH_BUCKETS)
+    return bits
 
 
 def blocks(page: str) -> list[Block]:
@@ -61,10 +82,12 @@ def blocks(page: str) -> list[Block]:
 
     A block ends where an element that is not inline starts or ends. Character
     references are decoded and white space becomes single spaces. Missing end
-    tags are tolerated: a new block-level element ends an open paragraph.
+    tags are tolerated: a new block-level element ends an open paragraph. Time
+    and memory grow with the page only, however deeply its elements are nested.
     """
     found: list[Block] = []
-    path: list[tuple[str, str]] = []
+    path: list[_Element] = []
+    still_open: Counter[str] = Counter()
     parts: list[str] = []
     link, linked, at = False, 0, 0
 
@@ -72,7 +95,8 @@ def blocks(page: str) -> list[Block]:
         nonlocal linked
         text = " ".join("".join(parts).split())
         if text:
-            found.append(Block(text, tuple(element for _, element in path), min(1.0, linked / len(text))))
+            near = path[-1].own | (path[-2].own if len(path) > 1 else 0) if path else 0
+            found.append(Block(text, path[-1].above if path else 0, near, min(1.0, linked / len(text))))
         parts.clear()
         linked = 0
 
@@ -89,7 +113,7 @@ def blocks(page: str) -> list[Block]:
         if not mark[2]:
             continue
         tag = mark[2].lower()
-        if tag in CLOSABLE and mark[0].endswith("/>"):
+        if tag == "svg" and mark[0].endswith("/>"):
             continue
         if tag in UNREAD and not mark[1]:
             end = re.compile(rf"</{re.escape(tag)}(?=[\s/>])[^>]*>?", re.IGNORECASE).search(page, at)
@@ -101,42 +125,39 @@ def blocks(page: str) -> list[Block]:
         else:
             flush()
             link = False
-            names = [name for name, _ in path]
             if mark[1]:
-                if tag in names:
-                    del path[len(names) - 1 - names[::-1].index(tag) :]
+                # An end tag without a start tag closes nothing.
+                while still_open[tag]:
+                    closed = path.pop().tag
+                    still_open[closed] -= 1
+                    if closed == tag:
+                        break
             else:
-                if names and names[-1] == "p" or names and names[-1] == tag and tag in ("li", "dt", "dd", "tr", "td", "th", "option"):
-                    path.pop()
+                last = path[-1].tag if path else ""
+                if last == "p" or last == tag and tag in ("li", "dt", "dd", "tr", "td", "th", "option"):
+                    still_open[path.pop().tag] -= 1
                 if tag not in EMPTY:
-                    path.append((tag, _element(tag, mark[3])))
+                    own = _element_bits(tag, mark[3])
+                    path.append(_Element(tag, own, own | (path[-1].above if path else 0)))
+                    still_open[tag] += 1
     if at < len(page):
         parts.append(html.unescape(page[at:]))
     flush()
     return found
 
 
-@functools.lru_cache(100_000)
-def _bucket(word: str, buckets: int) -> int:
-    return crc32(word.encode()) % buckets
-
-
 @functools.lru_cache(20_000)
-def _path_vector(path: tuple[str, ...]) -> np.ndarray:
-    """Element words above a block; the nearer the element, the heavier."""
-    vector = np.zeros(PATH_BUCKETS, np.float32)
-    for depth, element in enumerate(reversed(path)):
-        for word in element.split():
-            at = _bucket(word, PATH_BUCKETS)
-            vector[at] = max(vector[at], 1.0 if depth < 2 else 0.8)
-    return vector
+def _path_vector(above: int, near: int) -> np.ndarray:
+    """Element words above a block; those of the nearest elements are heavier."""
+    bits = lambda words: np.unpackbits(np.frombuffer(words.to_bytes(PATH_BUCKETS // 8, "little"), np.uint8), bitorder="little")
+    return np.maximum(np.float32(0.8) * bits(above), bits(near)).astype(np.float32)
 
 
 def features(found: Sequence[Block]) -> np.ndarray:
     """A vector per block: hashed path, hashed words, length, links, place in the page."""
     out = np.zeros((len(found), PATH_BUCKETS + WORD_BUCKETS + 4), np.float32)
     for k, block in enumerate(found):
-        out[k, :PATH_BUCKETS] = _path_vector(block.path)
+        out[k, :PATH_BUCKETS] = _path_vector(block.above, block.near)
         words = [_bucket(word, WORD_BUCKETS) for word in block.text.lower().split()]
         out[k, PATH_BUCKETS:-4] = np.bincount(words, minlength=WORD_BUCKETS) / len(words)
         out[k, -4:] = min(len(words), 400) ** 0.5 / 10, block.linked, k / len(found), block.text[-1] in ".!?"
