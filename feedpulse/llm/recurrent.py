@@ -38,7 +38,7 @@ class SequenceLabeller:
             "out": start(2 * hidden + inputs, 1), "shift": np.zeros(1, np.float32),
         }
 
-    def _pass(self, rows: np.ndarray, there: np.ndarray, way: int) -> tuple[np.ndarray, list]:
+    def _pass(self, rows: np.ndarray, there: np.ndarray, way: int, keep: bool) -> tuple[np.ndarray, list]:
         h, w = self.hidden, self.weights
         given = rows @ w[f"in_{way}"] + w[f"bias_{way}"]
         state = cell = np.zeros((rows.shape[1], h), np.float32)
@@ -47,13 +47,15 @@ class SequenceLabeller:
             gates = given[t] + state @ w[f"back_{way}"]
             open_, forget, out, new = _sigmoid(gates[:, :h]), _sigmoid(gates[:, h : 2 * h] + 1), _sigmoid(gates[:, 2 * h : 3 * h]), np.tanh(gates[:, 3 * h :])
             now = (forget * cell + open_ * new) * there[t]
-            kept.append((t, state, cell, open_, forget, out, new, now))
+            if keep:
+                kept.append((t, state, cell, open_, forget, out, new, now))
             cell, state = now, out * np.tanh(now) * there[t]
             states[t] = state
         return states, kept
 
-    def _scores(self, rows: np.ndarray, there: np.ndarray) -> tuple[np.ndarray, np.ndarray, list]:
-        passes = [self._pass(rows, there, way) for way in (0, 1)]
+    def _scores(self, rows: np.ndarray, there: np.ndarray, keep: bool) -> tuple[np.ndarray, np.ndarray, list]:
+        """Each element's chance and what it rests on; with ``keep`` also all inner states, for training."""
+        passes = [self._pass(rows, there, way, keep) for way in (0, 1)]
         seen = np.concatenate([passes[0][0], passes[1][0], rows], axis=2)
         return _sigmoid(seen @ self.weights["out"] + self.weights["shift"]), seen, [kept for _, kept in passes]
 
@@ -68,7 +70,7 @@ class SequenceLabeller:
                 own, step = order[at : at + batch], step + 1
                 rows, there = _padded([sequences[k] for k in own])
                 gold, _ = _padded([np.asarray(labels[k], np.float32)[:, None] for k in own])
-                chance, seen, passes = self._scores(rows, there)
+                chance, seen, passes = self._scores(rows, there, keep=True)
                 error = (chance - gold) * there / there.sum()
                 slope = {"out": _crossed(seen, error), "shift": error.sum((0, 1))}
                 onto = error @ self.weights["out"].T
@@ -99,7 +101,7 @@ class SequenceLabeller:
             own = order[-max(1, cells // len(sequences[order[-1]])) :]
             del order[-len(own) :]
             own = [k for k in own if len(sequences[k])]
-            chance = self._scores(*_padded([sequences[k] for k in own]))[0]
+            chance = self._scores(*_padded([sequences[k] for k in own]), keep=False)[0]
             for b, k in enumerate(own):
                 out[k] = chance[: len(sequences[k]), b, 0]
         return out

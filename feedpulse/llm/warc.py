@@ -2,8 +2,9 @@
 
 Spark's text writer ends each record with the two line breaks that the format
 asks for, so archives land on any file system Spark knows, under its commit
-protocol. Each archive read back is a run sorted by URL key, time and id; the
-runs of all archives are merged range by range with a loser tree.
+protocol. Archives are cut by bytes and read back record by record. Each is a run
+sorted by URL key, time and id; the runs of all archives are merged range by
+range with a loser tree.
 """
 
 from __future__ import annotations
@@ -12,18 +13,19 @@ import base64
 import gzip
 import hashlib
 import math
-from bisect import bisect_right
 from collections.abc import Iterator, Sequence
+from typing import BinaryIO
 
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedpulse.llm.store import broadcast_if_small, stored
 
 CAPTURED_AT = "2026-01-01T00:00:00Z"
-RECORDS_PER_ARCHIVE = 5_000
+#: Uncompressed bytes that an archive holds on average.
+ARCHIVE_BYTES = 64 << 20
 ROWS_PER_RANGE = 50_000
 _INDEX = (
     "archive string, place long, page_id long, url string, url_key string, captured_at string, record_type string, "
@@ -40,9 +42,9 @@ def _base32_sha1(payload: Column) -> Column:
 
 def write_archives(
     pages: DataFrame, path: str, key: str = "page_id", url: str = "url", html: str = "html",
-    captured_at: str = CAPTURED_AT, revisit_from_bytes: int = 0,
+    captured_at: str = CAPTURED_AT, revisit_from_bytes: int = 0, archive_bytes: int = ARCHIVE_BYTES,
 ) -> None:
-    """One WARC record per page, in gzipped archives under ``path``.
+    """One WARC record per page, in gzipped archives of about ``archive_bytes`` under ``path``.
 
     Of pages with equal payloads of at least ``revisit_from_bytes`` bytes, that
     with the largest key is a response and the others are revisits of it. A null
@@ -53,6 +55,7 @@ def write_archives(
         F.col(key).cast("long").alias("id"), F.regexp_replace(F.regexp_replace(F.coalesce(F.col(url), F.lit("")), "\r", "%0D"), "\n", "%0A").alias("url"),
         payload.alias("payload"), _base32_sha1(payload.cast("binary")).alias("digest"),
     )
+    total = rows.agg(F.sum(F.octet_length("payload") + F.octet_length("url") + 500)).first()[0] or 0
     kept = (
         rows.where(F.octet_length("payload") >= revisit_from_bytes)
         .groupBy(F.col("digest").alias("same")).agg(F.max("id").alias("response"), F.count("*").alias("n"))
@@ -74,10 +77,9 @@ def write_archives(
         F.lit("\r\nWARC-Target-URI: "), "url", F.lit(f"\r\nWARC-Date: {captured_at}\r\nWARC-Payload-Digest: sha1:"), "digest",
         F.lit("\r\nContent-Type: application/http; msgtype=response\r\nContent-Length: "), F.octet_length("http"), F.lit("\r\n\r\n"), "http",
     )
-    (
-        rows.withColumn("http", http).select(record.alias("value"))
-        .write.option("compression", "gzip").option("lineSep", "\r\n\r\n").option("maxRecordsPerFile", RECORDS_PER_ARCHIVE).text(path)
-    )
+    # Pages are dealt by hash, so that large ones do not gather in one archive and a lost task repeats its own rows.
+    dealt = rows.repartition(math.ceil(total / archive_bytes) or 1, F.xxhash64("id", "url"))
+    dealt.withColumn("http", http).select(record.alias("value")).write.option("compression", "gzip").option("lineSep", "\r\n\r\n").text(path)
 
 
 def url_key(url: str) -> str:
@@ -87,14 +89,16 @@ def url_key(url: str) -> str:
     return ",".join(reversed(rest[:cut].lower().split("."))) + ")" + rest[cut:] if found else url
 
 
-def records(archive: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
-    """Headers and content of each record of an uncompressed archive."""
-    at = 0
-    while (start := archive.find(b"WARC/", at)) >= 0:
-        end = archive.index(b"\r\n\r\n", start)
-        headers = dict(line.split(": ", 1) for line in archive[start:end].decode().split("\r\n")[1:])
-        at = end + 4 + int(headers["Content-Length"])
-        yield headers, archive[end + 4 : at]
+def records(archive: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
+    """Headers and content of each record of an uncompressed archive, one at a time."""
+    while line := archive.readline():
+        if not line.startswith(b"WARC/"):
+            continue
+        headers = {}
+        while (line := archive.readline()) not in (b"\r\n", b""):
+            name, _, value = line.decode().removesuffix("\r\n").partition(": ")
+            headers[name] = value
+        yield headers, archive.read(int(headers["Content-Length"]))
 
 
 def _read_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -103,7 +107,7 @@ def _read_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for path, content in zip(batch.column("path"), batch.column("content")):
             run = []
-            for headers, content in records(gzip.decompress(content.as_py())):
+            for headers, content in records(gzip.open(pa.BufferReader(content.as_buffer()))):
                 http, _, payload = content.partition(b"\r\n\r\n")
                 kind, page, url = headers["WARC-Type"], number(headers["WARC-Record-ID"]), headers["WARC-Target-URI"]
                 if kind == "response":
@@ -156,14 +160,16 @@ def merge_runs(runs: Sequence[Sequence[str]]) -> Iterator[tuple[int, int]]:
             node //= 2
 
 
-def _merge_range(rows: pd.DataFrame) -> pd.DataFrame:
-    rows = rows.sort_values(["archive", "place"], ignore_index=True)
-    starts = rows.groupby("archive", sort=True).indices.values()
-    runs = [rows["merge_key"].to_numpy()[own] for own in starts]
-    first = [own[0] for own in starts]
-    merged = rows.iloc[[first[run] + at for run, at in merge_runs(runs)]].reset_index(drop=True)
-    merged["range_place"] = merged.index
-    return merged
+def _merged(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The rows of one range in order, with their places."""
+    if parts := [batch for batch in batches if len(batch)]:
+        rows = pd.concat(parts).sort_values(["archive", "place"], ignore_index=True)
+        starts = rows.groupby("archive", sort=True).indices.values()
+        runs = [rows["merge_key"].to_numpy()[own] for own in starts]
+        first = [own[0] for own in starts]
+        merged = rows.iloc[[first[run] + at for run, at in merge_runs(runs)]].reset_index(drop=True)
+        merged["range_place"] = merged.index
+        yield merged
 
 
 def capture_histories(index: DataFrame, rows_per_range: int = ROWS_PER_RANGE) -> DataFrame:
@@ -171,20 +177,9 @@ def capture_histories(index: DataFrame, rows_per_range: int = ROWS_PER_RANGE) ->
 
     The runs are cut at common keys into ranges of about ``rows_per_range``
     rows, and each range merges its piece of every run. A URL captured very often
-    spans several ranges.
+    spans several ranges. Records that agree in all three come by archive. An
+    empty index gives no rows.
     """
     index = stored(index, "warc")
-    ranges = math.ceil(index.count() / rows_per_range)
-    bounds: list[str] = []
-    if ranges > 1:
-        drawn = index.select("merge_key").where(F.pmod(F.xxhash64("merge_key"), F.lit(rows_per_range)) < 64)
-        tile = F.ntile(ranges).over(Window.orderBy("merge_key"))
-        bounds = sorted(r.low for r in drawn.withColumn("tile", tile).groupBy("tile").agg(F.min("merge_key").alias("low")).collect())[1:]
-
-    @F.pandas_udf("int")
-    def range_of(keys: pd.Series) -> pd.Series:
-        return keys.map(lambda key: bisect_right(bounds, key)).astype("int32")
-
-    return index.withColumn("range", range_of("merge_key")).groupBy("range").applyInPandas(
-        _merge_range, f"{_INDEX}, range int, range_place long"
-    )
+    ranges = index.repartitionByRange(math.ceil(index.count() / rows_per_range) or 1, "merge_key")
+    return ranges.withColumn("range", F.spark_partition_id()).mapInPandas(_merged, f"{_INDEX}, range int, range_place long")
