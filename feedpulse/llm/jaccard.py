@@ -66,10 +66,12 @@ def _profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     codes, seen, waiting, held = WordCodes(), {}, [], 0
 
     def count() -> None:
-        for code, times in zip(*np.unique(np.concatenate(waiting), return_counts=True)):
-            if times >= COMMON_IN_TASK:
-                seen[int(code)] = seen.get(int(code), 0) + int(times)
+        found, least = np.concatenate(waiting), COMMON_IN_TASK - 1
         waiting.clear()
+        found.sort()
+        # A code seen n times stands n - least times where it also stands ``least`` places before.
+        for code, times in zip(*np.unique(found[least:][found[least:] == found[:-least]], return_counts=True)):
+            seen[int(code)] = seen.get(int(code), 0) + int(times) + least
 
     for batch in batches:
         sizes, classes, sketches = [], [], []
