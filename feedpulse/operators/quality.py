@@ -9,10 +9,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedpulse.functions.partitions import by_key
 from feedpulse.sources.schemas import FEED_ACTIONS, MESSAGE_ACTIONS
 
 VALID_ACTIONS = ("view", "like")
 PROFILE = ("gender", "age", "os", "source")
+#: Copies of a row share these; few other rows do.
+EVENT = ("user_id", "time")
 
 
 def feed_row_valid() -> Column:
@@ -25,12 +28,12 @@ def message_row_valid() -> Column:
 
 
 def clean(log: DataFrame, valid: Column, columns: list[str]) -> DataFrame:
-    return log.where(valid).select(*columns).distinct()
+    return by_key(log.where(valid).select(*columns), *EVENT).distinct()
 
 
 def rejected(log: DataFrame, valid: Column, columns: list[str], reason: str) -> DataFrame:
     """Each distinct rejected row once, with its reason."""
-    return log.where(~valid).select(*columns).distinct().withColumn("reason", F.lit(reason))
+    return clean(log, ~valid, columns).withColumn("reason", F.lit(reason))
 
 
 def clean_feed_actions(feed: DataFrame) -> DataFrame:
