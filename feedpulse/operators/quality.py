@@ -61,7 +61,7 @@ def _daily_quality(log: DataFrame, table_name: str, valid: Column, columns: list
     missing = F.lit(False)
     for c in PROFILE:
         missing = missing | F.col(c).isNull()
-    copies = log.groupBy(*columns).agg(F.count(F.lit(1)).alias("_n"))
+    copies = by_key(log.select(*columns), *EVENT).groupBy(*columns).agg(F.count(F.lit(1)).alias("_n"))
     return copies.groupBy(F.to_date("time").alias("date")).agg(
         F.sum("_n").alias("rows"),
         (F.sum("_n") - F.count(F.lit(1))).alias("repeated_rows"),

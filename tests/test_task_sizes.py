@@ -39,3 +39,9 @@ def test_distinct_rows_are_not_collected_before_the_shuffle(both_logs):
     for df in (quality.clean_feed_actions(feed), quality.feed_rejects(feed)):
         assert "Aggregate" not in before_first_shuffle(plan_of(df))
     assert quality.clean_feed_actions(feed).count() == 2 and quality.feed_rejects(feed).count() == 1
+
+
+def test_quality_report_does_not_collect_rows_before_the_shuffle(both_logs):
+    found = quality.log_quality_report(*both_logs)
+    assert "Aggregate" not in before_first_shuffle(plan_of(found))
+    assert [tuple(r)[2:] for r in found.collect()] == [(4, 1, 1, 2)]
