@@ -81,16 +81,19 @@ def log_quality_report(feed: DataFrame, messages: DataFrame) -> DataFrame:
 
 
 def multi_profile_users(feed: DataFrame, messages: DataFrame) -> DataFrame:
-    """(date, user) pairs logged with more than one distinct os or source that day."""
-    profiles = (
-        feed.select("user_id", "time", "os", "source")
-        .unionByName(messages.select("user_id", "time", "os", "source"))
-        .groupBy(F.to_date("time").alias("date"), "user_id", "os", "source")
-        .agg(F.count(F.lit(1)).alias("_n"))
-    )
+    """(date, user) pairs logged with more than one distinct os or source that day.
+
+    All of a user's day is in one task, where each value is kept once and counted.
+    """
+    profile = [F.to_date("time").alias("date"), "user_id", "os", "source"]
+    profiles = by_key(feed.select(*profile).unionByName(messages.select(*profile)), "date", "user_id").distinct()
+    values = F.array(*[F.struct(F.lit(name).alias("name"), F.col(name).alias("value")) for name in ("os", "source")])
+    known = lambda name: F.count_if((F.col("name") == name) & F.col("value").isNotNull()).alias(f"{name}_values")
     return (
-        profiles.groupBy("date", "user_id")
-        .agg(F.count_distinct("os").alias("os_values"), F.count_distinct("source").alias("source_values"))
+        profiles.select("date", "user_id", F.inline(values))
+        .distinct()
+        .groupBy("date", "user_id")
+        .agg(known("os"), known("source"))
         .where((F.col("os_values") > 1) | (F.col("source_values") > 1))
     )
 

@@ -45,3 +45,10 @@ def test_quality_report_does_not_collect_rows_before_the_shuffle(both_logs):
     found = quality.log_quality_report(*both_logs)
     assert "Aggregate" not in before_first_shuffle(plan_of(found))
     assert [tuple(r)[2:] for r in found.collect()] == [(4, 1, 1, 2)]
+
+
+def test_profiles_of_a_day_are_counted_after_one_shuffle(both_logs):
+    found = quality.multi_profile_users(*both_logs)
+    plan = plan_of(found)
+    assert plan.count("Exchange ") == 1 and "Aggregate" not in before_first_shuffle(plan)
+    assert [tuple(r)[1:] for r in found.collect()] == [(1, 2, 1)]
