@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedpulse.functions.partitions import by_key
 from feedpulse.functions.time import bucket_start
 from feedpulse.operators.audience import app_activity
 
@@ -18,9 +19,10 @@ FIRST_WEEK = 7
 
 def user_days(feed: DataFrame, messages: DataFrame) -> DataFrame:
     """Who was active on which day under which source, and whether in the feed, the messenger or both."""
+    active = app_activity(feed, messages).withColumn("event_date", F.to_date("time")).drop("time")
     return (
-        app_activity(feed, messages)
-        .groupBy(F.to_date("time").alias("event_date"), "user_id", "source")
+        by_key(active, "event_date", "user_id")
+        .groupBy("event_date", "user_id", "source")
         .agg((F.max("in_feed") == 1).alias("used_feed"), (F.max("in_messages") == 1).alias("used_messages"))
     )
 

@@ -87,11 +87,11 @@ def replace_partitions(df: DataFrame, table: str, emptied: Iterable[tuple] = ())
     # Folders are listed by Spark, which also gives the partition values their types.
     written = (
         spark.read.schema(df.select(*columns).schema).parquet(folder)
-        .groupBy(*keys).agg(F.first(F.col("_metadata.file_path")).alias("file")).collect()
+        .select(*keys, F.regexp_replace("_metadata.file_path", "/[^/]+$", "").alias("folder")).distinct().collect()
     )
     stored, added = _stored_partitions(spark, table, keys, written), []
     for row in written:
-        spec, place = _spec(keys, row[: len(keys)]), unquote(row.file.rsplit("/", 1)[0])
+        spec, place = _spec(keys, row[: len(keys)]), unquote(row.folder)
         if "/".join(place.split("/")[-len(keys) :]) in stored:
             spark.sql(f"ALTER TABLE {table} {spec} SET LOCATION {_literal(place)}")
         else:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from feedpulse.functions import partitions
-from feedpulse.operators import quality
+from feedpulse.operators import journeys, quality
 from feedpulse.sources import schemas
 from tests.test_cases import feed_rows
 from tests.test_plans import plan_of
@@ -52,3 +52,10 @@ def test_profiles_of_a_day_are_counted_after_one_shuffle(both_logs):
     plan = plan_of(found)
     assert plan.count("Exchange ") == 1 and "Aggregate" not in before_first_shuffle(plan)
     assert [tuple(r)[1:] for r in found.collect()] == [(1, 2, 1)]
+
+
+def test_user_days_are_found_after_one_shuffle(both_logs):
+    found = journeys.user_days(*both_logs)
+    plan = plan_of(found)
+    assert plan.count("Exchange ") == 1 and "Aggregate" not in before_first_shuffle(plan)
+    assert found.count() == 3
