@@ -11,6 +11,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedpulse.functions.partitions import by_key
 from feedpulse.functions.time import DAY, bucket_of, bucket_start, iso_weekday, rows_within
 from feedpulse.operators import anomaly
 
@@ -24,7 +25,8 @@ def segment_counters(feed: DataFrame, messages: DataFrame) -> DataFrame:
 
     Dimension ``all``, with a null value, takes every row. Rows are first summed
     per user and profile, so that a heavy account is a few rows when it is
-    counted under each dimension.
+    counted under each dimension. A user's rows of a bucket are in one task by
+    then, so only the sums of each dimension's values are shuffled again.
     """
     one, none = F.lit(1).cast("bigint"), F.lit(0).cast("bigint")
     action = lambda kind: F.when(F.col("action") == kind, one).otherwise(none)
@@ -34,8 +36,9 @@ def segment_counters(feed: DataFrame, messages: DataFrame) -> DataFrame:
     ).unionByName(
         messages.select(*own, none.alias("feed_rows"), none.alias("likes"), none.alias("views"), one.alias("messages"))
     )
-    profiles = rows.groupBy("bucket_start", "user_id", *SEGMENTS).agg(*[F.sum(c).alias(c) for c in COUNTS])
     values = [(ALL, F.lit(None))] + [(name, F.col(name)) for name in SEGMENTS]
+    rows = by_key(rows, "bucket_start", "user_id", weight=len(values))
+    profiles = rows.groupBy("bucket_start", "user_id", *SEGMENTS).agg(*[F.sum(c).alias(c) for c in COUNTS])
     segments = F.array(
         *[F.struct(F.lit(name).alias("dimension"), value.cast("string").alias("dimension_value")) for name, value in values]
     )

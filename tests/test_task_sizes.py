@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from feedpulse.functions import partitions
-from feedpulse.operators import journeys, quality
+from feedpulse.operators import counters, journeys, quality
 from feedpulse.sources import schemas
 from tests.test_cases import feed_rows
 from tests.test_plans import plan_of
@@ -59,3 +59,13 @@ def test_user_days_are_found_after_one_shuffle(both_logs):
     plan = plan_of(found)
     assert plan.count("Exchange ") == 1 and "Aggregate" not in before_first_shuffle(plan)
     assert found.count() == 3
+
+
+def test_segments_are_summed_before_they_are_shuffled(both_logs):
+    """The rows of single users are shuffled once, before they are counted under each dimension."""
+    found = counters.segment_counters(*both_logs)
+    exchanges = [line for line in plan_of(found).splitlines() if "Exchange hashpartitioning" in line]
+    assert len(exchanges) == 2 and ["user_id" in line for line in exchanges] == [False, True]
+    by_os = {r.dimension_value: (r.feed_rows, r.users) for r in found.where("dimension = 'os'").collect()}
+    assert by_os == {"iOS": (2, 1), "Android": (1, 1), None: (1, 1)}
+
