@@ -327,7 +327,7 @@ def _clean_batch(spark: SparkSession, store: str, rows: DataFrame, batch_id: int
     days = batch_values(valid_rows.select(F.to_date("time").alias("event_date")), "event_date")
     if not days:
         return
-    valid = valid_rows.select(*columns).distinct().withColumn("event_date", F.to_date("time"))
+    valid = quality.clean_feed_actions(batch).withColumn("event_date", F.to_date("time"))
     if tables.exists(spark, clean_table):
         seen = (
             spark.read.option("basePath", clean_table)

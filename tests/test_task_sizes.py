@@ -7,6 +7,7 @@ import pytest
 from feedpulse.functions import partitions
 from feedpulse.operators import counters, journeys, quality
 from feedpulse.sources import schemas
+from feedpulse.streaming import jobs
 from tests.test_cases import feed_rows
 from tests.test_plans import plan_of
 
@@ -69,3 +70,10 @@ def test_segments_are_summed_before_they_are_shuffled(both_logs):
     by_os = {r.dimension_value: (r.feed_rows, r.users) for r in found.where("dimension = 'os'").collect()}
     assert by_os == {"iOS": (2, 1), "Android": (1, 1), None: (1, 1)}
 
+
+def test_stream_finds_distinct_rows_after_the_shuffle(spark, both_logs, tmp_path, monkeypatch):
+    shuffled = []
+    monkeypatch.setattr(quality, "by_key", lambda df, *keys: shuffled.append(keys) or partitions.by_key(df, *keys))
+    both_logs[0].write.parquet(str(tmp_path / "feed_actions.parquet"))
+    found = jobs.streaming_clean_feed_actions(spark, str(tmp_path), store=str(tmp_path / "store"))
+    assert found.count() == 2 and shuffled == [quality.EVENT]
