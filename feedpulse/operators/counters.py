@@ -18,6 +18,8 @@ from feedpulse.operators import anomaly
 ALL = "all"
 SEGMENTS = ("os", "source", "country", "exp_group")
 COUNTS = ("feed_rows", "likes", "views", "messages")
+#: Groups of users that one bucket's rows are dealt out by, and so the most sums of one segment that are shuffled.
+USER_GROUPS = 8
 
 
 def segment_counters(feed: DataFrame, messages: DataFrame) -> DataFrame:
@@ -25,8 +27,9 @@ def segment_counters(feed: DataFrame, messages: DataFrame) -> DataFrame:
 
     Dimension ``all``, with a null value, takes every row. Rows are first summed
     per user and profile, so that a heavy account is a few rows when it is
-    counted under each dimension. A user's rows of a bucket are in one task by
-    then, so only the sums of each dimension's values are shuffled again.
+    counted under each dimension. A bucket's rows are dealt out by groups of
+    users, so a user's are in one task by then, and each dimension's values are
+    shuffled again as one sum per group, however many rows and tasks there are.
     """
     one, none = F.lit(1).cast("bigint"), F.lit(0).cast("bigint")
     action = lambda kind: F.when(F.col("action") == kind, one).otherwise(none)
@@ -37,15 +40,18 @@ def segment_counters(feed: DataFrame, messages: DataFrame) -> DataFrame:
         messages.select(*own, none.alias("feed_rows"), none.alias("likes"), none.alias("views"), one.alias("messages"))
     )
     values = [(ALL, F.lit(None))] + [(name, F.col(name)) for name in SEGMENTS]
-    rows = by_key(rows, "bucket_start", "user_id", weight=len(values))
-    profiles = rows.groupBy("bucket_start", "user_id", *SEGMENTS).agg(*[F.sum(c).alias(c) for c in COUNTS])
+    rows = rows.withColumn("user_id_group", F.pmod(F.xxhash64("user_id"), F.lit(USER_GROUPS)))
+    dealt = ["bucket_start", "user_id_group"]
+    rows = by_key(rows, *dealt, weight=len(values))
+    sums = [F.sum(c).alias(c) for c in COUNTS]
+    profiles = rows.groupBy(*dealt, "user_id", *SEGMENTS).agg(*sums)
     segments = F.array(
         *[F.struct(F.lit(name).alias("dimension"), value.cast("string").alias("dimension_value")) for name, value in values]
     )
     return (
-        profiles.select("bucket_start", "user_id", *COUNTS, F.inline(segments))
-        .groupBy("bucket_start", "dimension", "dimension_value")
-        .agg(*[F.sum(c).alias(c) for c in COUNTS], F.count_distinct("user_id").alias("users"))
+        profiles.select(*dealt, "user_id", *COUNTS, F.inline(segments))
+        .groupBy(*dealt, "user_id", "dimension", "dimension_value").agg(*sums)
+        .groupBy("bucket_start", "dimension", "dimension_value").agg(*sums, F.count("user_id").alias("users"))
     )
 
 

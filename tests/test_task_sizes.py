@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from feedpulse.functions import partitions
 from feedpulse.operators import counters, journeys, quality
@@ -71,6 +72,17 @@ def test_segments_are_summed_before_they_are_shuffled(both_logs):
     assert by_os == {"iOS": (2, 1), "Android": (1, 1), None: (1, 1)}
 
 
+def test_a_bucket_is_summed_in_few_tasks_however_many_there_are(spark, monkeypatch):
+    """Made-up rows: 150 users in one quarter-hour; each task with some of them shuffles sums of its own."""
+    monkeypatch.setattr(partitions, "FEW_ROWS", 1)
+    rows, dealt = [(u, "view", "2024-01-01T10:00:00Z", 1, 30, "iOS", "ads") for u in range(150)], []
+    monkeypatch.setattr(counters, "by_key", lambda df, *keys, **more: dealt.append(partitions.by_key(df, *keys, **more)) or dealt[0])
+    found = counters.segment_counters(feed_rows(spark, rows), spark.createDataFrame([], schemas.MESSAGE_ACTIONS))
+    assert [(r.views, r.users) for r in found.where("dimension = 'os'").collect()] == [(150, 150)]
+    assert dealt[0].rdd.getNumPartitions() == partitions.UNBUFFERED
+    assert 1 < dealt[0].select(F.spark_partition_id()).distinct().count() <= counters.USER_GROUPS
+
+
 def test_stream_finds_distinct_rows_after_the_shuffle(spark, both_logs, tmp_path, monkeypatch):
     shuffled = []
     monkeypatch.setattr(quality, "by_key", lambda df, *keys: shuffled.append(keys) or partitions.by_key(df, *keys))
