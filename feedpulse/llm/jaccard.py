@@ -42,6 +42,8 @@ COMMON_KEPT = 65_536
 #: Documents of one key that one task sorts; keys of more are split and joined up again.
 GROUP_ROWS = 100_000
 _IN_TASK = 4_000_000
+#: Two classes that also share one of so many keys before a key are not compared under it again.
+KEYS_BEFORE = 3
 
 
 def shingle_set(body: bytes, codes: WordCodes) -> np.ndarray:
@@ -61,6 +63,15 @@ def _sketch(shingles: np.ndarray) -> np.ndarray:
     return np.packbits(flips.astype(np.uint8) & 1, bitorder="little").view(np.int64)
 
 
+def _wide_sketch(shingles: np.ndarray) -> bytes | None:
+    """A parity sketch of at least one bit per shingle for texts that are too long for the dense one."""
+    width = 1 << len(shingles).bit_length()
+    if width <= 64 * SKETCH_LONGS:
+        return None
+    flips = np.bincount((shingles % np.uint64(width)).astype(np.int64), minlength=width)
+    return np.packbits(flips.astype(np.uint8) & 1).tobytes()
+
+
 def _profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A row per document with its class and sketch, then a row per shingle common in this task."""
     codes, seen, waiting, held = WordCodes(), {}, [], 0
@@ -74,12 +85,13 @@ def _profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             seen[int(code)] = seen.get(int(code), 0) + int(times) + least
 
     for batch in batches:
-        sizes, classes, sketches = [], [], []
+        sizes, classes, sketches, wide = [], [], [], []
         for body in batch.column("body").to_pylist():
             shingles = shingle_set(body, codes)
             sizes.append(len(shingles))
             classes.append(_set_code(shingles) if len(shingles) else None)
             sketches.append(_sketch(shingles))
+            wide.append(_wide_sketch(shingles))
             waiting.append(shingles)
             held += len(shingles)
         if held > _IN_TASK:
@@ -90,8 +102,8 @@ def _profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sketch = pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(sketches) if rows else [], pa.int64()))
         yield pa.RecordBatch.from_arrays(
             [batch.column("key"), batch.column("text_code"), pa.array(sizes, pa.int64()), pa.array(classes, pa.int64()),
-             sketch, pa.nulls(rows, pa.int64())],
-            ["key", "text_code", "n_shingles", "class", "sketch", "common"],
+             sketch, pa.array(wide, pa.binary()), pa.nulls(rows, pa.int64())],
+            ["key", "text_code", "n_shingles", "class", "sketch", "wide", "common"],
         )
     if waiting:
         count()
@@ -100,8 +112,8 @@ def _profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = np.fromiter(seen, np.uint64, rows).view(np.int64)
         yield pa.RecordBatch.from_arrays(
             [pa.nulls(rows, pa.int64()), pa.nulls(rows, pa.int64()), pa.array(list(seen.values()), pa.int64()),
-             pa.nulls(rows, pa.int64()), pa.nulls(rows, pa.list_(pa.int64())), pa.array(found, pa.int64())],
-            ["key", "text_code", "n_shingles", "class", "sketch", "common"],
+             pa.nulls(rows, pa.int64()), pa.nulls(rows, pa.list_(pa.int64())), pa.nulls(rows, pa.binary()), pa.array(found, pa.int64())],
+            ["key", "text_code", "n_shingles", "class", "sketch", "wide", "common"],
         )
 
 
@@ -160,18 +172,16 @@ def _linked(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series([link(x, y) for x, y in zip(a, b)], dtype=bool)
 
 
-def _wide_sketch(shingles: np.ndarray) -> bytes:
-    """A parity sketch of at least one bit per shingle, so that long texts are told apart as well."""
-    width = 1 << max(10, len(shingles).bit_length())
-    flips = np.bincount((shingles % np.uint64(width)).astype(np.int64), minlength=width)
-    return np.packbits(flips.astype(np.uint8) & 1).tobytes()
-
-
 @F.pandas_udf(BooleanType())
 def _sketches_allow(a: pd.Series, b: pd.Series, sizes: pd.Series) -> pd.Series:
-    """False where wide sketches differ in too many bits; the wider one is folded to the other's width."""
+    """False where wide sketches differ in too many bits; the wider one is folded to the other's width.
+
+    A set without one has been compared on its dense sketch, to which the other's would fold.
+    """
 
-    def allow(x: bytes, y: bytes, size: int) -> bool:
+    def allow(x: bytes | None, y: bytes | None, size: int) -> bool:
+        if x is None or y is None:
+            return True
         x, y = sorted((np.frombuffer(x, np.uint8), np.frombuffer(y, np.uint8)), key=len)
         differ = int(np.bitwise_count(np.bitwise_xor.reduce(y.reshape(-1, len(x))) ^ x).sum())
         return (100 + PERCENT) * differ <= (100 - PERCENT) * size
@@ -180,38 +190,39 @@ def _sketches_allow(a: pd.Series, b: pd.Series, sizes: pd.Series) -> pd.Series:
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sketch and shingles of each class, once per task."""
+    """The shingles of each class, once per task."""
     codes, done = WordCodes(), set()
     for batch in batches:
         rows = [
-            (own, len(s), _wide_sketch(s), s.tobytes())
+            (own, shingle_set(body, codes).tobytes())
             for own, body in zip(batch.column("class").to_pylist(), batch.column("body").to_pylist())
             if own not in done and not done.add(own)
-            for s in (shingle_set(body, codes),)
         ]
-        columns = zip(*rows) if rows else [()] * 4
+        columns = zip(*rows) if rows else [()] * 2
         yield pa.RecordBatch.from_arrays(
-            [pa.array(list(c), t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.binary(), pa.binary()))],
-            ["class", "size", "wide", "shingles"],
+            [pa.array(list(c), t) for c, t in zip(columns, (pa.int64(), pa.binary()))], ["class", "shingles"]
         )
 
 
+def _side(table: DataFrame, name: str, *columns: str) -> DataFrame:
+    return table.select(F.col("class").alias(name), *[F.col(c).alias(f"{c}_{name}") for c in columns])
+
+
 def _verified(pairs: DataFrame, classes: DataFrame, bodies: DataFrame) -> DataFrame:
-    """Those of ``pairs`` (``a``, ``b``) whose shingle sets are linked."""
-    wanted = pairs.select(F.col("a").alias("class")).unionByName(pairs.select(F.col("b").alias("class"))).distinct()
-    wanted = stored(classes.join(wanted, "class").select("class", F.col("text_code").alias("code"), F.col("key").alias("of")), "jaccard")
-    texts = bodies.join(broadcast_if_small(wanted), F.col("key").eqNullSafe(F.col("of")) & (F.col("text_code") == F.col("code")))
-    sets = stored(
-        texts.select("class", "body").mapInArrow(_sets, "class long, size long, wide binary, shingles binary"), "jaccard"
-    )
-    side = lambda name, *columns: sets.select(F.col("class").alias(name), *[F.col(c).alias(f"{c}_{name}") for c in columns])
+    """Those of ``pairs`` (``a``, ``b``) whose shingle sets are linked; only sets that the sketches leave are compared."""
+    long = classes.where("wide IS NOT NULL").select("class", F.col("n_shingles").alias("size"), "wide")
     near = stored(
-        pairs.join(side("a", "size", "wide"), "a").join(side("b", "size", "wide"), "b")
-        .where(_sketches_allow("wide_a", "wide_b", F.col("size_a") + F.col("size_b"))).select("a", "b").distinct(),
+        pairs.join(_side(long, "a", "size", "wide"), "a", "left").join(_side(long, "b", "size", "wide"), "b", "left")
+        .where(_sketches_allow("wide_a", "wide_b", F.coalesce(F.col("size_a") + F.col("size_b"), F.lit(0)))).select("a", "b"),
         "jaccard",
     )
+    wanted = near.select(F.col("a").alias("class")).unionByName(near.select(F.col("b").alias("class"))).distinct()
+    wanted = stored(classes.join(wanted, "class").select("class", F.col("text_code").alias("code"), F.col("key").alias("of")), "jaccard")
+    texts = bodies.join(broadcast_if_small(wanted), F.col("key").eqNullSafe(F.col("of")) & (F.col("text_code") == F.col("code")))
+    sets = stored(texts.select("class", "body").mapInArrow(_sets, "class long, shingles binary"), "jaccard")
     return stored(
-        near.join(side("a", "shingles"), "a").join(side("b", "shingles"), "b").where(_linked("shingles_a", "shingles_b")).select("a", "b").distinct(),
+        near.join(_side(sets, "a", "shingles"), "a").join(_side(sets, "b", "shingles"), "b")
+        .where(_linked("shingles_a", "shingles_b")).select("a", "b").distinct(),
         "jaccard",
     )
 
@@ -229,30 +240,43 @@ def _candidates(rows: DataFrame, classes: DataFrame) -> DataFrame:
 
 
 def _band(size: Column) -> Column:
-    """Sizes within a tenth of each other or so; linked sets lie at most three bands apart."""
-    return F.floor(10 * F.log(size)).cast("int")
+    """Sizes within a fifth of each other or so; linked sets lie at most two bands apart."""
+    return F.floor(5 * F.log(size)).cast("int")
 
 
-def _pairs_apart(keys: DataFrame) -> DataFrame:
-    """Distinct pairs ``a`` < ``b`` of classes with different roots that may be linked and first meet under one of ``keys``.
+def _meetings(keys: DataFrame) -> DataFrame:
+    """Pairs ``a`` < ``b`` of classes with different roots that may be linked and first meet under one of ``keys``.
 
-    The smaller set of a pair must reach its own size at least, and the larger
-    one the smaller's; they are joined by key and band of the smaller size.
+    The smaller set of a pair must reach the larger one's size, and the larger
+    one the smaller's; they are joined by key and band of the larger size. Sets
+    that share many keys are paired under the first of them: each key comes with
+    those before it in its class, and if one of these is shared as well, the pair
+    was met there.
     """
-    side = F.struct("n_shingles", "sketch")
+    own = Window.partitionBy("class").orderBy(F.desc("reach"))
+    keys = stored(
+        keys.select("bit", "class", "root", "reach", "n_shingles", "sketch", F.collect_list("bit").over(own.rowsBetween(-KEYS_BEFORE, -1)).alias("before")),
+        "jaccard",
+    )
+    most, side = F.least("reach", F.floor(F.col("n_shingles") * 100 / PERCENT)), F.struct("n_shingles", "sketch")
     small = keys.where("reach >= n_shingles").select(
-        "bit", _band(F.col("n_shingles")).alias("band"), F.col("class").alias("s"), F.col("root").alias("root_s"), F.col("reach").alias("reach_s"), side.alias("x")
+        "bit", F.explode(F.sequence(_band(F.col("n_shingles")), _band(most))).alias("band"),
+        F.col("class").alias("s"), F.col("root").alias("root_s"), most.alias("most_s"), F.col("before").alias("before_s"), side.alias("x"),
     )
-    least, most = F.ceil(F.col("n_shingles") * PERCENT / 100), F.least("n_shingles", "reach")
-    large = keys.where(most >= least).select(
-        "bit", F.explode(F.sequence(_band(least), _band(most))).alias("band"),
-        F.col("class").alias("l"), F.col("root").alias("root_l"), F.col("reach").alias("reach_l"), side.alias("y"),
+    large = keys.select(
+        "bit", _band(F.col("n_shingles")).alias("band"),
+        F.col("class").alias("l"), F.col("root").alias("root_l"), F.col("reach").alias("reach_l"), F.col("before").alias("before_l"), side.alias("y"),
     )
     met = small.join(large, ["bit", "band"]).where(
-        (F.col("root_s") != F.col("root_l")) & (F.col("x.n_shingles") <= F.col("y.n_shingles"))
-        & (F.col("reach_s") >= F.col("y.n_shingles")) & (F.col("reach_l") >= F.col("x.n_shingles")) & _could_link("x", "y")
+        (F.col("root_s") != F.col("root_l")) & F.col("y.n_shingles").between(F.col("x.n_shingles"), F.col("most_s"))
+        & (F.col("reach_l") >= F.col("x.n_shingles")) & ~F.arrays_overlap("before_s", "before_l") & _could_link("x", "y")
     )
-    return met.select(F.least("s", "l").alias("a"), F.greatest("s", "l").alias("b")).distinct()
+    return met.select(F.least("s", "l").alias("a"), F.greatest("s", "l").alias("b"))
+
+
+def _pairs_apart(keys: DataFrame) -> DataFrame:
+    """The distinct pairs that meet under ``keys``."""
+    return _meetings(keys).distinct()
 
 
 def _class_roots(bodies: DataFrame, classes: DataFrame, common: DataFrame, group_rows: int) -> DataFrame:
@@ -271,6 +295,7 @@ def _class_roots(bodies: DataFrame, classes: DataFrame, common: DataFrame, group
         keys.withColumn("low", F.min(turned).over(group))
         .withColumn("high", F.max(turned).over(group))
         .where("low <> high OR part > 0")
+        .dropDuplicates(["bit", "part", "class"])  # of copies in several tasks
         .select("bit", "class", "reach", F.col("low").bitwiseXOR(F.col("bit")).alias("partner"))
     )
     shared = stored(shared, "jaccard")
@@ -284,7 +309,7 @@ def _class_roots(bodies: DataFrame, classes: DataFrame, common: DataFrame, group
     )
     mixed_keys = placed.groupBy("bit").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
     apart = placed.join(mixed_keys.select("bit"), "bit").join(classes.select("class", "n_shingles", "sketch"), "class")
-    pairs = stored(_pairs_apart(stored(apart, "jaccard")), "jaccard")
+    pairs = stored(_pairs_apart(apart), "jaccard")
     if pairs.isEmpty():
         return roots
     stars = roots.select(F.col("node").alias("a"), F.col("root").alias("b"))
@@ -309,7 +334,7 @@ def near_duplicates(
     bodies = docs.select(F.col(key).cast("long").alias("key"), F.xxhash64(body).alias("text_code"), body.cast("binary").alias("body"))
     profiles = stored(
         bodies.mapInArrow(
-            _profiles, "key long, text_code long, n_shingles long, class long, sketch array<long>, common long"
+            _profiles, "key long, text_code long, n_shingles long, class long, sketch array<long>, wide binary, common long"
         ),
         "jaccard",
     )
@@ -317,7 +342,7 @@ def near_duplicates(
     classes = stored(
         rows.where("class IS NOT NULL").groupBy("class").agg(
             F.min("key").alias("key"), F.min_by("text_code", F.coalesce("key", F.lit((1 << 63) - 1))).alias("text_code"),
-            F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch"),
+            F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch"), F.first("wide").alias("wide"),
         ),
         "jaccard",
     )

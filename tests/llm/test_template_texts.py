@@ -42,3 +42,27 @@ def test_texts_that_share_only_a_template_are_never_paired(spark):
     )
     assert jaccard._pairs_apart(keys).isEmpty()
     assert jaccard._pairs_apart(keys.withColumn("reach", F.lit(n).cast("long"))).count() == 300 * 299 // 2
+
+
+def test_sets_that_share_many_keys_meet_once(spark):
+    """Two classes with the same sixty keys, in the same order."""
+    n = 1_000
+    keys = spark.range(120).select(
+        (F.col("id") % 60).alias("bit"), F.floor(F.col("id") / 60).alias("class"), F.floor(F.col("id") / 60).alias("root"),
+        F.floor((100 * n - 175 * (F.col("id") % 60)) / 75).alias("reach"), F.lit(n).cast("long").alias("n_shingles"),
+        F.array_repeat(F.lit(0).cast("long"), jaccard.SKETCH_LONGS).alias("sketch"),
+    )
+    met = [tuple(r) for r in jaccard._meetings(keys).collect()]
+    assert set(met) == {(0, 1)} and len(met) <= 2  # sets of one size meet from either side
+
+
+def test_long_texts_on_both_sides_of_the_threshold(spark):
+    """Made-up texts of about 1,024 shingles and more, paired with cut ones: three quarters of the shingles, or one less."""
+    words = lambda name, n: [f"{name}{k}" for k in range(n)]
+    texts = []
+    for name, whole in (("a", 1_104), ("b", 1_200), ("c", 4_004)):
+        full = words(name, whole)
+        texts += [full, full[: (whole - 4) * 3 // 4 + 4], full[-((whole - 4) * 3 // 4 + 3) :]]
+    docs = spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate(texts)], "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in jaccard.near_duplicates(docs).collect()}
+    assert found == {0: 0, 1: 0, 2: 2, 3: 3, 4: 3, 5: 5, 6: 6, 7: 6, 8: 8}
