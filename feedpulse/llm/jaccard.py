@@ -31,6 +31,7 @@ from pyspark.sql.types import BooleanType
 from feedpulse.llm.components import components
 from feedpulse.llm.store import broadcast_if_small, every_column, stored
 from feedpulse.llm.words import WordCodes, mixed, window_codes
+from feedpulse.session import use_small_batches
 
 SHINGLE_WORDS = 5
 #: Sets are linked when 100 * shared >= PERCENT * united.
@@ -330,6 +331,7 @@ def near_duplicates(
     Repeated rows are copies like any others. A null key never names a
     component that holds another key.
     """
+    use_small_batches(docs.sparkSession)
     body = F.coalesce(F.col(text), F.lit(""))
     bodies = docs.select(F.col(key).cast("long").alias("key"), F.xxhash64(body).alias("text_code"), body.cast("binary").alias("body"))
     profiles = stored(

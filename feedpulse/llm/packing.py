@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from feedpulse.llm.store import stored
+from feedpulse.session import use_small_batches
 
 WINDOW = 2048
 END_ID = 1
@@ -195,6 +196,7 @@ def pack_documents(
     null keys are packed like any others. ``tokenizer`` names a vocabulary file
     that every machine has, by default ``byte_bpe_50k.json`` in TOKENIZER_DIR.
     """
+    use_small_batches(docs.sparkSession)
     path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     body = F.coalesce(F.col(text), F.lit(""))
     kind = docs.schema[key].dataType.simpleString()

@@ -20,6 +20,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from feedpulse.llm.crf import ChainField
 from feedpulse.llm.store import trained
+from feedpulse.session import use_small_batches
 
 KINDS = ("email", "ip", "card", "phone", "secret")
 Span = tuple[str, int, int]
@@ -236,6 +237,7 @@ def find_personal_data(docs: DataFrame, key: str = "doc_id", text: str = "text",
     Both are written as ``kind:start:end`` in code points, end exclusive, by kind
     and start, joined by commas. A null or empty text has none.
     """
+    use_small_batches(docs.sparkSession)
     field = field or trained(docs.sparkSession, default_field)
 
     @F.pandas_udf(StructType([StructField("base", StringType()), StructField("spans", StringType())]))
@@ -254,6 +256,7 @@ def mask_personal_data(docs: DataFrame, text: str = "text", field: ChainField |
 
     Null texts stay null; all other columns and rows stay as they are.
     """
+    use_small_batches(docs.sparkSession)
     field = field or trained(docs.sparkSession, default_field)
 
     @F.pandas_udf(StringType())

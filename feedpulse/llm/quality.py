@@ -17,6 +17,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from feedpulse.llm.store import every_column
 from feedpulse.llm.words import WordCodes, window_codes
+from feedpulse.session import use_small_batches
 
 REPEAT_WINDOW = 8
 MEASURES = (
@@ -94,6 +95,7 @@ def rule_ledger(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
     A null text is measured as an empty one, which fails ``few_words``. Rows
     with equal or null keys get a row each.
     """
+    use_small_batches(docs.sparkSession)
     body = F.coalesce(F.col(text), F.lit("")).cast("binary")
     return (
         docs.select(F.col(key).alias("key"), _measures(body).alias("measured"))
@@ -110,6 +112,7 @@ def passes(failed: Column, policy: str | Sequence[str] = "v2") -> Column:
 
 def keep_passing(docs: DataFrame, text: str = "text", policy: str = "v2") -> DataFrame:
     """The rows of ``docs`` that pass the policy, with their columns as they are."""
+    use_small_batches(docs.sparkSession)
     body = F.coalesce(F.col(text), F.lit("")).cast("binary")
     judged = docs.select(F.struct(*every_column(docs)).alias("row"), _measures(body).alias("measured"))
     judged = judged.select("row", "measured.*").withColumn("failed", failure_bits())

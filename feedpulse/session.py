@@ -14,6 +14,8 @@ import uuid
 from pyspark.sql import SparkSession
 
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
+BATCH_BYTES_KEY = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = "1m"
 
 
 def use_utc(spark: SparkSession) -> SparkSession:
@@ -23,6 +25,17 @@ def use_utc(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def use_small_batches(spark: SparkSession) -> SparkSession:
+    """Hand rows to Python about a megabyte at a time, unless this session has a limit of its own.
+
+    Spark's batches of 10,000 rows hold tens of megabytes of text, and the
+    executor and its Python workers keep the memory of several of them.
+    """
+    if spark.conf.get(BATCH_BYTES_KEY, None) is None:
+        spark.conf.set(BATCH_BYTES_KEY, BATCH_BYTES)
+    return spark
+
+
 def build_session(master: str | None = "local[*]", app_name: str = "feedpulse", **conf: str) -> SparkSession:
     """A session with the settings the jobs assume.
 
